@@ -41,3 +41,11 @@ def top_accounts_by_products(user_product: DataFrame, k: int = 10) -> DataFrame:
     ranks = (hist.withColumn("rank", (F.coalesce(F.sum("accounts").over(above), F.lit(0)) + 1).cast("int"))
              .where(F.col("rank") <= k).select("product_rows", "rank"))
     return counts.join(F.broadcast(ranks), on="product_rows").select("userid", "export_group_id", "product_rows", "rank")
+
+
+# Reference SQL (DuckDB) for the exact ranking.
+TOP_ACCOUNTS_BY_PRODUCTS_SQL = """
+WITH c AS (SELECT userid, export_group_id, count(*) AS product_rows FROM user_product GROUP BY userid, export_group_id),
+r AS (SELECT *, CAST(rank() OVER (ORDER BY product_rows DESC) AS INTEGER) AS rank FROM c)
+SELECT * FROM r WHERE rank <= 10
+"""

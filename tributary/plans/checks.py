@@ -98,3 +98,75 @@ def customer_merge_counts(userfile: DataFrame, dealers: DataFrame, subchannels:
         F.struct(F.lit("unchanged").alias("action"), F.col("unchanged").alias("row_count")))).alias("x")).select("x.*")
     inserted = plan.inserts.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("inserted").alias("action"), "row_count")
     return inserted.unionByName(pairs)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+HUB_STATUS_DRIFT_SQL = """
+WITH k AS (SELECT lower(userid) AS uid, lower(export_group_id) AS grp, upd_stamp,
+                  coalesce(trim(acct_status) = 'D', false) AS d
+           FROM userfile WHERE upd_stamp IS NOT NULL),
+m AS (SELECT uid, grp, max(upd_stamp) AS ts FROM k GROUP BY uid, grp),
+dd AS (SELECT m.uid, m.grp, m.ts FROM m JOIN k ON k.uid = m.uid AND k.grp = m.grp AND k.upd_stamp = m.ts
+       GROUP BY m.uid, m.grp, m.ts HAVING bool_or(k.d))
+SELECT h.customer_id, h.customer_userid, h.export_group_id, dd.ts AS last_change
+FROM hub_customer h JOIN dd ON h.customer_userid = dd.uid AND h.export_group_id = dd.grp
+WHERE h.status = 'A'
+"""
+
+NEW_ACCOUNTS_NOT_IN_HUB_SQL = """
+WITH p AS (SELECT DISTINCT lower(userid) AS userid, lower(export_group_id) AS export_group_id FROM userfile)
+SELECT userid, export_group_id FROM p WHERE NOT EXISTS (
+  SELECT 1 FROM hub_customer h
+  WHERE (h.customer_userid = p.userid OR h.customer_userid IS NULL OR p.userid IS NULL)
+    AND (h.export_group_id = p.export_group_id OR h.export_group_id IS NULL OR p.export_group_id IS NULL))
+"""
+
+HUB_DOMAIN_DUPLICATES_SQL = """
+SELECT nullif(trim(lower(fqdn)), '') AS fqdn_norm, count(*) AS id_count, min(domain_id) AS first_id
+FROM hub_domain WHERE nullif(trim(lower(fqdn)), '') IS NOT NULL
+GROUP BY 1 HAVING count(*) >= 2
+"""
+
+_SOURCE_NAMES_SQL = """
+SELECT nullif(trim(lower(domain)), '') AS n FROM userfile
+UNION SELECT nullif(trim(lower(virtkey)), '') FROM user_product
+UNION SELECT nullif(trim(lower(name)), '') FROM b_acctprod
+"""
+
+ORPHAN_HUB_DOMAINS_SQL = f"""
+SELECT domain_id, fqdn FROM hub_domain h
+WHERE NOT EXISTS (SELECT 1 FROM ({_SOURCE_NAMES_SQL}) s WHERE s.n = nullif(trim(lower(h.fqdn)), ''))
+"""
+
+SOURCE_DOMAIN_INVENTORY_SQL = """
+WITH a AS (SELECT nullif(trim(lower(domain)), '') AS n FROM userfile
+           UNION SELECT nullif(trim(lower(virtkey)), '') FROM user_product),
+b AS (SELECT DISTINCT nullif(trim(lower(name)), '') AS n FROM b_acctprod),
+h AS (SELECT DISTINCT nullif(trim(lower(fqdn)), '') AS n FROM hub_domain),
+allnames AS (SELECT n FROM a UNION SELECT n FROM b UNION SELECT n FROM h)
+SELECT n AS fqdn, n IN (SELECT n FROM a WHERE n IS NOT NULL) AS in_feed_a,
+       n IN (SELECT n FROM b WHERE n IS NOT NULL) AS in_feed_b, n IN (SELECT n FROM h WHERE n IS NOT NULL) AS in_hub
+FROM allnames WHERE n IS NOT NULL
+"""
+
+_GATED_SQL = f"""
+SELECT h.customer_id, h.customer_userid, h.export_group_id,
+       coalesce(s.upd_stamp > h.ins_dt AND CAST(s.upd_stamp AS DATE) = DATE '2025-06-30', false) AS passed
+FROM ({feed_a._MERGE_SOURCE_SQL}) s
+JOIN hub_customer h ON h.customer_userid = s.customer_userid AND h.export_group_id = s.export_group_id
+"""
+
+MERGE_KEY_CONFLICTS_SQL = f"""
+SELECT customer_id, customer_userid, export_group_id, count(*) AS source_rows FROM ({_GATED_SQL}) g
+WHERE passed GROUP BY customer_id, customer_userid, export_group_id HAVING count(*) >= 2
+"""
+
+LOAD_A_CUSTOMER_COUNTS_SQL = f"""
+WITH per AS (SELECT customer_id, bool_or(passed) AS passed FROM ({_GATED_SQL}) g GROUP BY customer_id)
+SELECT 'inserted' AS action, count(*) AS row_count FROM ({feed_a._MERGE_SOURCE_SQL}) s
+WHERE NOT EXISTS (SELECT 1 FROM hub_customer h WHERE h.customer_userid = s.customer_userid
+                  AND h.export_group_id = s.export_group_id)
+UNION ALL SELECT 'updated', count(*) FILTER (WHERE passed) FROM per
+UNION ALL SELECT 'unchanged', count(*) FILTER (WHERE NOT passed) FROM per
+"""

@@ -221,3 +221,167 @@ def load_a_cust_prod_domain(user_product: DataFrame, hub_customer: DataFrame, hu
                .select("customer_id", "domain_id", "product_id").distinct())
     return anti_not_in_tuple(triples, ["customer_id", "domain_id", "product_id"], hub_cust_prod_domain,
                              ["customer_id", "domain_id", "product_id"], probe_not_null=True)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Tests compare the loads with these statements over the source tables as views.
+
+LOAD_A_SERVER_SQL = """
+SELECT DISTINCT export_group_id, lower(server) AS server_name, nullif(trim(lower(fqdn)), '') AS host_name,
+       CAST(0 AS INTEGER) AS p_function, os
+FROM servers
+WHERE status_rec = 'A' AND export_group_id = group_id AND nullif(trim(lower(fqdn)), '') IS NOT NULL
+"""
+
+LOAD_A_PRODUCT_SQL = """
+SELECT DISTINCT 'null' AS prod_version, lower(acct_code) AS prod_name, lower(product_type_desc) AS prod_description,
+       'null' AS prod_source, lower(product_name) AS plan_long_name
+FROM gl_ref WHERE status_rec = 'A'
+"""
+
+_ADDON_ROWS_SQL = """
+SELECT up.virtkey FROM user_product up
+WHERE up.status_rec = 'A' AND EXISTS (
+  SELECT 1 FROM gl_ref g WHERE g.export_group_id = up.export_group_id AND g.acct_code = up.acct_code
+    AND g.status_rec = 'A' AND g.product_family_desc = 'Domain Products')
+"""
+
+LOAD_A_DOMAIN_ADDON_SQL = f"""
+WITH cand AS (SELECT DISTINCT nullif(lower(virtkey), '') AS fqdn FROM ({_ADDON_ROWS_SQL}) r)
+SELECT fqdn FROM cand WHERE fqdn NOT IN (SELECT fqdn FROM hub_domain)
+"""
+
+LOAD_A_DOMAIN_ADDON_REPAIRED_SQL = f"""
+WITH cand AS (SELECT DISTINCT nullif(trim(lower(virtkey)), '') AS fqdn FROM ({_ADDON_ROWS_SQL}) r)
+SELECT fqdn FROM cand c WHERE fqdn IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM hub_domain h WHERE nullif(trim(lower(h.fqdn)), '') = c.fqdn)
+"""
+
+LOAD_A_DOMAIN_BASE_SQL = """
+SELECT DISTINCT nullif(lower(domain), '') AS fqdn FROM userfile u
+WHERE acct_status = 'A' AND NOT EXISTS (SELECT 1 FROM hub_domain h WHERE h.fqdn = nullif(lower(u.domain), ''))
+"""
+
+LOAD_A_DOMAIN_BASE_REPAIRED_SQL = """
+SELECT DISTINCT nullif(trim(lower(domain)), '') AS fqdn FROM userfile u
+WHERE acct_status = 'A' AND nullif(trim(lower(domain)), '') IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM hub_domain h WHERE nullif(trim(lower(h.fqdn)), '') = nullif(trim(lower(u.domain)), ''))
+"""
+
+ASSIGN_DOMAIN_IDS_SQL = f"""
+WITH base AS ({LOAD_A_DOMAIN_BASE_SQL})
+SELECT (SELECT coalesce(max(domain_id), 0) FROM hub_domain) + row_number() OVER (ORDER BY fqdn NULLS FIRST) AS domain_id,
+       fqdn
+FROM base
+"""
+
+LOAD_A_DOMAINS_CHAINED_SQL = f"""
+WITH addon AS ({LOAD_A_DOMAIN_ADDON_SQL}),
+known AS (SELECT fqdn FROM hub_domain UNION ALL SELECT fqdn FROM addon),
+base AS (
+  SELECT DISTINCT nullif(lower(domain), '') AS fqdn FROM userfile u
+  WHERE acct_status = 'A' AND NOT EXISTS (SELECT 1 FROM known k WHERE k.fqdn = nullif(lower(u.domain), '')))
+SELECT fqdn, 'addon' AS step FROM addon UNION ALL SELECT fqdn, 'base' AS step FROM base
+"""
+
+LOAD_A_CUSTOMER_DOMAIN_SQL = """
+SELECT DISTINCT c.customer_id, d.domain_id
+FROM (SELECT userid, export_group_id, virtkey AS name FROM user_product WHERE status_rec = 'A'
+      UNION ALL SELECT userid, export_group_id, domain FROM userfile WHERE acct_status = 'A') s
+JOIN hub_customer c ON c.customer_userid = s.userid AND c.export_group_id = s.export_group_id
+JOIN hub_domain d ON d.fqdn = s.name
+"""
+
+LOAD_A_CUSTOMER_DOMAIN_REPAIRED_SQL = """
+SELECT DISTINCT c.customer_id, d.domain_id
+FROM (SELECT userid, export_group_id, virtkey AS name FROM user_product WHERE status_rec = 'A'
+      UNION ALL SELECT userid, export_group_id, domain FROM userfile WHERE acct_status = 'A') s
+JOIN hub_customer c ON nullif(trim(lower(c.customer_userid)), '') = nullif(trim(lower(s.userid)), '')
+                   AND nullif(trim(lower(c.export_group_id)), '') = nullif(trim(lower(s.export_group_id)), '')
+JOIN hub_domain d ON nullif(trim(lower(d.fqdn)), '') = nullif(trim(lower(s.name)), '')
+"""
+
+_PRODUCTS_SQL = """
+SELECT DISTINCT lower(acct_code) AS prod_name, lower(product_type_desc) AS prod_description,
+       lower(product_name) AS plan_long_name
+FROM gl_ref WHERE status_rec = 'A'
+"""
+
+_CUST_PROD_SQL = f"""
+WITH prod AS ({_PRODUCTS_SQL}), srv AS ({LOAD_A_SERVER_SQL}),
+base AS (
+  SELECT c.customer_id, p.prod_name, p.prod_description, p.plan_long_name, s.server_name
+  FROM userfile u
+  JOIN hub_customer c ON c.customer_userid = lower(u.userid) AND c.export_group_id = lower(u.export_group_id)
+  JOIN prod p ON p.prod_name = lower(u.plancode)
+  LEFT JOIN srv s ON s.server_name = lower(u.wserver)
+  WHERE u.acct_status = 'A'),
+addon AS (
+  SELECT c.customer_id, p.prod_name, p.prod_description, p.plan_long_name, s.server_name
+  FROM user_product up
+  JOIN hub_customer c ON c.customer_userid = up.userid AND c.export_group_id = up.export_group_id
+  JOIN userfile u ON u.userid = up.userid AND u.export_group_id = up.export_group_id
+  JOIN prod p ON p.prod_name = lower(up.acct_code)
+  LEFT JOIN srv s ON s.server_name = u.wserver
+  WHERE up.status_rec = 'A' AND (u.acct_status = 'A' OR u.acct_status IS NULL)
+    AND c.export_group_id IN ('eg101', 'eg102', 'eg103', 'eg104', 'eg105')
+    AND EXISTS (SELECT 1 FROM gl_ref v WHERE v.export_group_id = up.export_group_id AND v.status_rec = 'A'
+                AND lower(v.acct_code) = p.prod_name AND lower(v.product_type_desc) = p.prod_description))
+SELECT * FROM base UNION ALL SELECT * FROM addon
+"""
+
+LOAD_A_CUST_PROD_SQL = f"""
+SELECT DISTINCT customer_id, prod_name, prod_description, server_name FROM ({_CUST_PROD_SQL}) l
+"""
+
+LOAD_A_CUST_PROD_DOMAIN_SQL = f"""
+WITH prod AS ({_PRODUCTS_SQL}), links AS ({_CUST_PROD_SQL})
+SELECT DISTINCT c.customer_id, d.domain_id, p.prod_name
+FROM user_product up
+JOIN hub_customer c ON c.customer_userid = up.userid AND c.export_group_id = up.export_group_id
+JOIN hub_domain d ON d.fqdn = up.virtkey
+JOIN prod p ON p.prod_name = lower(up.acct_code) AND p.prod_description = 'domain name'
+WHERE up.status_rec = 'A' AND EXISTS (
+  SELECT 1 FROM links l WHERE l.customer_id = c.customer_id AND l.prod_name = p.prod_name
+    AND l.prod_description = p.prod_description AND l.plan_long_name IS NOT DISTINCT FROM p.plan_long_name)
+"""
+
+_MERGE_SOURCE_SQL = """
+SELECT nullif(lower(u.userid), '') AS customer_userid, nullif(lower(u.export_group_id), '') AS export_group_id,
+       nullif(trim(u.status), '') AS status, nullif(lower(u.company), '') AS company,
+       nullif(lower(u.fname), '') AS first_name, nullif(lower(u.lname), '') AS last_name,
+       nullif(lower(u.add1), '') AS address1, nullif(lower(u.add2), '') AS address2, nullif(lower(u.city), '') AS city,
+       nullif(lower(u.state), '') AS state, nullif(lower(u.country), '') AS country, nullif(u.zip, '') AS zip,
+       nullif(substr(u.phone, 1, 20), '') AS phone, nullif(substr(u.fax, 1, 20), '') AS fax,
+       nullif(lower(u.email), '') AS email, nullif(lower(s.id_channel), '') AS id_channel,
+       nullif(lower(s.id_subchannel), '') AS id_subchannel, nullif(lower(u.reseller), '') AS reseller, u.upd_stamp
+FROM userfile u
+JOIN dealers d ON d.export_group_id = u.export_group_id AND d.dealerid = u.reseller AND d.status_rec = 'A'
+JOIN subchannels s ON s.export_group_id = u.export_group_id AND s.ppid = d.ppid AND s.status_rec = 'A'
+WHERE u.acct_status = 'A' AND u.status = 'A'
+"""
+
+_VALUE_COLUMNS = ("status, company, first_name, last_name, address1, address2, city, state, country, zip, phone, fax, "
+                  "email, id_channel, id_subchannel, reseller")
+
+LOAD_A_CUSTOMER_REPAIRED_SQL = f"""
+WITH src AS (SELECT DISTINCT * FROM ({_MERGE_SOURCE_SQL}) s),
+best AS (
+  SELECT h.customer_id, s.* FROM src s
+  JOIN hub_customer h ON h.customer_userid = s.customer_userid AND h.export_group_id = s.export_group_id
+  WHERE s.upd_stamp > h.ins_dt
+  QUALIFY rank() OVER (PARTITION BY h.customer_id ORDER BY s.upd_stamp DESC) = 1),
+ins AS (
+  SELECT * FROM src s WHERE NOT EXISTS (
+    SELECT 1 FROM hub_customer h WHERE h.customer_userid = s.customer_userid AND h.export_group_id = s.export_group_id))
+SELECT h.customer_id, h.customer_userid, h.export_group_id,
+       {", ".join(f"CASE WHEN b.customer_id IS NULL THEN h.{c} ELSE b.{c} END AS {c}" for c in _VALUE_COLUMNS.split(", "))},
+       h.ins_dt
+FROM hub_customer h LEFT JOIN best b ON b.customer_id = h.customer_id
+UNION ALL
+SELECT (SELECT coalesce(max(customer_id), 0) FROM hub_customer)
+         + row_number() OVER (ORDER BY customer_userid NULLS FIRST, export_group_id NULLS FIRST,
+             {", ".join(f"{c} NULLS FIRST" for c in _VALUE_COLUMNS.split(", "))}) AS customer_id,
+       customer_userid, export_group_id, {_VALUE_COLUMNS}, TIMESTAMP '2025-06-30 18:00:00' AS ins_dt
+FROM ins
+"""

@@ -183,3 +183,109 @@ def load_b_cust_prod_domain(b_acctprod: DataFrame, b_customer: DataFrame, hub_cu
                .select("customer_id", "domain_id", "product_id").distinct())
     return anti_not_in_tuple(triples, ["customer_id", "domain_id", "product_id"], hub_cust_prod_domain,
                              ["customer_id", "domain_id", "product_id"], probe_not_null=True)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_HOST_SQL = ("CASE WHEN domain IS NULL OR domain IN ('shared.example.net', 'pool1.example.net', 'lb-07', 'na-host') "
+             "THEN server ELSE domain END")
+
+
+def _os_sql(rules) -> str:
+    return "CASE " + " ".join(f"WHEN segment LIKE '%{n}%' THEN '{v}'" for n, v in rules) + " ELSE 'na' END"
+
+
+LOAD_B_SERVER_SQL = f"""
+SELECT export_group_id, server_name, host_name, p_function, os FROM (
+  SELECT DISTINCT 'feed_b' AS export_group_id, lower(server) AS server_name, {_HOST_SQL} AS host_name,
+         CAST(1 AS INTEGER) AS p_function, {_os_sql(OS_RULES)} AS os, ip
+  FROM b_server) s
+"""
+
+LOAD_B_SERVER_REPAIRED_SQL = f"""
+SELECT DISTINCT 'feed_b' AS export_group_id, lower(server) AS server_name, {_HOST_SQL} AS host_name,
+       CAST(1 AS INTEGER) AS p_function, {_os_sql(OS_RULES_REPAIRED)} AS os
+FROM b_server
+"""
+
+_CHANNEL_SQL = """CASE WHEN customer IN ('0000000003', '0000000004') THEN 'oem'
+  WHEN channel IN ('web', 'web2') THEN 'retail' WHEN channel IN ('oemco', 'white') THEN 'oem'
+  WHEN channel IN ('agency', 'partner', 'hostco', 'infoline', 'staff', 'resale') THEN 'reseller' ELSE 'na' END"""
+
+_B_CUSTOMER_TAIL_SQL = f"""
+       nullif(address1, '') AS address1, nullif(address2, '') AS address2, nullif(city, '') AS city,
+       nullif(state, '') AS state, nullif(country, '') AS country, nullif(zip, '') AS zip, nullif(phone, '') AS phone,
+       nullif(fax, '') AS fax, nullif(email, '') AS email, {_CHANNEL_SQL} AS id_channel,
+       nullif(channel, '') AS id_subchannel, 'n/a' AS reseller"""
+
+LOAD_B_CUSTOMER_SQL = f"""
+WITH b AS (
+  SELECT *, nullif(contact, '') AS c FROM b_customer
+  WHERE status IN ('A', 'D') AND customer <> 'house01'
+    AND lower(customer) NOT IN (SELECT customer_userid FROM hub_customer)),
+p AS (SELECT *, strpos(c, ' ') AS fp,
+        CASE WHEN strpos(c, ' ') > 0 THEN length(c) - strpos(reverse(c), ' ') + 1 ELSE 0 END AS lp FROM b)
+SELECT nullif(lower(customer), '') AS customer_userid, 'feed_b' AS export_group_id,
+       nullif(trim(status), '') AS status, nullif(name, '') AS company,
+       nullif(CASE WHEN lp > 0 THEN substr(c, 1, lp) END, '') AS first_name,
+       nullif(CASE WHEN fp > 0 THEN trim(substr(c, fp)) ELSE c END, '') AS last_name,
+       {_B_CUSTOMER_TAIL_SQL}
+FROM p
+"""
+
+LOAD_B_CUSTOMER_REPAIRED_SQL = f"""
+WITH b AS (
+  SELECT *, nullif(trim(contact), '') AS c FROM b_customer x
+  WHERE status IN ('A', 'D') AND customer <> 'house01'
+    AND NOT EXISTS (SELECT 1 FROM hub_customer h WHERE h.export_group_id = 'feed_b'
+                    AND h.customer_userid = lower(x.customer))),
+p AS (SELECT *, CASE WHEN strpos(c, ' ') > 0 THEN length(c) - strpos(reverse(c), ' ') + 1 ELSE 0 END AS lp FROM b)
+SELECT nullif(lower(customer), '') AS customer_userid, 'feed_b' AS export_group_id,
+       nullif(trim(status), '') AS status, nullif(name, '') AS company,
+       nullif(CASE WHEN lp > 0 THEN trim(substr(c, 1, lp - 1)) END, '') AS first_name,
+       nullif(CASE WHEN lp > 0 THEN substr(c, lp + 1) ELSE c END, '') AS last_name,
+       {_B_CUSTOMER_TAIL_SQL}
+FROM p
+"""
+
+FEED_B_CUSTOMERS_BLOCKED_SQL = """
+SELECT DISTINCT b.customer, h.export_group_id AS blocking_group
+FROM b_customer b JOIN hub_customer h ON h.customer_userid = lower(b.customer)
+WHERE b.status IN ('A', 'D') AND b.customer <> 'house01'
+  AND NOT EXISTS (SELECT 1 FROM hub_customer f WHERE f.export_group_id = 'feed_b'
+                  AND f.customer_userid = lower(b.customer))
+"""
+
+LOAD_B_PRODUCT_SQL = """
+SELECT DISTINCT 'null' AS prod_version, lower(acct_code) AS prod_name, lower(product_type_desc) AS prod_description,
+       'null' AS prod_source
+FROM gl_ref WHERE status_rec = 'A'
+"""
+
+_B_DOMAIN_ROWS_SQL = """
+SELECT ap.* FROM b_acctprod ap
+WHERE ap.status IN ('N', 'M', 'I') AND ap.product IN ('DNREG', 'DNXFR', 'DNNEW')
+  AND EXISTS (SELECT 1 FROM b_customer c WHERE c.customer = ap.customer AND c.status IN ('A', 'D'))
+  AND EXISTS (SELECT 1 FROM gl_ref g WHERE g.acct_code = ap.product AND g.status_rec = 'A'
+              AND g.product_family_desc = 'Domain Products')
+"""
+
+LOAD_B_DOMAIN_SQL = f"""
+SELECT DISTINCT lower(name) AS fqdn FROM ({_B_DOMAIN_ROWS_SQL}) r
+WHERE nullif(name, '') IS NOT NULL AND name NOT IN (SELECT fqdn FROM hub_domain)
+"""
+
+LOAD_B_DOMAIN_REPAIRED_SQL = f"""
+SELECT DISTINCT nullif(trim(lower(name)), '') AS fqdn FROM ({_B_DOMAIN_ROWS_SQL}) r
+WHERE nullif(trim(lower(name)), '') IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM hub_domain h WHERE nullif(trim(lower(h.fqdn)), '') = nullif(trim(lower(r.name)), ''))
+"""
+
+LOAD_B_CUSTOMER_DOMAIN_SQL = """
+SELECT DISTINCT h.customer_id, d.domain_id
+FROM b_acctprod ap
+JOIN hub_customer h ON h.export_group_id = 'feed_b' AND h.customer_userid = ap.customer
+JOIN hub_domain d ON d.fqdn = ap.name
+WHERE ap.status IN ('N', 'M', 'I') AND ap.product IN ('DNREG', 'DNXFR', 'DNNEW')
+  AND EXISTS (SELECT 1 FROM b_customer c WHERE c.customer = ap.customer AND c.status IN ('A', 'D'))
+"""

@@ -115,3 +115,67 @@ def accounts_without_dealer(userfile: DataFrame, dealers: DataFrame, subchannels
     return (missing.join(has_dealer, on=["export_group_id", "reseller"], how="left")
             .select("export_group_id", "userid", "reseller",
                     F.when(F.col("__d"), F.lit("no_subchannel")).otherwise(F.lit("no_dealer")).alias("reason")))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_PRICED_SQL = """
+SELECT u.export_group_id, u.userid, u.plancode, u.reseller, p.pr_month,
+       concat_ws('', u.export_group_id, ' - ', u.userid, ',', u.plancode, ',', CAST(p.pr_month AS VARCHAR)) AS line
+FROM userfile u
+JOIN dealers d ON d.export_group_id = u.export_group_id AND d.dealerid = u.reseller AND d.status_rec = 'A'
+JOIN subchannels s ON s.export_group_id = u.export_group_id AND s.ppid = d.ppid AND s.status_rec = 'A'
+JOIN plan_prices p ON p.export_group_id = u.export_group_id AND p.ppid = d.ppid AND p.pricecode = s.pricecode
+                  AND p.plancode = u.plancode AND p.status_rec = 'A'
+WHERE u.acct_status = 'A'
+"""
+
+ACCOUNT_PLAN_PRICES_SQL = _PRICED_SQL
+
+REPORT_PLAN_PRICES_SQL = _PRICED_SQL + " AND u.export_group_id = 'eg101' AND u.userid LIKE 'w%'\n"
+
+REPORT_ZERO_REVENUE_SQL = f"SELECT * FROM ({REPORT_PLAN_PRICES_SQL}) r WHERE pr_month = 0\n"
+
+FIRST_ZERO_REVENUE_PLAN_SQL = f"""
+WITH o AS (
+  SELECT *, row_number() OVER (ORDER BY userid NULLS FIRST, plancode NULLS FIRST, reseller NULLS FIRST,
+                                        pr_month NULLS FIRST) AS rn
+  FROM ({REPORT_PLAN_PRICES_SQL}) r),
+k AS (SELECT min(rn) AS k FROM o WHERE pr_month = 0)
+SELECT export_group_id, userid, plancode, reseller, pr_month, line, coalesce(rn = k.k, false) AS is_offender
+FROM o, k WHERE k.k IS NULL OR rn <= k.k
+"""
+
+REPORT_CHANNELS_SQL = """
+SELECT DISTINCT id_channel, TIMESTAMP '2025-06-30 18:00:00' AS run_date FROM subchannels
+"""
+
+ACCOUNTS_WITHOUT_PRICE_SQL = """
+SELECT DISTINCT u.export_group_id, u.userid, u.plancode, d.ppid
+FROM userfile u
+JOIN dealers d ON d.export_group_id = u.export_group_id AND d.dealerid = u.reseller AND d.status_rec = 'A'
+JOIN subchannels s ON s.export_group_id = u.export_group_id AND s.ppid = d.ppid AND s.status_rec = 'A'
+WHERE u.acct_status = 'A' AND NOT EXISTS (
+  SELECT 1 FROM plan_prices p WHERE p.export_group_id = u.export_group_id AND p.ppid = d.ppid
+    AND p.pricecode = s.pricecode AND p.plancode = u.plancode AND p.status_rec = 'A')
+"""
+
+ACCOUNT_CHANNELS_SQL = """
+SELECT DISTINCT u.export_group_id, u.userid, u.reseller, d.ppid, s.id_channel, s.id_subchannel, s.pricecode
+FROM userfile u
+JOIN dealers d ON d.export_group_id = u.export_group_id AND d.dealerid = u.reseller AND d.status_rec = 'A'
+JOIN subchannels s ON s.export_group_id = u.export_group_id AND s.ppid = d.ppid AND s.status_rec = 'A'
+WHERE u.acct_status = 'A' AND u.status = 'A'
+"""
+
+ACCOUNTS_WITHOUT_DEALER_SQL = """
+SELECT DISTINCT u.export_group_id, u.userid, u.reseller,
+       CASE WHEN EXISTS (SELECT 1 FROM dealers d WHERE d.export_group_id = u.export_group_id
+                         AND d.dealerid = u.reseller AND d.status_rec = 'A')
+            THEN 'no_subchannel' ELSE 'no_dealer' END AS reason
+FROM userfile u
+WHERE u.acct_status = 'A' AND u.status = 'A' AND NOT EXISTS (
+  SELECT 1 FROM dealers d JOIN subchannels s ON s.export_group_id = d.export_group_id AND s.ppid = d.ppid
+  WHERE d.export_group_id = u.export_group_id AND d.dealerid = u.reseller AND d.status_rec = 'A'
+    AND s.status_rec = 'A')
+"""

@@ -69,3 +69,44 @@ def clone_empty(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_size_gib(spark: SparkSession, root: str) -> DataFrame:
     snap, _ = _snapshot(spark, root)
     return retention.snapshot_sizes(spark, snap)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _counts_sql(pairs, schema_alias=None) -> str:
+    return "\nUNION ALL ".join(
+        f"SELECT '{schema_alias or s}' AS schema_name, '{t}' AS table_name, count(*) AS row_count FROM {t}"
+        for s, t in pairs)
+
+
+_ALL_TABLES = [(s, t) for s in ("feed_a", "feed_b", "hub") for t in SCHEMA_TABLES[s]]
+
+EXPORT_SNAPSHOT_SQL = f"""
+SELECT 'snap_202506301800' AS snapshot_id, TIMESTAMP '2025-06-30 18:00:00' AS snapshot_ts, schema_name, table_name,
+       row_count
+FROM ({_counts_sql(_ALL_TABLES)}) c
+"""
+
+IMPORT_SNAPSHOT_SQL = _counts_sql([p for p in _ALL_TABLES if p[1] != "user_product"])
+IMPORT_SCHEMAS_SQL = _counts_sql([p for p in _ALL_TABLES if p[0] == "hub"])
+IMPORT_REMAP_SQL = _counts_sql([p for p in _ALL_TABLES if p[0] == "feed_a"], "feed_a_copy")
+
+RESTORE_REPLACE_SQL = """
+SELECT 'hub_customer' AS table_name, count(*) AS row_count FROM hub_customer
+UNION ALL SELECT 'hub_domain', count(*) FROM hub_domain
+"""
+
+EXPORT_AS_OF_SQL = """
+WITH h AS (SELECT DISTINCT * FROM userfile
+           WHERE upd_stamp IS NOT NULL AND upd_stamp <= TIMESTAMP '2025-06-29 23:59:59.999999')
+SELECT * FROM h QUALIFY upd_stamp = max(upd_stamp) OVER (PARTITION BY userid, export_group_id)
+"""
+
+EXPIRE_SNAPSHOTS_SQL = """
+SELECT *, coalesce(date_diff('microsecond', upd_stamp, TIMESTAMP '2025-06-30 18:00:00') >= 0
+                   AND date_diff('microsecond', upd_stamp, TIMESTAMP '2025-06-30 18:00:00') // 86400000000 > 7,
+                   false) AS expired
+FROM userfile
+"""
+
+CLONE_EMPTY_SQL = "SELECT * FROM hub_customer WHERE 1 = 2"

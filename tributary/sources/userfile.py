@@ -29,3 +29,9 @@ def read_userfile(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
     keyed = F.col("userid").isNotNull() & F.col("export_group_id").isNotNull()
     rows.where(~keyed).write.parquet(quarantine)
     return rows.where(keyed)
+
+
+# Reference SQL (DuckDB): the keyed rows ``read_userfile`` returns.
+READ_USERFILE_SQL = "SELECT " + ", ".join(
+    f"nullif({f.name}, '') AS {f.name}" if isinstance(f.dataType, T.StringType) else f.name for f in USERFILE.fields
+) + " FROM userfile WHERE nullif(userid, '') IS NOT NULL AND nullif(export_group_id, '') IS NOT NULL"

@@ -33,3 +33,23 @@ def stream_zero_price_alerts(spark: SparkSession, root: str) -> DataFrame:
     start_zero_price_alerts(rows, t["dealers"], t["subchannels"], t["plan_prices"], f"{run}/alerts",
                             f"{run}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{run}/alerts")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Final results of the streams equal these batch statements over the whole table.
+
+STREAM_ZERO_PRICE_ALERTS_SQL = """
+SELECT u.export_group_id, u.userid, u.plancode, u.reseller, p.pr_month
+FROM userfile u
+JOIN dealers d ON d.export_group_id = u.export_group_id AND d.dealerid = u.reseller AND d.status_rec = 'A'
+JOIN subchannels s ON s.export_group_id = u.export_group_id AND s.ppid = d.ppid AND s.status_rec = 'A'
+JOIN plan_prices p ON p.export_group_id = u.export_group_id AND p.ppid = d.ppid AND p.pricecode = s.pricecode
+                  AND p.plancode = u.plancode AND p.status_rec = 'A'
+WHERE u.acct_status = 'A' AND p.pr_month = 0
+"""
+
+STREAM_ACCOUNT_LATEST_SQL = """
+SELECT lower(userid) AS userid, lower(export_group_id) AS export_group_id, max(upd_stamp) AS upd_stamp,
+       arg_max(acct_status, upd_stamp) AS acct_status, count(*) AS rows_seen
+FROM userfile GROUP BY 1, 2
+"""
