@@ -2,10 +2,9 @@
 
 The graph is bipartite: parties (feed A accounts, feed B customers) and the
 normalised domain names they mention. Components are found by min-label
-propagation with joins and aggregates: each name takes the smallest label of
-its parties, each party the smallest label of its names, until nothing
-changes. Labels only shrink, so the loop ends after at most the graph's
-diameter; every round is checkpointed to keep the plan short and survive
+propagation with joins and aggregates, plus pointer jumping, so the number
+of rounds grows with the logarithm of a component's diameter rather than the
+diameter itself; every round is checkpointed to keep the plan short and survive
 lost executors. A name mentioned by very many parties is one aggregate key,
 pre-aggregated map-side, never a list of pairs.
 """
@@ -22,18 +21,29 @@ from tributary.session import scratch_root
 
 
 def min_label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``nodes(node_id)``, ``edges(node_id, item)`` -> ``(node_id, cluster_id)``, cluster = smallest node id."""
-    scratch_root(nodes.sparkSession)
+    """``nodes(node_id)``, ``edges(node_id, item)`` -> ``(node_id, cluster_id)``, cluster = smallest node id.
+
+    Each round: every item takes the smallest label of its nodes, every node
+    the smallest label of its items, then every node jumps to its label's
+    label (pointer jumping), which shortens label chains geometrically. Labels
+    are always node ids of the same component and only decrease, so the
+    smallest id of each component wins and the loop ends once no label moves.
+    """
+    spark = nodes.sparkSession
+    scratch_root(spark)
     edges = edges.select("node_id", "item").distinct().checkpoint()
     labels = nodes.select("node_id").distinct().withColumn("label", F.col("node_id")).checkpoint()
     while True:
-        item_label = edges.join(labels, on="node_id").groupBy("item").agg(F.min("label").alias("ilabel"))
-        proposed = (edges.join(item_label, on="item").groupBy("node_id").agg(F.min("ilabel").alias("p")))
-        new = (labels.join(proposed, on="node_id", how="left")
-               .select("node_id", F.least("label", F.coalesce("p", "label")).alias("label"),
-                       (F.col("p") < F.col("label")).alias("changed"))
+        item_min = edges.join(labels, on="node_id").groupBy("item").agg(F.min("label").alias("m"))
+        hooked = edges.join(item_min, on="item").groupBy("node_id").agg(F.min("m").alias("p"))
+        step = (labels.join(hooked, on="node_id", how="left")
+                .select("node_id", F.col("label").alias("old"),
+                        F.least("label", F.coalesce("p", "label")).alias("label")))
+        parent = step.select(F.col("node_id").alias("label"), F.col("label").alias("jump"))
+        new = (step.join(parent, on="label", how="left")
+               .select("node_id", F.least("label", F.coalesce("jump", "label")).alias("label"), "old")
                .checkpoint())
-        if new.where("changed").isEmpty():
+        if new.where(F.col("label") < F.col("old")).isEmpty():
             return new.select("node_id", F.col("label").alias("cluster_id"))
         labels = new.select("node_id", "label")
 

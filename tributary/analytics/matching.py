@@ -21,9 +21,15 @@ def _norm(c: str | Column) -> Column:
     return norm_key(F.regexp_replace(F.col(c) if isinstance(c, str) else c, r"[^\p{L}\p{N}@. ]", ""))
 
 
+def _email(c: str) -> Column:
+    """A normalised email, or NULL for placeholders such as 'na' that name nobody."""
+    e = _norm(c)
+    return F.when(e.contains("@"), e)
+
+
 def _blocks(df: DataFrame) -> list[tuple[str, Column]]:
     return [
-        ("email", _norm("email")),
+        ("email", _email("email")),
         ("company_zip", F.concat_ws("|", _norm("company"), _norm("zip"))),
         ("name_address", F.concat_ws("|", _norm("last_name"), _norm("address1"))),
     ]
@@ -60,8 +66,9 @@ def match_feed_b_to_hub(b_customer: DataFrame, hub_customer: DataFrame) -> DataF
               .join(h, on="customer_id")
               .where(F.lower("customer") != F.col("customer_userid")))
     fields = ["email", "company", "zip", "last_name", "address1"]
-    score = reduce(lambda a, c: a + c, [
-        F.coalesce((_norm(f"b_{f}") == _norm(f)).cast("int"), F.lit(0)) for f in fields])
+    same = {f: _norm(f"b_{f}") == _norm(f) for f in fields}
+    same["email"] = _email("b_email") == _email("email")
+    score = reduce(lambda a, c: a + c, [F.coalesce(same[f].cast("int"), F.lit(0)) for f in fields])
     scored = scored.withColumn("score", score).where(F.col("score") >= 3)
     best = (scored.groupBy("customer")
             .agg(F.max_by(F.struct("customer_id", "customer_userid", "export_group_id", "matched_on"),

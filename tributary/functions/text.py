@@ -84,3 +84,9 @@ def format_date(col: Column | str, fmt: str = "MM/dd/yyyy") -> Column:
 def bytes_to_gib(col: Column | str) -> Column:
     """Bytes divided by 1024 three times."""
     return _c(col).cast("double") / F.lit(1024.0 ** 3)
+
+
+def changed_on_run_day(updated: Column | str, inserted: Column | str, run_ts) -> Column:
+    """Changed after the row was inserted, and on the run's calendar day."""
+    u = _c(updated)
+    return (u > _c(inserted)) & (F.to_date(u) == F.to_date(F.lit(run_ts)))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tributary.functions import blank_to_null, cut, norm_key, trim_blank
+from tributary.functions import blank_to_null, changed_on_run_day, cut, norm_key, trim_blank
 from tributary.operators import (
     anti_not_exists, anti_not_in, anti_not_in_tuple, apply_merge, plan_merge, union_distinct,
 )
@@ -114,8 +114,7 @@ def customer_source(userfile: DataFrame, dealers: DataFrame, subchannels: DataFr
 
 def same_day_gate(params: FeedParams):
     """Changed after the hub row was inserted and on the run's calendar day."""
-    return lambda: ((F.col("upd_stamp") > F.col("t_ins_dt"))
-                    & (F.to_date("upd_stamp") == F.to_date(F.lit(params.run_ts))))
+    return lambda: changed_on_run_day("upd_stamp", "t_ins_dt", params.run_ts)
 
 
 def newer_gate():
