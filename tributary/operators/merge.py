@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.operators.keys import assign_keys, max_id
@@ -48,8 +48,9 @@ def plan_merge(target: DataFrame, source: DataFrame, keys: Sequence[str], id_col
     matched = source.join(tkeys, on=list(keys), how="inner")
     gated = matched.where(gate())
     if resolve_latest:
-        w = Window.partitionBy(id_col).orderBy(F.col(resolve_latest).desc())
-        gated = gated.withColumn("__rank", F.rank().over(w)).where(F.col("__rank") == 1).drop("__rank")
+        # Latest gated row per target row: aggregate the maximum, join back on (id, value).
+        latest = gated.groupBy(id_col).agg(F.max(resolve_latest).alias(resolve_latest))
+        gated = gated.join(latest, on=[id_col, resolve_latest], how="left_semi").select(*gated.columns)
     updates = gated.select(id_col, *value_cols)
     inserts = source.join(target.select(*keys).distinct(), on=list(keys), how="left_anti")
     return MergePlan(matched=matched, gated=gated, updates=updates, inserts=inserts)

@@ -18,7 +18,7 @@ import datetime as dt
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,13 +62,14 @@ def latest_as_of(history: DataFrame, keys: Sequence[str], ts_col: str, as_of: dt
     """Each key's rows at its latest stamp at or before ``as_of``; exact repeats once.
 
     Rows with no stamp, or a later one, are left out. Distinct rows sharing the
-    latest stamp all stay. The window is per key, so no task sees more than
-    one key's history.
+    latest stamp all stay. The latest stamp per key is a partially aggregated
+    maximum joined back on (key, stamp), so one key with a huge history is
+    neither gathered into one window task nor one join partition.
     """
     h = history.where(F.col(ts_col).isNotNull() & (F.col(ts_col) <= F.lit(as_of).cast(T.TimestampNTZType())))
     h = h.distinct()
-    w = Window.partitionBy(*keys)
-    return h.withColumn("__max", F.max(ts_col).over(w)).where(F.col(ts_col) == F.col("__max")).drop("__max")
+    latest = h.groupBy(*keys).agg(F.max(ts_col).alias(ts_col))
+    return h.join(latest, on=[*keys, ts_col], how="left_semi").select(*history.columns)
 
 
 def export_as_of(spark: SparkSession, history: DataFrame, schema: str, table: str, keys: Sequence[str],
