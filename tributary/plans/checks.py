@@ -170,3 +170,23 @@ WHERE NOT EXISTS (SELECT 1 FROM hub_customer h WHERE h.customer_userid = s.custo
 UNION ALL SELECT 'updated', count(*) FILTER (WHERE passed) FROM per
 UNION ALL SELECT 'unchanged', count(*) FILTER (WHERE NOT passed) FROM per
 """
+
+
+def hub_customer_duplicate_keys(hub_customer: DataFrame) -> DataFrame:
+    """Customer keys (userid, group; case and outer spaces ignored) held by two or more hub rows.
+
+    The feed A merge updates every hub row of a matched key, so such keys get
+    double updates; this lists them with how many rows hold each.
+    """
+    return (hub_customer.select(norm_key("customer_userid").alias("customer_userid"),
+                                norm_key("export_group_id").alias("export_group_id"), "customer_id")
+            .groupBy("customer_userid", "export_group_id")
+            .agg(F.count(F.lit(1)).alias("id_count"), F.min("customer_id").alias("first_id"))
+            .where(F.col("id_count") >= 2))
+
+
+HUB_CUSTOMER_DUPLICATE_KEYS_SQL = """
+SELECT nullif(trim(lower(customer_userid)), '') AS customer_userid,
+       nullif(trim(lower(export_group_id)), '') AS export_group_id, count(*) AS id_count, min(customer_id) AS first_id
+FROM hub_customer GROUP BY 1, 2 HAVING count(*) >= 2
+"""

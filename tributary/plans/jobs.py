@@ -310,3 +310,11 @@ def read_userfile(spark: SparkSession, root: str) -> DataFrame:
     """Keyed account rows with empty text as NULL; unkeyed rows are quarantined."""
     out = new_run_dir(spark, "read_userfile")
     return _read_userfile(spark, f"{root.rstrip('/')}/userfile.parquet", f"{out}/quarantine.parquet")
+
+
+def group_price_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return reports.group_price_coverage(*_price_tables(spark, root))
+
+
+def hub_customer_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    return checks.hub_customer_duplicate_keys(Tables(spark, root)["hub_customer"])

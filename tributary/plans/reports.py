@@ -179,3 +179,44 @@ WHERE u.acct_status = 'A' AND u.status = 'A' AND NOT EXISTS (
   WHERE d.export_group_id = u.export_group_id AND d.dealerid = u.reseller AND d.status_rec = 'A'
     AND s.status_rec = 'A')
 """
+
+
+def group_price_coverage(userfile: DataFrame, dealers: DataFrame, subchannels: DataFrame,
+                         plan_prices: DataFrame) -> DataFrame:
+    """Per tenant group: accounts with acct_status 'A', split into priced, unpriced and unreachable.
+
+    An account is priced when any of its rows finds an active price, unpriced
+    when none does but a row reaches an active subchannel, and without a path
+    otherwise. All aggregates, so the result is one row per group.
+    """
+    u = userfile.where(F.col("acct_status") == A).select("export_group_id", "userid", "plancode", "reseller")
+    d = _active(dealers).select("export_group_id", F.col("dealerid").alias("reseller"), "ppid")
+    s = _active(subchannels).select("export_group_id", "ppid", "pricecode")
+    p = _active(plan_prices).select("export_group_id", "ppid", "pricecode", "plancode").distinct() \
+        .withColumn("__priced", F.lit(2))
+    reached = (u.join(d, on=["export_group_id", "reseller"], how="left")
+               .join(s.withColumn("__path", F.lit(1)), on=["export_group_id", "ppid"], how="left")
+               .join(p, on=["export_group_id", "ppid", "pricecode", "plancode"], how="left"))
+    level = F.greatest(F.coalesce("__priced", F.lit(0)), F.coalesce("__path", F.lit(0)))
+    per_account = reached.groupBy("export_group_id", "userid").agg(F.max(level).alias("level"))
+    return per_account.groupBy("export_group_id").agg(
+        F.count(F.lit(1)).alias("accounts"), F.count_if(F.col("level") == 2).alias("priced"),
+        F.count_if(F.col("level") == 1).alias("unpriced"), F.count_if(F.col("level") == 0).alias("no_path"))
+
+
+GROUP_PRICE_COVERAGE_SQL = """
+WITH r AS (
+  SELECT u.export_group_id, u.userid,
+         CASE WHEN p.plancode IS NOT NULL THEN 2 WHEN s.ppid IS NOT NULL THEN 1 ELSE 0 END AS level
+  FROM userfile u
+  LEFT JOIN dealers d ON d.export_group_id = u.export_group_id AND d.dealerid = u.reseller AND d.status_rec = 'A'
+  LEFT JOIN subchannels s ON s.export_group_id = u.export_group_id AND s.ppid = d.ppid AND s.status_rec = 'A'
+  LEFT JOIN (SELECT DISTINCT export_group_id, ppid, pricecode, plancode FROM plan_prices WHERE status_rec = 'A') p
+    ON p.export_group_id = u.export_group_id AND p.ppid = d.ppid AND p.pricecode = s.pricecode
+   AND p.plancode = u.plancode
+  WHERE u.acct_status = 'A'),
+a AS (SELECT export_group_id, userid, max(level) AS level FROM r GROUP BY export_group_id, userid)
+SELECT export_group_id, count(*) AS accounts, count(*) FILTER (WHERE level = 2) AS priced,
+       count(*) FILTER (WHERE level = 1) AS unpriced, count(*) FILTER (WHERE level = 0) AS no_path
+FROM a GROUP BY export_group_id
+"""

@@ -68,4 +68,6 @@ def reference_sql() -> dict[str, str]:
         "stream_zero_price_alerts": streaming.STREAM_ZERO_PRICE_ALERTS_SQL,
         "stream_account_latest": streaming.STREAM_ACCOUNT_LATEST_SQL,
         "top_accounts_by_products": TOP_ACCOUNTS_BY_PRODUCTS_SQL,
+        "group_price_coverage": reports.GROUP_PRICE_COVERAGE_SQL,
+        "hub_customer_duplicate_keys": checks.HUB_CUSTOMER_DUPLICATE_KEYS_SQL,
     }
