@@ -71,6 +71,7 @@ class FeedRun:
         self.remote = remote or RemoteSource(spark, root=sources.root)
         self.outputs: dict[str, list[tuple[str, str]]] = {t: [] for t in HUB_SCHEMAS}
         self.done: dict[str, str] = {}
+        self._max_ids: dict[str, int] = {}
         self._seq = 0
         self._restore()
 
@@ -129,12 +130,14 @@ class FeedRun:
         t0 = time.monotonic()
         path = f"{self.run_root}/steps/{step.name}/attempt-{uuid.uuid4().hex[:12]}.parquet"
         schema = HUB_SCHEMAS[step.target]
-        rows, status, error = 0, "ok", None
+        rows, status, error, start = 0, "ok", None, None
         try:
             df = step.build(self)
             id_col = ID_COLUMNS.get(step.target)
+            start = None
             if step.mode == "append" and id_col and id_col not in df.columns:
-                df = assign_keys(df, id_col, max_id(self.hub(step.target), id_col))
+                start = self._largest_id(step.target)
+                df = assign_keys(df, id_col, start)
             df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
                         for f in schema.fields]).write.parquet(path)
             rows = self.spark.read.parquet(path).count()
@@ -150,8 +153,18 @@ class FeedRun:
         if status == "ok":
             self.done[step.name] = path
             self.outputs[step.target].append((step.mode, path))
+            if start is not None:
+                self._max_ids[step.target] = start + int(rows)
+            elif step.target in ID_COLUMNS:
+                self._max_ids.pop(step.target, None)
         return error
 
+    def _largest_id(self, table: str) -> int:
+        """Largest id of a hub table: scanned once per run, then advanced by each append."""
+        if table not in self._max_ids:
+            self._max_ids[table] = max_id(self.hub(table), ID_COLUMNS[table])
+        return self._max_ids[table]
+
     def table_counts(self) -> DataFrame:
         """Row count of every hub table as the run leaves it."""
         parts = [self.hub(t).select(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
