@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tributary.functions import changed_on_run_day
 from tributary.operators import (
     MergeConflict, anti_not_exists, anti_not_in, anti_not_in_tuple, apply_merge, assign_keys, plan_merge, take_until,
 )
@@ -58,10 +59,13 @@ def _sql_not_in(probe, target):
 @pytest.mark.parametrize("seed", range(6))
 def test_tuple_not_in_matches_definition_on_random_nullable_keys(spark, seed):
     rng = random.Random(seed)
-    pick = lambda: rng.choice([None, 1, 2, 3])
     width = 2 + seed % 2
-    probe = [tuple(pick() for _ in range(width)) for _ in range(25)]
-    target = [tuple(pick() for _ in range(width)) for _ in range(rng.choice([0, 1, 3, 6]))]
+
+    def key():
+        return tuple(rng.choice([None, 1, 2, 3]) for _ in range(width))
+
+    probe = [key() for _ in range(25)]
+    target = [key() for _ in range(rng.choice([0, 1, 3, 6]))]
     cols = ["a", "b", "c"][:width]
     pdf = spark.createDataFrame(probe, ", ".join(f"{c} int" for c in cols))
     tdf = spark.createDataFrame(target, ", ".join(f"t{c} int" for c in cols))
@@ -105,7 +109,9 @@ def _merge(spark, source_rows):
          (3, "k3", "old", dt.datetime(2025, 6, 30, 12))],
         "id bigint, key string, v string, ins_dt timestamp_ntz")
     source = spark.createDataFrame(source_rows, "key string, v string, upd_stamp timestamp_ntz")
-    gate = lambda: (F.col("upd_stamp") > F.col("t_ins_dt")) & (F.to_date("upd_stamp") == F.to_date(F.lit(RUN)))
+    def gate():
+        return changed_on_run_day("upd_stamp", "t_ins_dt", RUN)
+
     plan = plan_merge(target, source, ["key"], "id", ["v"], gate, target_gate_cols=["ins_dt"])
     return apply_merge(target, plan, "id", ["v"], {"ins_dt": F.lit(RUN).cast("timestamp_ntz")})
 

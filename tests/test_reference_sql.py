@@ -30,6 +30,11 @@ SELECT count(*) FROM (SELECT customer_id FROM top GROUP BY customer_id HAVING co
 """
 
 
+def without_status(rows):
+    """Rows without the status column, the one value left open on stamp ties."""
+    return {r[:3] + r[4:] for r in rows}
+
+
 def job(name: str):
     for m in MODULES:
         if hasattr(m, name):
@@ -54,7 +59,6 @@ def test_matches_reference_sql(spark, data_dir, name, scale):
     assert df.columns == cols
     got = rows_of_spark(df)
     if name in OPEN_TIES:
-        keyed = lambda rows: {r[:3] + r[4:] for r in rows}
-        assert keyed(got) == keyed(expected), diff(got, expected)
+        assert without_status(got) == without_status(expected), diff(got, expected)
     else:
         assert got == expected, diff(got, expected)

@@ -224,7 +224,7 @@ def resume_feed_after_failure(spark: SparkSession, root: str, stop_after: int =
     tables = Tables(spark, root)
     again = FeedRun(spark, tables, tables, resumed.run_root)
     again.run(feed_a_steps())
-    clean = FeedRun.start(spark, root, "resume_feed_reference")
+    clean = FeedRun.start(spark, root, "resume_feed_clean")
     clean.run(feed_a_steps())
     parts = []
     for name in resumed.outputs:
