@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tributary.session import scratch_root, shuffle_partitions
+from tributary.session import scratch_root
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -39,11 +39,12 @@ def assign_keys(rows: DataFrame, id_col: str, start: int, order_by: Sequence[str
     spark = rows.sparkSession
     scratch_root(spark)
     cols = list(order_by or rows.columns)
-    n = num_partitions or shuffle_partitions(spark)
     order = [F.col(c).asc_nulls_first() for c in cols] + [F.col("__tb")]
-    ordered = (rows.withColumn("__tb", F.monotonically_increasing_id())
-               .repartitionByRange(n, *order).sortWithinPartitions(*order)
-               .checkpoint(eager=True))
+    keyed = rows.withColumn("__tb", F.monotonically_increasing_id())
+    # Without an explicit count, adaptive execution may merge adjacent small ranges,
+    # which keeps the global order that the offsets below rely on.
+    ranged = keyed.repartitionByRange(num_partitions, *order) if num_partitions else keyed.repartitionByRange(*order)
+    ordered = ranged.sortWithinPartitions(*order).checkpoint(eager=True)
     pos = ordered.withColumn("__pos", F.monotonically_increasing_id())
     part = F.shiftright(F.col("__pos"), 33)
     counts = dict(pos.groupBy(part.alias("p")).count().collect())
