@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tributary.functions import (
-    bytes_to_gib, classify_patterns, concat_text, format_date, host_fallback, map_codes, split_contact,
-    split_contact_trimmed, trim_blank,
+    bytes_to_gib, classify_patterns, concat_text, find_position, format_date, host_fallback, map_codes, not_like_any,
+    split_contact, split_contact_trimmed, trim_blank,
 )
 from tributary.functions.codes import OS_RULES_REPAIRED
 
@@ -66,10 +66,18 @@ def test_host_fallback_uses_server_for_missing_or_placeholder(spark):
 
 def test_segment_exclusions_drop_null(spark):
     df = col_of(spark, ["webmon", "a-test-1", None, "monitor"])
-    kept = df.where(~F.col("v").like("%mon") & ~F.col("v").like("%test%"))
+    kept = df.where(not_like_any("v", ["%mon", "%test%"]))
     assert [r[0] for r in kept.collect()] == ["monitor"]
 
 
+@pytest.mark.parametrize("value,sub,first,last", [
+    ("a b c", " ", 2, 4), ("abc", " ", 0, 0), ("x--y--z", "--", 2, 5), (None, " ", None, 0),
+])
+def test_find_position(spark, value, sub, first, last):
+    row = col_of(spark, [value]).select(find_position("v", sub), find_position("v", sub, from_end=True)).first()
+    assert row[0] == first and (row[1] or 0) == last
+
+
 def test_concat_text_treats_null_as_empty_and_prints_decimals(spark):
     df = spark.createDataFrame([("g", None, decimal.Decimal("9.50"))], "a string, b string, c decimal(12,2)")
     assert df.select(concat_text("a", F.lit(" - "), "b", F.lit(","), "c")).first()[0] == "g - ,9.50"

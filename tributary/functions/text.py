@@ -35,16 +35,32 @@ def cut(col: Column | str, length: int, start: int = 1) -> Column:
     return F.nullif(_c(col).substr(F.lit(max(start, 1)), F.lit(length)), F.lit(""))
 
 
+def find_position(col: Column | str, sub: str = " ", from_end: bool = False) -> Column:
+    """1-based position of the first (or last) occurrence of ``sub``, 0 when absent or NULL input."""
+    c = _c(col)
+    if not from_end:
+        return F.instr(c, sub)
+    back = F.instr(F.reverse(c), sub[::-1])
+    return F.when(back > 0, F.length(c) - back - F.lit(len(sub)) + 2).otherwise(F.lit(0))
+
+
 def first_space(col: Column | str) -> Column:
     """1-based position of the first space, 0 when there is none."""
-    return F.instr(_c(col), " ")
+    return find_position(col, " ")
 
 
 def last_space(col: Column | str) -> Column:
     """1-based position of the last space, 0 when there is none."""
-    c = _c(col)
-    back = F.instr(F.reverse(c), " ")
-    return F.when(back > 0, F.length(c) - back + 1).otherwise(F.lit(0))
+    return find_position(col, " ", from_end=True)
+
+
+def not_like_any(col: Column | str, patterns) -> Column:
+    """True when ``col`` matches none of the LIKE patterns; NULL (so the row is dropped) for a NULL value."""
+    cond = None
+    for p in patterns:
+        part = ~_c(col).like(p)
+        cond = part if cond is None else cond & part
+    return F.lit(True) if cond is None else cond
 
 
 def split_contact(col: Column | str) -> tuple[Column, Column]:

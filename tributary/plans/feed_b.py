@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tributary.functions import blank_to_null, classify_patterns, host_fallback, map_codes, norm_key, trim_blank
-from tributary.functions import split_contact, split_contact_trimmed
+from tributary.functions import not_like_any, split_contact, split_contact_trimmed
 from tributary.functions.codes import OS_RULES, OS_RULES_REPAIRED
 from tributary.operators import anti_not_exists, anti_not_in, anti_not_in_tuple
 from tributary.plans.feed_a import load_a_product
@@ -132,18 +132,17 @@ def load_b_cust_prod(b_acctprod: DataFrame, hub_customer: DataFrame, hub_product
     segments (and rows without a segment) are left out. The customer is the
     feed B hub customer with the lower-cased id whose hub status is current or
     closed; the product is the hub product named by the lower-cased code. The
-    server is optional: the hub server whose host name is the product's domain.
+    server is optional: the hub server (smallest id) whose host name is the
+    product's domain.
     Links already in the hub (by customer and product) are skipped.
     """
-    ap = b_acctprod.where(F.col("status") == F.lit("N"))
-    for pattern in params.b_skip_segments:
-        ap = ap.where(~F.col("segment").like(pattern))
+    ap = b_acctprod.where((F.col("status") == F.lit("N")) & not_like_any("segment", params.b_skip_segments))
     ap = ap.select(F.lower("customer").alias("customer"), F.lower("product").alias("prod_name"),
                    F.lower("name").alias("host_name")).distinct()
     hc = _feed_b_customers(hub_customer, params).where(F.col("hub_status").isin(*params.b_customer_status))
     links = (ap.join(hc, on="customer")
              .join(hub_product.select("product_id", "prod_name"), on="prod_name")
-             .join(hub_server.select("server_id", "host_name").dropDuplicates(["host_name"]), on="host_name",
+             .join(hub_server.groupBy("host_name").agg(F.min("server_id").alias("server_id")), on="host_name",
                    how="left")
              .select("customer_id", "product_id", "server_id").distinct())
     return anti_not_exists(links, ["customer_id", "product_id"], hub_cust_prod, ["customer_id", "product_id"])

@@ -32,7 +32,7 @@ def _copy(spark: SparkSession, entries, dest: str, schema_map: Mapping[str, str]
     def one(r):
         schema = schema_map.get(r["schema_name"], r["schema_name"])
         path = f"{dest.rstrip('/')}/{schema}/{r['table_name']}.parquet"
-        spark.read.schema(T._parse_datatype_string(r["ddl"])).parquet(r["path"]).write.parquet(path)
+        spark.read.schema(r["ddl"]).parquet(r["path"]).write.parquet(path)
         n = spark.read.parquet(path).count()
         if n != r["row_count"]:
             raise RestoreMismatch(f"{schema}.{r['table_name']}: restored {n} rows, manifest says {r['row_count']}")
