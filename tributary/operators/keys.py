@@ -3,9 +3,9 @@
 Parquet tables have no identity column, ``monotonically_increasing_id`` depends
 on partitioning and a global ``row_number`` window runs in one task. Instead:
 
-1. range-partition the new rows on all their columns (a unique tie-breaker
-   splits exact copies, so one hot row cannot fill one task) and sort each
-   partition; checkpoint, so the order is fixed on disk;
+1. checkpoint the new rows, range-partition them on all their columns (a
+   unique tie-breaker splits exact copies, so one hot row cannot fill one
+   task) and sort each partition; checkpoint again, so the order is fixed;
 2. count rows per partition (one small row per partition);
 3. id = start + rows in earlier partitions + position in the partition + 1.
 
@@ -40,7 +40,9 @@ def assign_keys(rows: DataFrame, id_col: str, start: int, order_by: Sequence[str
     scratch_root(spark)
     cols = list(order_by or rows.columns)
     order = [F.col(c).asc_nulls_first() for c in cols] + [F.col("__tb")]
-    keyed = rows.withColumn("__tb", F.monotonically_increasing_id())
+    # Materialise the rows once: range partitioning reads its input twice (a sampling
+    # pass for the bounds, then the shuffle), which must not recompute the upstream plan.
+    keyed = rows.checkpoint(eager=True).withColumn("__tb", F.monotonically_increasing_id())
     # Without an explicit count, adaptive execution may merge adjacent small ranges,
     # which keeps the global order that the offsets below rely on.
     ranged = keyed.repartitionByRange(num_partitions, *order) if num_partitions else keyed.repartitionByRange(*order)

@@ -72,6 +72,7 @@ class FeedRun:
         self.outputs: dict[str, list[tuple[str, str]]] = {t: [] for t in HUB_SCHEMAS}
         self.done: dict[str, str] = {}
         self._max_ids: dict[str, int] = {}
+        self._reads: dict[tuple[str, str], DataFrame] = {}
         self._seq = 0
         self._restore()
 
@@ -99,19 +100,30 @@ class FeedRun:
                 self.done[r["step"]] = r["output"]
                 self.outputs[r["target"]].append((r["mode"], r["output"]))
 
+    def _read_once(self, kind: str, tables: Tables, name: str) -> DataFrame:
+        """Each input table is read, and its schema checked, once per run."""
+        key = (kind, name)
+        if key not in self._reads:
+            self._reads[key] = tables.read(name)
+        return self._reads[key]
+
     def src(self, name: str) -> DataFrame:
-        return self.sources.read(name)
+        return self._read_once("src", self.sources, name)
 
     def hub(self, name: str) -> DataFrame:
         schema = HUB_SCHEMAS[name]
-        df = self.hub_base.read(name) if name in self.base_tables else self.spark.createDataFrame([], schema)
+        if name in self.base_tables:
+            df = self._read_once("hub", self.hub_base, name)
+        else:
+            df = self.spark.createDataFrame([], schema)
         for mode, path in self.outputs[name]:
             part = self.spark.read.schema(schema).parquet(path)
             df = part if mode == "replace" else df.unionByName(part)
         return df
 
     def step_output(self, step: str) -> DataFrame:
-        return self.spark.read.parquet(self.done[step])
+        target = next(t for t, outs in self.outputs.items() if any(p == self.done[step] for _, p in outs))
+        return self.spark.read.schema(HUB_SCHEMAS[target]).parquet(self.done[step])
 
     # ------------------------------------------------------------ running
     def run(self, steps: Sequence[Step], strict: bool = False, max_steps: int | None = None) -> DataFrame:
@@ -140,7 +152,7 @@ class FeedRun:
                 df = assign_keys(df, id_col, start)
             df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
                         for f in schema.fields]).write.parquet(path)
-            rows = self.spark.read.parquet(path).count()
+            rows = self.spark.read.schema(schema).parquet(path).count()
         except Exception as exc:  # recorded in the audit; later steps still run
             status, error = "failed", f"{type(exc).__name__}: {exc}"[:2000]
             if not str(exc):
