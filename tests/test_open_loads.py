@@ -1,0 +1,82 @@
+"""Loads and matching without reference SQL, checked against brute-force pandas versions or made-up rows."""
+
+from __future__ import annotations
+
+import pandas as pd
+
+from tributary.analytics.matching import match_feed_b_to_hub
+from tributary.plans import jobs
+from tributary.plans.params import DEFAULT
+from tributary.sources.schemas import B_CUSTOMER, HUB_CUSTOMER
+from tributary.sources.tables import Tables
+
+
+def _tables(spark, folder, *names):
+    t = Tables(spark, folder)
+    return [t[n].toPandas() for n in names]
+
+
+def _products(gl):
+    g = gl[gl.status_rec == "A"]
+    return pd.DataFrame({"prod_name": g.acct_code.str.lower(), "prod_description": g.product_type_desc.str.lower()}
+                        ).drop_duplicates()
+
+
+def _feed_b_links(ap, hc, gl):
+    """New, non-monitoring, non-test products of current feed B hub customers, by product name."""
+    seg = ap.segment
+    keep = (ap.status == "N") & seg.notna() & ~seg.fillna("").str.endswith("mon") & ~seg.fillna("").str.contains("test")
+    rows = ap[keep].assign(customer_userid=ap.customer.str.lower(), prod_name=ap["product"].str.lower())
+    cust = hc[(hc.export_group_id == DEFAULT.feed_b_tag) & hc.status.isin(["A", "D"])]
+    return rows.merge(cust, on="customer_userid").merge(_products(gl), on="prod_name")
+
+
+def test_feed_b_product_links_equal_brute_force(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    ap, hc, gl = _tables(spark, folder, "b_acctprod", "hub_customer", "gl_ref")
+    links = _feed_b_links(ap, hc, gl)
+    expected = {(int(r.customer_id), r.prod_name, r.prod_description) for r in links.itertuples()}
+    got = jobs.load_b_cust_prod(spark, folder).collect()
+    assert {(r.customer_id, r.prod_name, r.prod_description) for r in got} == expected
+    assert len(got) == len(expected)  # no host of these tables names a product domain, so no server splits rows
+
+
+def test_feed_b_three_way_links_equal_brute_force(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    ap, bc, hc, hd, gl = _tables(spark, folder, "b_acctprod", "b_customer", "hub_customer", "hub_domain", "gl_ref")
+    current = set(bc[bc.status.isin(["A", "D"])].customer)
+    live = ap[ap.status.isin(list(DEFAULT.b_live_status)) & ap.customer.isin(current)]
+    feed_b = hc[hc.export_group_id == DEFAULT.feed_b_tag][["customer_id", "customer_userid"]]
+
+    def domain_rows(codes):
+        rows = live[live["product"].isin(list(codes))].merge(feed_b, left_on="customer", right_on="customer_userid")
+        return rows.merge(hd, left_on="name", right_on="fqdn")
+
+    cust_domain = {(r.customer_id, r.domain_id) for r in domain_rows(DEFAULT.b_domain_codes).itertuples()}
+    cust_prod = {(r.customer_id, r.prod_name) for r in _feed_b_links(ap, hc, gl).itertuples()}
+    triples = domain_rows(DEFAULT.b_link_codes).assign(prod_name=lambda d: d["product"].str.lower())
+    triples = triples[triples.prod_name.isin(set(_products(gl).prod_name))]
+    expected = {(int(r.customer_id), int(r.domain_id), r.prod_name) for r in triples.itertuples()
+                if (r.customer_id, r.prod_name) in cust_prod and (r.customer_id, r.domain_id) in cust_domain}
+    got = {tuple(r) for r in jobs.load_b_cust_prod_domain(spark, folder).collect()}
+    assert got == expected and expected
+
+
+def test_matching_finds_twins_and_never_multiplies_pairs(spark):
+    # Made-up customers: one feed B twin of a hub customer, a look-alike sharing only the company,
+    # a customer whose id is also a hub id, and forty hub rows sharing one placeholder email.
+    b = [("0000000001", "A", "Acme Hosting", "Ann Lee", "1 Main St", None, "X", "Y", "US", "11111", None, None,
+          "ann@acme.example", "web"),
+         ("0000000002", "A", "Acme Hosting", "Bo Kim", "9 Side St", None, "X", "Y", "US", "22222", None, None,
+          "na", "web"),
+         ("w1", "A", "Solo Ltd", "Cy Doe", "5 Elm St", None, "X", "Y", "US", "33333", None, None, "cy@solo.example",
+          "web")]
+    twin = (10, "w99", "eg101", "A", "acme hosting", "ann", "lee", "1 main st", None, "x", "y", "us", "11111", None,
+            None, "ann@acme.example", "retail", None, "dl1", None)
+    same_id = (11, "w1", "eg101", "A", "solo ltd", "cy", "doe", "5 elm st", None, "x", "y", "us", "33333", None, None,
+               "cy@solo.example", "retail", None, "dl1", None)
+    crowd = [(100 + i, f"w{100 + i}", "eg102", "A", "other co", "z", "z", f"{i} road", None, "x", "y", "us",
+              "44444", None, None, "na", None, None, None, None) for i in range(40)]
+    out = match_feed_b_to_hub(spark.createDataFrame(b, B_CUSTOMER),
+                              spark.createDataFrame([twin, same_id, *crowd], HUB_CUSTOMER)).collect()
+    assert [(r.customer, r.customer_id, r.score) for r in out] == [("0000000001", 10, 5)]
