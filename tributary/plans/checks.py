@@ -190,3 +190,32 @@ SELECT nullif(trim(lower(customer_userid)), '') AS customer_userid,
        nullif(trim(lower(export_group_id)), '') AS export_group_id, count(*) AS id_count, min(customer_id) AS first_id
 FROM hub_customer GROUP BY 1, 2 HAVING count(*) >= 2
 """
+
+
+def missed_customer_updates(userfile: DataFrame, dealers: DataFrame, subchannels: DataFrame,
+                            hub_customer: DataFrame, params: FeedParams = DEFAULT) -> DataFrame:
+    """Hub customers with a newer change that the same-day merge gate will never apply.
+
+    A matched source row changed after the hub row's insertion but not on the
+    run day is skipped by the merge and, once its day is past, never applied.
+    One row per such hub customer with the latest skipped change, unless some
+    row of that customer does pass today's gate.
+    """
+    plan = feed_a.plan_customer_merge(feed_a.customer_source(userfile, dealers, subchannels), hub_customer, params)
+    today = feed_a.same_day_gate(params)()
+    per_row = (plan.matched.groupBy("customer_id", "customer_userid", "export_group_id")
+               .agg(F.max(F.when(F.col("upd_stamp") > F.col("t_ins_dt"), F.col("upd_stamp"))).alias("last_change"),
+                    F.max(F.coalesce(today, F.lit(False))).alias("applied")))
+    return (per_row.where(F.col("last_change").isNotNull() & ~F.col("applied"))
+            .select("customer_id", "customer_userid", "export_group_id", "last_change"))
+
+
+MISSED_CUSTOMER_UPDATES_SQL = f"""
+SELECT h.customer_id, h.customer_userid, h.export_group_id,
+       max(CASE WHEN s.upd_stamp > h.ins_dt THEN s.upd_stamp END) AS last_change
+FROM ({feed_a._MERGE_SOURCE_SQL}) s
+JOIN hub_customer h ON h.customer_userid = s.customer_userid AND h.export_group_id = s.export_group_id
+GROUP BY h.customer_id, h.customer_userid, h.export_group_id
+HAVING max(CASE WHEN s.upd_stamp > h.ins_dt THEN s.upd_stamp END) IS NOT NULL
+   AND NOT bool_or(coalesce(s.upd_stamp > h.ins_dt AND CAST(s.upd_stamp AS DATE) = DATE '2025-06-30', false))
+"""

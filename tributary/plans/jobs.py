@@ -318,3 +318,8 @@ def group_price_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def hub_customer_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     return checks.hub_customer_duplicate_keys(Tables(spark, root)["hub_customer"])
+
+
+def missed_customer_updates(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return checks.missed_customer_updates(t["userfile"], t["dealers"], t["subchannels"], t["hub_customer"])

@@ -70,4 +70,5 @@ def reference_sql() -> dict[str, str]:
         "top_accounts_by_products": TOP_ACCOUNTS_BY_PRODUCTS_SQL,
         "group_price_coverage": reports.GROUP_PRICE_COVERAGE_SQL,
         "hub_customer_duplicate_keys": checks.HUB_CUSTOMER_DUPLICATE_KEYS_SQL,
+        "missed_customer_updates": checks.MISSED_CUSTOMER_UPDATES_SQL,
     }
