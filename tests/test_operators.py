@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tributary.functions import changed_on_run_day
+from tributary.functions import changed_on_run_day, ntz
 from tributary.operators import (
     MergeConflict, anti_not_exists, anti_not_in, anti_not_in_tuple, apply_merge, assign_keys, plan_merge, take_until,
 )
@@ -113,7 +113,7 @@ def _merge(spark, source_rows):
         return changed_on_run_day("upd_stamp", "t_ins_dt", RUN)
 
     plan = plan_merge(target, source, ["key"], "id", ["v"], gate, target_gate_cols=["ins_dt"])
-    return apply_merge(target, plan, "id", ["v"], {"ins_dt": F.lit(RUN).cast("timestamp_ntz")})
+    return apply_merge(target, plan, "id", ["v"], {"ins_dt": ntz(RUN)})
 
 
 def test_merge_updates_gated_rows_keeps_others_and_inserts_new(spark):

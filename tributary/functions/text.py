@@ -102,7 +102,16 @@ def bytes_to_gib(col: Column | str) -> Column:
     return _c(col).cast("double") / F.lit(1024.0 ** 3)
 
 
+def ntz(value) -> Column:
+    """A zone-free timestamp literal from a Python datetime.
+
+    Built from its text, so the session and process time zones cannot shift it
+    (a plain ``lit(datetime)`` is zone-aware and depends on both).
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def changed_on_run_day(updated: Column | str, inserted: Column | str, run_ts) -> Column:
     """Changed after the row was inserted, and on the run's calendar day."""
     u = _c(updated)
-    return (u > _c(inserted)) & (F.to_date(u) == F.to_date(F.lit(run_ts)))
+    return (u > _c(inserted)) & (F.to_date(u) == F.to_date(ntz(run_ts)))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tributary.functions import blank_to_null, changed_on_run_day, cut, norm_key, trim_blank
+from tributary.functions import blank_to_null, changed_on_run_day, cut, norm_key, ntz, trim_blank
 from tributary.operators import (
     anti_not_exists, anti_not_in, anti_not_in_tuple, apply_merge, plan_merge, union_distinct,
 )
@@ -141,7 +141,7 @@ def load_a_customer(userfile: DataFrame, dealers: DataFrame, subchannels: DataFr
     """
     plan = plan_customer_merge(customer_source(userfile, dealers, subchannels), hub_customer, params, repaired)
     return apply_merge(hub_customer, plan, "customer_id", MERGE_VALUES,
-                       {"ins_dt": F.lit(params.run_ts).cast(T.TimestampNTZType())})
+                       {"ins_dt": ntz(params.run_ts)})
 
 
 # ---------------------------------------------------------------- links

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tributary.functions import concat_text
+from tributary.functions import concat_text, ntz
 from tributary.operators import take_until
 from tributary.plans.params import DEFAULT, FeedParams
 
@@ -72,7 +72,7 @@ def first_zero_revenue_plan(report: DataFrame) -> DataFrame:
 def report_channels(subchannels: DataFrame, run_ts: dt.datetime = DEFAULT.run_ts) -> DataFrame:
     """Distinct sales channels of all subchannel rows, with the run date."""
     return subchannels.select("id_channel").distinct().select(
-        "id_channel", F.lit(run_ts).cast(T.TimestampNTZType()).alias("run_date"))
+        "id_channel", ntz(run_ts).alias("run_date"))
 
 
 def accounts_without_price(userfile: DataFrame, dealers: DataFrame, subchannels: DataFrame,

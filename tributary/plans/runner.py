@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tributary.functions import ntz
 from tributary.operators import assign_keys, max_id
 from tributary.plans import feed_a, feed_b
 from tributary.plans.params import DEFAULT, FeedParams
@@ -190,7 +191,7 @@ class FeedRun:
 # ---------------------------------------------------------------- the two feeds
 
 def _ins_dt(df: DataFrame, params: FeedParams) -> DataFrame:
-    return df.withColumn("ins_dt", F.lit(params.run_ts).cast(T.TimestampNTZType()))
+    return df.withColumn("ins_dt", ntz(params.run_ts))
 
 
 def feed_a_steps(params: FeedParams = DEFAULT, repaired: bool = False) -> list[Step]:

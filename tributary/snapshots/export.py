@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tributary.functions import ntz
+
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("snapshot_id", T.StringType()), T.StructField("snapshot_ts", T.TimestampNTZType()),
     T.StructField("schema_name", T.StringType()), T.StructField("table_name", T.StringType()),
@@ -66,7 +68,7 @@ def latest_as_of(history: DataFrame, keys: Sequence[str], ts_col: str, as_of: dt
     maximum joined back on (key, stamp), so one key with a huge history is
     neither gathered into one window task nor one join partition.
     """
-    h = history.where(F.col(ts_col).isNotNull() & (F.col(ts_col) <= F.lit(as_of).cast(T.TimestampNTZType())))
+    h = history.where(F.col(ts_col).isNotNull() & (F.col(ts_col) <= ntz(as_of)))
     h = h.distinct()
     latest = h.groupBy(*keys).agg(F.max(ts_col).alias(ts_col))
     return h.join(latest, on=[*keys, ts_col], how="left_semi").select(*history.columns)

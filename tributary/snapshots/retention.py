@@ -6,9 +6,8 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tributary.functions import bytes_to_gib
+from tributary.functions import bytes_to_gib, ntz
 
 DAY_US = 86_400 * 1_000_000
 
@@ -19,7 +18,7 @@ def expire_flags(history: DataFrame, ts_col: str, run_ts: dt.datetime, keep_days
     So 7 days 23 hours is kept and 8 days expires. Rows without a stamp, or
     stamped after ``run_ts``, are kept.
     """
-    age_us = F.timestamp_diff("MICROSECOND", F.col(ts_col), F.lit(run_ts).cast(T.TimestampNTZType()))
+    age_us = F.timestamp_diff("MICROSECOND", F.col(ts_col), ntz(run_ts))
     expired: Column = F.coalesce((age_us >= 0) & (F.floor(age_us / F.lit(DAY_US)) > keep_days), F.lit(False))
     return history.withColumn("expired", expired)
 
