@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.operators.keys import assign_keys, max_id
+from tributary.session import scratch_root
 
 
 class MergeConflict(RuntimeError):
@@ -68,11 +69,16 @@ def apply_merge(target: DataFrame, plan: MergePlan, id_col: str, value_cols: Seq
     With ``check`` the merge raises ``MergeConflict`` before anything is written
     when a target row has several gated source rows.
     """
-    if check and not conflicts(plan, id_col).isEmpty():
-        bad = conflicts(plan, id_col).limit(5).collect()
-        raise MergeConflict(f"{len(bad)}+ target rows have several updating source rows, e.g. "
-                            + ", ".join(f"{id_col}={r[0]} ({r[1]} rows)" for r in bad))
-    upd = plan.updates.select(id_col, F.lit(True).alias("__upd"), *[F.col(c).alias(f"__n_{c}") for c in value_cols])
+    # The gated rows (the changes that apply) are materialised once: the conflict
+    # check and the update join then read them instead of re-joining source and target.
+    scratch_root(target.sparkSession)
+    gated = plan.gated.checkpoint(eager=True)
+    if check:
+        bad = (gated.groupBy(id_col).agg(F.count(F.lit(1)).alias("n")).where("n > 1").limit(5).collect())
+        if bad:
+            raise MergeConflict(f"{len(bad)}+ target rows have several updating source rows, e.g. "
+                                + ", ".join(f"{id_col}={r[0]} ({r[1]} rows)" for r in bad))
+    upd = gated.select(id_col, F.lit(True).alias("__upd"), *[F.col(c).alias(f"__n_{c}") for c in value_cols])
     joined = target.join(upd, on=id_col, how="left")
     kept = joined.select(*[
         F.when(F.col("__upd"), F.col(f"__n_{c}")).otherwise(F.col(c)).alias(c) if c in value_cols else F.col(c)
