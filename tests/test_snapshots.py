@@ -54,3 +54,18 @@ def test_expiry_boundary(spark):
     df = spark.createDataFrame([(i, s) for i, s in enumerate(stamps)], "i int, ts timestamp_ntz")
     got = {r["i"]: r["expired"] for r in expire_flags(df, "ts", run, 7).collect()}
     assert got == {0: False, 1: True, 2: False, 3: False, 4: False}
+
+
+def test_import_schemas_never_reads_unselected_tables(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from tributary.snapshots import import_schemas
+
+    _, snap = _export(spark, f"{data_dir}/sf0.001")
+    # A copy of the manifest whose feed_a entries point nowhere: reading any of them would fail.
+    broken = new_run_dir(spark, "t_unread")
+    manifest = read_manifest(spark, snap).withColumn(
+        "path", F.when(F.col("schema_name") == "hub", F.col("path")).otherwise(F.lit(f"{broken}/missing")))
+    manifest.write.parquet(f"{broken}/_manifest.parquet")
+    out = import_schemas(spark, broken, new_run_dir(spark, "t_unread_dest"), ["hub"]).collect()
+    assert sorted(r.table_name for r in out) == ["hub_customer", "hub_domain"]
