@@ -69,3 +69,19 @@ def test_import_schemas_never_reads_unselected_tables(spark, data_dir):
     manifest.write.parquet(f"{broken}/_manifest.parquet")
     out = import_schemas(spark, broken, new_run_dir(spark, "t_unread_dest"), ["hub"]).collect()
     assert sorted(r.table_name for r in out) == ["hub_customer", "hub_domain"]
+
+
+def test_restore_fails_when_a_count_differs_from_the_manifest(spark, data_dir):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from tributary.snapshots import RestoreMismatch
+
+    _, snap = _export(spark, f"{data_dir}/sf0.001")
+    # A manifest that claims one row more for hub_domain than its files hold.
+    wrong = new_run_dir(spark, "t_mismatch")
+    read_manifest(spark, snap).withColumn(
+        "row_count", F.when(F.col("table_name") == "hub_domain", F.col("row_count") + 1).otherwise(F.col("row_count"))
+    ).write.parquet(f"{wrong}/_manifest.parquet")
+    with pytest.raises(RestoreMismatch, match="hub_domain"):
+        import_snapshot(spark, wrong, new_run_dir(spark, "t_mismatch_dest"), exclude_tables=["user_product"])
