@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
+import pytest
 
 from tributary.analytics.matching import match_feed_b_to_hub
 from tributary.plans import jobs
@@ -28,11 +29,14 @@ def _feed_b_links(ap, hc, gl):
     keep = (ap.status == "N") & seg.notna() & ~seg.fillna("").str.endswith("mon") & ~seg.fillna("").str.contains("test")
     rows = ap[keep].assign(customer_userid=ap.customer.str.lower(), prod_name=ap["product"].str.lower())
     cust = hc[(hc.export_group_id == DEFAULT.feed_b_tag) & hc.status.isin(["A", "D"])]
-    return rows.merge(cust, on="customer_userid").merge(_products(gl), on="prod_name")
+    # pandas merges NULL keys with each other; SQL equality never does, so drop them first.
+    rows = rows.dropna(subset=["customer_userid", "prod_name"])
+    return rows.merge(cust, on="customer_userid").merge(_products(gl).dropna(subset=["prod_name"]), on="prod_name")
 
 
-def test_feed_b_product_links_equal_brute_force(spark, data_dir):
-    folder = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_feed_b_product_links_equal_brute_force(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
     ap, hc, gl = _tables(spark, folder, "b_acctprod", "hub_customer", "gl_ref")
     links = _feed_b_links(ap, hc, gl)
     expected = {(int(r.customer_id), r.prod_name, r.prod_description) for r in links.itertuples()}
@@ -41,8 +45,9 @@ def test_feed_b_product_links_equal_brute_force(spark, data_dir):
     assert len(got) == len(expected)  # no host of these tables names a product domain, so no server splits rows
 
 
-def test_feed_b_three_way_links_equal_brute_force(spark, data_dir):
-    folder = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_feed_b_three_way_links_equal_brute_force(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
     ap, bc, hc, hd, gl = _tables(spark, folder, "b_acctprod", "b_customer", "hub_customer", "hub_domain", "gl_ref")
     current = set(bc[bc.status.isin(["A", "D"])].customer)
     live = ap[ap.status.isin(list(DEFAULT.b_live_status)) & ap.customer.isin(current)]
@@ -50,7 +55,7 @@ def test_feed_b_three_way_links_equal_brute_force(spark, data_dir):
 
     def domain_rows(codes):
         rows = live[live["product"].isin(list(codes))].merge(feed_b, left_on="customer", right_on="customer_userid")
-        return rows.merge(hd, left_on="name", right_on="fqdn")
+        return rows.dropna(subset=["name"]).merge(hd.dropna(subset=["fqdn"]), left_on="name", right_on="fqdn")
 
     cust_domain = {(r.customer_id, r.domain_id) for r in domain_rows(DEFAULT.b_domain_codes).itertuples()}
     cust_prod = {(r.customer_id, r.prod_name) for r in _feed_b_links(ap, hc, gl).itertuples()}
