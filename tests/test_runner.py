@@ -80,3 +80,17 @@ def test_both_feeds_link_only_known_ids(spark, data_dir):
         assert links.count() > 0, bridge
         for dim, key in dims:
             assert links.join(dim, on=key, how="left_anti").isEmpty(), (bridge, key)
+
+
+def test_output_written_before_a_crash_is_never_counted(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    t = Tables(spark, folder)
+    run = _run(spark, folder, "t_crash")
+    # A step that wrote its rows but died before its audit row: an orphan attempt folder.
+    rows = feed_a.load_a_server(t["servers"], run.hub("hub_server"))
+    rows.withColumn("server_id", F.lit(1).cast("bigint")).write.parquet(f"{run.run_root}/steps/a_server/attempt-x.parquet")
+    again = FeedRun(spark, t, t, run.run_root)
+    again.run(steps_named(feed_a_steps(), "a_server"))
+    clean = _run(spark, folder, "t_crash_clean")
+    clean.run(steps_named(feed_a_steps(), "a_server"))
+    assert again.hub("hub_server").count() == clean.hub("hub_server").count() == rows.count()
