@@ -88,11 +88,20 @@ class FeedRun:
     def audit_path(self) -> str:
         return f"{self.run_root}/audit.parquet"
 
+    def _audit_exists(self) -> bool:
+        """Checked first, so a fresh run does not read (and log) a missing file."""
+        sc = self.spark.sparkContext
+        path = sc._jvm.org.apache.hadoop.fs.Path(self.audit_path)
+        return path.getFileSystem(sc._jsc.hadoopConfiguration()).exists(path)
+
     def audit(self) -> DataFrame:
+        empty = self.spark.createDataFrame([], AUDIT_SCHEMA)
+        if not self._audit_exists():
+            return empty
         try:
             return self.spark.read.parquet(self.audit_path).orderBy("seq")
         except AnalysisException:
-            return self.spark.createDataFrame([], AUDIT_SCHEMA)
+            return empty
 
     def _restore(self) -> None:
         for r in self.audit().orderBy("seq").collect():
