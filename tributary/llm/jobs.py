@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tributary.llm.chats import format_conversations
 from tributary.llm.mixing import mix_documents
+from tributary.llm.neardup import near_duplicates
 from tributary.llm.quality import judge_quality
 from tributary.llm.sharding import shard_records
 from tributary.llm.toxicity import judge_toxicity
@@ -51,3 +52,8 @@ def filter_quality(spark: SparkSession, root: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of all documents by a model fitted on the labelled ones."""
     return judge_toxicity(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that share four fifths of their word pairs, directly or through others, as one group."""
+    return near_duplicates(_table(spark, root, "documents"), words=2, percent=80)
