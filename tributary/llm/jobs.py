@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tributary.llm.chats import format_conversations
+from tributary.llm.decontamination import find_benchmark
 from tributary.llm.mixing import mix_documents
 from tributary.llm.neardup import near_duplicates
+from tributary.llm.passages import repeated_passages
 from tributary.llm.quality import judge_quality
 from tributary.llm.sharding import shard_records
+from tributary.llm.substrings import remove_repeats
 from tributary.llm.toxicity import judge_toxicity
 from tributary.llm.warc import archived_pages, write_archives
 from tributary.session import new_run_dir
@@ -57,3 +60,18 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Documents that share four fifths of their word pairs, directly or through others, as one group."""
     return near_duplicates(_table(spark, root, "documents"), words=2, percent=80)
+
+
+def find_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Paragraphs of 50 words or more that repeat across all documents."""
+    return repeated_passages(_table(spark, root, "documents"))
+
+
+def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items that documents hold."""
+    return find_benchmark(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def remove_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of all documents without strings of 100 bytes that occur earlier."""
+    return remove_repeats(_table(spark, root, "documents")).drop("kept")

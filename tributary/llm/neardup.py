@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.window import Window
 
 from tributary.llm.components import components
@@ -83,11 +83,15 @@ def signed(documents: DataFrame, words: int, banding: Banding) -> DataFrame:
         sign, f"doc_id {kind}, n_shingles long, node long, collections array<long>")
 
 
-def candidate_groups(sets: DataFrame, banding: Banding) -> DataFrame:
+def tensored_keys(collections: int) -> Column:
+    """A table key for every pair of a document's collections."""
+    pair = lambda i, j: F.xxhash64(i, j, F.get("collections", i), F.get("collections", j))
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(collections - 2)), lambda i: F.transform(
+        F.sequence(i + 1, F.lit(collections - 1)), lambda j: pair(i, j))))
+
+
+def candidate_groups(sets: DataFrame, keys: Column) -> DataFrame:
     """(node, root): sets that share a table key, directly or through others, have one root."""
-    last = banding.collections - 1
-    keys = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(last - 1)), lambda i: F.transform(
-        F.sequence(i + 1, F.lit(last)), lambda j: F.xxhash64(i, j, F.get("collections", i), F.get("collections", j)))))
     keyed = sets.select("node", F.explode(keys).alias("key"))
     leader = F.min("node").over(Window.partitionBy("key").orderBy("node").rowsBetween(Window.unboundedPreceding, 0))
     return components(keyed.select(F.col("node").alias("a"), leader.alias("b")).where("a <> b").distinct())
@@ -175,7 +179,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, ban
     sets = stored(signatures.where("node is not null").groupBy("node")
                   .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
                        F.first("collections").alias("collections")), "shingle-sets")
-    groups = stored(candidate_groups(sets, banding), "candidates")
+    groups = stored(candidate_groups(sets, tensored_keys(banding.collections)), "candidates")
     roots = components(exact_links(documents, sets, groups, words, percent))
     named = (sets.select("node", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     smallest = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
@@ -183,3 +187,10 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, ban
     return (signatures.select("doc_id", "n_shingles", "node").join(classes, "node", "left")
             .withColumn("component_id", F.coalesce("component_id", "doc_id"))
             .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
+
+
+def without_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each group, every column kept; of repeated rows of that document one stays too."""
+    gone = near_duplicates(documents, words, percent).where("not kept").select(F.col("doc_id").alias("_gone")).distinct()
+    left = documents.join(gone, F.col("doc_id").eqNullSafe(F.col("_gone")), "left_anti")
+    return left.select(*(left[c] for c in documents.columns))
