@@ -87,7 +87,7 @@ def text_bytes(text: Column) -> Column:
 
 def with_slot(records: DataFrame, slots: int = SLOTS) -> DataFrame:
     """Add ``virtual_slot``, from the text, and ``part``, from the record id within the slot."""
-    return (records.withColumn("virtual_slot", F.pmod(F.xxhash64("text"), F.lit(slots)).cast("int"))
+    return (records.withColumn("virtual_slot", F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(slots)).cast("int"))
             .withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(PARTS)).cast("int")))
 
 

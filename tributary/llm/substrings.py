@@ -28,6 +28,7 @@ LENGTH = 100
 GRAM = 24
 PLACE_BITS = 24
 PIECE_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 19
 
 
 def identifiers(data: np.ndarray, longest: int) -> dict[int, np.ndarray]:
@@ -84,7 +85,7 @@ def bucketed_runs(texts: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places = batch.column(0).to_numpy()
-            for row, data, offsets in text_blocks(batch.column(1)):
+            for row, data, offsets in text_blocks(batch.column(1), BLOCK_BYTES):
                 for at, piece, borders in text_pieces(data, offsets):
                     bucket, first, last = string_runs(piece, borders)
                     text = np.searchsorted(borders[1:], first, "right")
@@ -117,7 +118,7 @@ def later_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     open_bucket, seen = None, np.zeros(0, U64)
     for whole in batches:
         buckets, places, firsts = (whole.column(k).to_numpy() for k in range(3))
-        for row, data, offsets in text_blocks(whole.column(3)):
+        for row, data, offsets in text_blocks(whole.column(3), BLOCK_BYTES):
             ids = identifiers(data, 64)
             count = len(data) - LENGTH + 1
             string = joined(joined(ids[64][:count], ids[32][64: 64 + count]), ids[8][92: 92 + count])
