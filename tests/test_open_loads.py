@@ -85,3 +85,18 @@ def test_matching_finds_twins_and_never_multiplies_pairs(spark):
     out = match_feed_b_to_hub(spark.createDataFrame(b, B_CUSTOMER),
                               spark.createDataFrame([twin, same_id, *crowd], HUB_CUSTOMER)).collect()
     assert [(r.customer, r.customer_id, r.score) for r in out] == [("0000000001", 10, 5)]
+
+
+def test_matching_keeps_twins_beside_own_rows_and_look_alikes(spark):
+    # Made-up customers: the customer's own hub row and a look-alike have smaller ids than the twin.
+    b = [("0000000001", "A", "Acme Hosting", "Ann Lee", "1 Main St", None, "X", "Y", "US", "11111", None, None,
+          "ann@acme.example", "web")]
+
+    def hub(i, user, company, address, email):
+        return (i, user, "eg101", "A", company, "ann", "lee", address, None, "x", "y", "us", "11111", None, None, email,
+                None, None, None, None)
+
+    rows = [hub(1, "0000000001", "acme hosting", "1 main st", "ann@acme.example"), hub(2, "w2", "acme hosting", "2 other st", None),
+            hub(9, "w9", "acme hosting", "1 main st", "ann@acme.example")]
+    out = match_feed_b_to_hub(spark.createDataFrame(b, B_CUSTOMER), spark.createDataFrame(rows, HUB_CUSTOMER)).collect()
+    assert [(r.customer, r.customer_id, r.score) for r in out] == [("0000000001", 9, 5)]

@@ -4,9 +4,10 @@ The graph is bipartite: parties (feed A accounts, feed B customers) and the
 normalised domain names they mention. Components are found by min-label
 propagation with joins and aggregates, plus pointer jumping, so the number
 of rounds grows with the logarithm of a component's diameter rather than the
-diameter itself. The edge list and each round's labels are bucketed tables in
-the run folder, so rounds join co-partitioned data, keep short plans and
-survive lost executors. A name mentioned by very many parties is one aggregate key,
+diameter itself. The edge list and each round's labels are written to the run
+folder, so rounds keep short plans and survive lost executors. Their joins are
+ordinary shuffled ones, which adaptive execution splits where one party has very
+many names. A name mentioned by very many parties is one aggregate key,
 pre-aggregated map-side, never a list of pairs.
 """
 
@@ -18,17 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions import norm_key
-from tributary.session import new_run_dir, shuffle_partitions
-
-
-def _bucketed(df: DataFrame, column: str, buckets: int, path: str, table: str) -> DataFrame:
-    """Write ``df`` as an external table bucketed on ``column`` and read it back through the catalog.
-
-    Hash-partitioning on the bucket column first makes each task write one
-    bucket file instead of one file per bucket.
-    """
-    df.repartition(buckets, column).write.bucketBy(buckets, column).option("path", path).saveAsTable(table)
-    return df.sparkSession.table(table)
+from tributary.session import new_run_dir
 
 
 def min_label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -40,47 +31,33 @@ def min_label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     are always node ids of the same component and only decrease, so the
     smallest id of each component wins and the loop ends once no label moves.
 
-    The edge list never changes: it is written once bucketed by node and once
-    by item, and each round's labels are written bucketed by node, so the
-    joins of a round read co-partitioned buckets and only the per-item and
-    per-node minima (partially aggregated) are shuffled. The label tables are
-    written to the run folder, which also cuts each round's lineage.
+    The edge list and each round's labels are written once and read from files,
+    which cuts the lineage.
     """
     spark = nodes.sparkSession
     run = new_run_dir(spark, "components")
-    tag = run.rsplit("-", 1)[-1]
-    buckets = shuffle_partitions(spark)
-    tables: list[str] = []
-
-    def save(df: DataFrame, column: str, name: str) -> DataFrame:
-        table = f"tributary_{name}_{tag}"
-        tables.append(table)
-        return _bucketed(df, column, buckets, f"{run}/{name}", table)
 
-    try:
-        pairs = edges.select("node_id", "item").distinct()
-        by_node = save(pairs, "node_id", "edges_by_node")
-        by_item = save(pairs, "item", "edges_by_item")
-        labels = save(nodes.select("node_id").distinct().withColumn("label", F.col("node_id")), "node_id", "labels_0")
-        rounds = 0
-        while True:
-            rounds += 1
-            item_min = by_node.join(labels, on="node_id").groupBy("item").agg(F.min("label").alias("m"))
-            hooked = by_item.join(item_min, on="item").groupBy("node_id").agg(F.min("m").alias("p"))
-            step = (labels.join(hooked, on="node_id", how="left")
-                    .select("node_id", F.col("label").alias("old"),
-                            F.least("label", F.coalesce("p", "label")).alias("label")))
-            parent = step.select(F.col("node_id").alias("label"), F.col("label").alias("jump"))
-            jumped = (step.join(parent, on="label", how="left")
-                      .select("node_id", F.least("label", F.coalesce("jump", "label")).alias("label"), "old"))
-            new = save(jumped, "node_id", f"labels_{rounds}")
-            if new.where(F.col("label") < F.col("old")).isEmpty():
-                return spark.read.parquet(f"{run}/labels_{rounds}").select(
-                    "node_id", F.col("label").alias("cluster_id"))
-            labels = new.select("node_id", "label")
-    finally:
-        for table in tables:  # catalog entries only; the files stay in the run folder
-            spark.sql(f"DROP TABLE IF EXISTS `{table}`")
+    def save(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{run}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{run}/{name}")
+
+    pairs = save(edges.select("node_id", "item").distinct(), "edges")
+    labels = save(nodes.select("node_id").distinct().withColumn("label", F.col("node_id")), "labels_0")
+    rounds = 0
+    while True:
+        rounds += 1
+        item_min = pairs.join(labels, on="node_id").groupBy("item").agg(F.min("label").alias("m"))
+        hooked = pairs.join(item_min, on="item").groupBy("node_id").agg(F.min("m").alias("p"))
+        step = (labels.join(hooked, on="node_id", how="left")
+                .select("node_id", F.col("label").alias("old"),
+                        F.least("label", F.coalesce("p", "label")).alias("label")))
+        parent = step.select(F.col("node_id").alias("label"), F.col("label").alias("jump"))
+        jumped = (step.join(parent, on="label", how="left")
+                  .select("node_id", F.least("label", F.coalesce("jump", "label")).alias("label"), "old"))
+        new = save(jumped, f"labels_{rounds}")
+        if new.where(F.col("label") < F.col("old")).isEmpty():
+            return new.select("node_id", F.col("label").alias("cluster_id"))
+        labels = new.select("node_id", "label")
 
 
 def domain_owner_clusters(userfile: DataFrame, user_product: DataFrame, b_customer: DataFrame,

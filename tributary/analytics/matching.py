@@ -1,18 +1,20 @@
 """Matching feed B customers to hub customers that are the same party under another id.
 
-Candidates come from blocking keys (normalised email; company and zip;
-contact surname and first address line). Each key is first reduced on the
-hub side to one representative (its smallest customer id) with a count, so a
-key shared by many hub rows never multiplies into all pairs. Candidates are
-then scored field by field and the best one per feed B customer is kept.
+Two customers match if at least three of five fields agree: email, company, zip,
+surname and first address line. Every group of three or more fields is a join
+key, so a pair that matches always meets. On the hub side a key needs only its two
+smallest customer ids, one of which is not the customer's own, so a value
+shared by many hub rows never multiplies into all pairs and no match is lost.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tributary.functions import norm_key, split_contact_trimmed
 
@@ -27,50 +29,39 @@ def _email(c: str) -> Column:
     return F.when(e.contains("@"), e)
 
 
-def _blocks(df: DataFrame) -> list[tuple[str, Column]]:
-    return [
-        ("email", _email("email")),
-        ("company_zip", F.concat_ws("|", _norm("company"), _norm("zip"))),
-        ("name_address", F.concat_ws("|", _norm("last_name"), _norm("address1"))),
-    ]
+FIELDS = ("email", "company", "zip", "last_name", "address1")
+LEAST_AGREEING = 3
 
 
-def _profile(df: DataFrame) -> DataFrame:
-    return df.select("*", *[e.alias(f"k_{n}") for n, e in _blocks(df)])
+def _keys(df: DataFrame, *ids: str) -> DataFrame:
+    """One row per group of present fields: the ids, how many fields, which ones, and their values."""
+    value = {f: _email(f) if f == "email" else _norm(f) for f in FIELDS}
+    groups = [g for n in range(LEAST_AGREEING, len(FIELDS) + 1) for g in combinations(FIELDS, n)]
+    rows = df.select(*ids, *[value[f].alias(f) for f in FIELDS])
+    whole = [F.struct(F.lit(len(g)).alias("score"), F.lit(" ".join(g)).alias("matched_on"),
+                      F.when(reduce(lambda a, b: a & b, [F.col(f).isNotNull() for f in g]), F.to_json(F.array(*g))).alias("key"))
+             for g in groups]
+    return rows.select(*ids, F.explode(F.array(*whole)).alias("k")).select(*ids, "k.*").where(F.col("key").isNotNull())
 
 
 def match_feed_b_to_hub(b_customer: DataFrame, hub_customer: DataFrame) -> DataFrame:
     """One row per feed B customer with a likely hub twin whose id differs.
 
-    Columns: customer, customer_id, customer_userid, export_group_id, score
-    (agreeing fields out of 5: email, company, zip, surname, first address
-    line), matched_on (the blocking key that proposed it).
+    Columns: customer, customer_id, customer_userid, export_group_id, score (agreeing fields
+    out of five) and matched_on (these fields). The most agreeing twin wins, then the smallest customer_id.
     """
-    first, last = split_contact_trimmed("contact")
-    b = (b_customer.select("customer", F.col("name").alias("company"), first.alias("first_name"),
-                           last.alias("last_name"), "address1", "zip", "email").distinct())
-    h = hub_customer.select("customer_id", "customer_userid", "export_group_id", "company", "first_name",
-                            "last_name", "address1", "zip", "email")
-    bp, hp = _profile(b), _profile(h)
-    reps = []
-    for name, _ in _blocks(b):
-        key = f"k_{name}"
-        valid = F.col(key).isNotNull() & ~F.col(key).startswith("|") & ~F.col(key).endswith("|")
-        rep = hp.where(valid).groupBy(key).agg(F.min("customer_id").alias("customer_id"))
-        reps.append(bp.where(valid).select("customer", key).distinct().join(rep, on=key)
-                    .select("customer", "customer_id", F.lit(name).alias("matched_on")))
-    cand = reduce(DataFrame.unionByName, reps)
-    cand = cand.groupBy("customer", "customer_id").agg(F.min("matched_on").alias("matched_on"))
-    bcols = b.select(*[F.col(c).alias(f"b_{c}") for c in b.columns])
-    scored = (cand.join(bcols, F.col("customer") == F.col("b_customer"))
-              .join(h, on="customer_id")
-              .where(F.lower("customer") != F.col("customer_userid")))
-    fields = ["email", "company", "zip", "last_name", "address1"]
-    same = {f: _norm(f"b_{f}") == _norm(f) for f in fields}
-    same["email"] = _email("b_email") == _email("email")
-    score = reduce(lambda a, c: a + c, [F.coalesce(same[f].cast("int"), F.lit(0)) for f in fields])
-    scored = scored.withColumn("score", score).where(F.col("score") >= 3)
-    best = (scored.groupBy("customer")
-            .agg(F.max_by(F.struct("customer_id", "customer_userid", "export_group_id", "matched_on"),
-                          F.struct("score", -F.col("customer_id"))).alias("m"), F.max("score").alias("score")))
-    return best.select("customer", "m.customer_id", "m.customer_userid", "m.export_group_id", "score", "m.matched_on")
+    _, last = split_contact_trimmed("contact")
+    b = _keys(b_customer.select("customer", F.col("name").alias("company"), last.alias("last_name"), "address1", "zip", "email"),
+              "customer").distinct()
+    match = ["score", "matched_on", "key"]
+    ids = ["customer_id", "customer_userid", "export_group_id"]
+    by_user = (_keys(hub_customer, *ids).groupBy(*match, "customer_userid")
+               .agg(F.min(F.struct("customer_id", "export_group_id")).alias("h"))
+               .select(*match, "customer_userid", "h.*"))
+    first_two = (by_user.withColumn("place", F.row_number().over(Window.partitionBy(*match).orderBy("customer_id")))
+                 .where(F.col("place") <= 2).drop("place"))
+    found = (b.join(first_two, on=match)
+             .where(~F.lower("customer").eqNullSafe(F.lower("customer_userid"))))
+    best = found.groupBy("customer").agg(
+        F.max_by(F.struct(*ids, "score", "matched_on"), F.struct("score", -F.col("customer_id"), "matched_on")).alias("m"))
+    return best.select("customer", *[f"m.{c}" for c in ids], "m.score", "m.matched_on")

@@ -215,9 +215,10 @@ def load_a_cust_prod_domain(user_product: DataFrame, hub_customer: DataFrame, hu
                        on=["customer_userid", "export_group_id"])
                .join(hub_domain.select("domain_id", "fqdn"), on="fqdn")
                .join(hp, on="prod_name")
+               .select("customer_id", "domain_id", "product_id").distinct()
+               # After distinct() the join has a shuffle of its own, so a skewed customer can be split.
                .join(hub_cust_prod.select("customer_id", "product_id"), on=["customer_id", "product_id"],
-                     how="left_semi")
-               .select("customer_id", "domain_id", "product_id").distinct())
+                     how="left_semi").select("customer_id", "domain_id", "product_id"))
     return anti_not_in_tuple(triples, ["customer_id", "domain_id", "product_id"], hub_cust_prod_domain,
                              ["customer_id", "domain_id", "product_id"], probe_not_null=True)
 

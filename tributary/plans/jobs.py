@@ -134,8 +134,10 @@ def load_a_cust_prod_domain(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_feed_a(spark: SparkSession, root: str) -> DataFrame:
+    """The hub tables that feed A changed and the run's audit, told apart by ``table_name``."""
     run = FeedRun.start(spark, root, "run_feed_a")
-    return run.run(feed_a_steps()).select(*AUDIT_COLUMNS)
+    run.run(feed_a_steps())
+    return run.result()
 
 
 # ------------------------------------------------------------ feed B
@@ -196,15 +198,17 @@ def load_b_cust_prod_domain(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_feed_b(spark: SparkSession, root: str) -> DataFrame:
+    """The hub tables that feed B changed and the run's audit, told apart by ``table_name``."""
     run = FeedRun.start(spark, root, "run_feed_b")
-    return run.run(feed_b_steps()).select(*AUDIT_COLUMNS)
+    run.run(feed_b_steps())
+    return run.result()
 
 
 def run_both_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """Feed A then feed B over one hub; returns the final size of every hub table."""
+    """Feed A then feed B over one hub; returns the hub tables and the audit of both."""
     run = FeedRun.start(spark, root, "run_both_feeds")
     run.run(feed_a_steps() + feed_b_steps())
-    return run.table_counts()
+    return run.result()
 
 
 def load_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -214,29 +218,13 @@ def load_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resume_feed_after_failure(spark: SparkSession, root: str, stop_after: int = 4) -> DataFrame:
-    """Stop feed A after some steps, restart it on the same run folder, and compare with one clean run.
-
-    One row per hub table: rows after the resumed run, rows after an
-    uninterrupted run, and whether both hold exactly the same rows.
-    """
-    resumed = FeedRun.start(spark, root, "resume_feed")
-    resumed.run(feed_a_steps(), max_steps=stop_after)
+    """Stop feed A after some steps and restart it on the same run folder; returns what the whole run leaves."""
+    stopped = FeedRun.start(spark, root, "resume_feed")
+    stopped.run(feed_a_steps(), max_steps=stop_after)
     tables = Tables(spark, root)
-    again = FeedRun(spark, tables, tables, resumed.run_root)
-    again.run(feed_a_steps())
-    clean = FeedRun.start(spark, root, "resume_feed_clean")
-    clean.run(feed_a_steps())
-    parts = []
-    for name in resumed.outputs:
-        a, b = again.hub(name), clean.hub(name)
-        diff = a.exceptAll(b).unionByName(b.exceptAll(a))
-        parts.append(spark.createDataFrame(
-            [(name, a.count(), b.count(), diff.isEmpty())],
-            "table_name string, resumed_rows bigint, uninterrupted_rows bigint, same boolean"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    resumed = FeedRun(spark, tables, tables, stopped.run_root)
+    resumed.run(feed_a_steps())
+    return resumed.result()
 
 
 # ------------------------------------------------------------ reports and checks

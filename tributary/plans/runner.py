@@ -11,9 +11,9 @@ step (the customer merge) supersedes what came before. Each step:
 
 Only steps with an 'ok' audit row count, so a step that failed, or a run
 that stopped between writing and auditing, leaves nothing behind that a
-later read would see. Restarting with the same run folder skips committed
-steps and redoes the rest: the end state equals one uninterrupted run and no
-step's rows are written twice. A failed step does not stop later steps
+later read would see. Restarting with the same run folder skips steps and redoes the rest, including committed steps that read or wrote a table
+which a redone step writes: the end state equals one uninterrupted run and no
+step's rows count twice. A failed step does not stop later steps
 unless the run is strict.
 """
 
@@ -24,6 +24,7 @@ import traceback
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +46,7 @@ AUDIT_SCHEMA = T.StructType([
     T.StructField("mode", T.StringType()), T.StructField("rows_written", T.LongType()),
     T.StructField("status", T.StringType()), T.StructField("error", T.StringType()),
     T.StructField("elapsed_ms", T.LongType()), T.StructField("output", T.StringType()),
+    T.StructField("hub_reads", T.ArrayType(T.StringType())),
 ])
 
 
@@ -72,6 +74,8 @@ class FeedRun:
         self.remote = remote or RemoteSource(spark, root=sources.root)
         self.outputs: dict[str, list[tuple[str, str]]] = {t: [] for t in HUB_SCHEMAS}
         self.done: dict[str, str] = {}
+        self._hub_reads: dict[str, set[str]] = {}
+        self._reading: set[str] = set()
         self._max_ids: dict[str, int] = {}
         self._reads: dict[tuple[str, str], DataFrame] = {}
         self._seq = 0
@@ -108,7 +112,30 @@ class FeedRun:
             self._seq = max(self._seq, r["seq"])
             if r["status"] == "ok" and r["step"] not in self.done:
                 self.done[r["step"]] = r["output"]
+                self._hub_reads[r["step"]] = set(r["hub_reads"])
                 self.outputs[r["target"]].append((r["mode"], r["output"]))
+            elif r["status"] == "superseded":
+                self._forget(r["step"], r["target"])
+
+    def _forget(self, step: str, target: str) -> None:
+        path = self.done.pop(step)
+        self.outputs[target] = [(m, p) for m, p in self.outputs[target] if p != path]
+        self._max_ids.pop(target, None)
+
+    def _supersede_dependents(self, step: Step, later: Sequence[Step]) -> None:
+        """Committed later steps that saw, or wrote, what ``step`` is about to write are to run again."""
+        changed = {step.target}
+        for other in later:
+            if other.name in self.done and (other.target in changed or self._hub_reads[other.name] & changed):
+                self._log(other, 0, "superseded", f"redone after {step.name}", 0, None)
+                self._forget(other.name, other.target)
+                changed.add(other.target)
+
+    def _log(self, step: Step, rows: int, status: str, error: str | None, elapsed: int, path: str | None) -> None:
+        self._seq += 1
+        row = (self._seq, step.feed, step.name, step.target, step.mode, rows, status, error, elapsed, path,
+               sorted(self._hub_reads.get(step.name, ())))
+        self.spark.createDataFrame([row], AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.audit_path)
 
     def _read_once(self, kind: str, tables: Tables, name: str) -> DataFrame:
         """Each input table is read, and its schema checked, once per run."""
@@ -122,6 +149,7 @@ class FeedRun:
 
     def hub(self, name: str) -> DataFrame:
         schema = HUB_SCHEMAS[name]
+        self._reading.add(name)
         if name in self.base_tables:
             df = self._read_once("hub", self.hub_base, name)
         else:
@@ -143,6 +171,7 @@ class FeedRun:
                 break
             if step.name in self.done:
                 continue
+            self._supersede_dependents(step, steps[i + 1:])
             error = self._run_step(step)
             if error and strict:
                 raise StepFailed(f"step {step.name} failed: {error}")
@@ -153,6 +182,7 @@ class FeedRun:
         path = f"{self.run_root}/steps/{step.name}/attempt-{uuid.uuid4().hex[:12]}.parquet"
         schema = HUB_SCHEMAS[step.target]
         rows, status, error, start = 0, "ok", None, None
+        self._reading = set()
         try:
             df = step.build(self)
             id_col = ID_COLUMNS.get(step.target)
@@ -164,14 +194,11 @@ class FeedRun:
                         for f in schema.fields]).write.parquet(path)
             rows = self.spark.read.schema(schema).parquet(path).count()
         except Exception as exc:  # recorded in the audit; later steps still run
-            status, error = "failed", f"{type(exc).__name__}: {exc}"[:2000]
+            status, error = "failed", f"{type(exc).__name__}: {exc}"
             if not str(exc):
-                error = traceback.format_exc(limit=2)[-2000:]
-        self._seq += 1
-        elapsed = int((time.monotonic() - t0) * 1000)
-        row = (self._seq, step.feed, step.name, step.target, step.mode, int(rows), status, error, elapsed,
-               path if status == "ok" else None)
-        self.spark.createDataFrame([row], AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.audit_path)
+                error = traceback.format_exc(limit=2)
+        self._hub_reads[step.name] = set(self._reading)
+        self._log(step, int(rows), status, error, int((time.monotonic() - t0) * 1000), path if status == "ok" else None)
         if status == "ok":
             self.done[step.name] = path
             self.outputs[step.target].append((step.mode, path))
@@ -187,14 +214,17 @@ class FeedRun:
             self._max_ids[table] = max_id(self.hub(table), ID_COLUMNS[table])
         return self._max_ids[table]
 
-    def table_counts(self) -> DataFrame:
-        """Row count of every hub table as the run leaves it."""
-        parts = [self.hub(t).select(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
-                 for t in HUB_SCHEMAS]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+    def result(self) -> DataFrame:
+        """The hub tables that the run changed, and its audit, in one table.
+
+        ``table_name`` says where a row belongs (``load_audit`` for the audit); ``row`` holds its
+        columns as JSON, NULLs included.
+        """
+        tables = {t: self.hub(t) for t, written in self.outputs.items() if written}
+        tables["load_audit"] = self.audit().drop("output", "hub_reads")
+        packed = [df.select(F.lit(name).alias("table_name"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"))
+                  for name, df in tables.items()]
+        return reduce(DataFrame.unionByName, packed)
 
 
 # ---------------------------------------------------------------- the two feeds

@@ -7,6 +7,7 @@ declared schema, so a drifted file fails at the scan instead of deep in a join.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,16 @@ def check_schema(df: DataFrame, declared: T.StructType, what: str) -> DataFrame:
     return df.select(*declared.fieldNames())
 
 
+def check_every_file(spark: SparkSession, path: str, declared: T.StructType) -> None:
+    """Raise ``SchemaMismatch`` if any file at ``path`` has other columns or types.
+
+    Spark takes a folder's schema from one file. Here each file's footer is read, many at a time.
+    """
+    files = spark.read.parquet(path).inputFiles()
+    with ThreadPoolExecutor(32) as pool:
+        list(pool.map(lambda f: check_schema(spark.read.parquet(f), declared, f), files))
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], ALL_SCHEMAS[name])
 

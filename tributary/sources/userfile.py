@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from tributary.functions import blank_to_null
 from tributary.sources.schemas import USERFILE
-from tributary.sources.tables import check_schema
+from tributary.sources.tables import check_every_file, check_schema
 
 
 def blanks_to_null(df: DataFrame) -> DataFrame:
@@ -25,6 +25,7 @@ def blanks_to_null(df: DataFrame) -> DataFrame:
 
 def read_userfile(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
     """Keyed account rows of the files at ``path``; unkeyed rows go to ``quarantine``."""
+    check_every_file(spark, path, USERFILE)
     rows = blanks_to_null(check_schema(spark.read.parquet(path), USERFILE, path))
     keyed = F.col("userid").isNotNull() & F.col("export_group_id").isNotNull()
     rows.where(~keyed).write.parquet(quarantine)

@@ -17,8 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 def account_changes(rows: DataFrame) -> DataFrame:
     return (rows.groupBy(F.lower("userid").alias("userid"), F.lower("export_group_id").alias("export_group_id"))
-            .agg(F.max("upd_stamp").alias("upd_stamp"), F.max_by("acct_status", "upd_stamp").alias("acct_status"),
-                 F.count(F.lit(1)).alias("rows_seen")))
+            .agg(F.max(F.struct("upd_stamp", "acct_status")).alias("latest"), F.count(F.lit(1)).alias("rows_seen"))
+            .select("userid", "export_group_id", "latest.upd_stamp", "latest.acct_status", "rows_seen"))
 
 
 def start_account_latest(userfile: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

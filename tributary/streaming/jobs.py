@@ -1,4 +1,4 @@
-"""Streaming jobs over a root folder: each streams one table's file and runs until caught up."""
+"""Streaming jobs over a root folder: each streams one whole table and runs until caught up."""
 
 from __future__ import annotations
 
@@ -9,12 +9,12 @@ from tributary.sources.tables import Tables
 from tributary.streaming.accounts import account_latest_state, start_account_latest
 from tributary.streaming.alerts import start_zero_price_alerts
 from tributary.streaming.domains import new_domain_rows, start_new_domains
-from tributary.streaming.source import table_stream
+from tributary.streaming.source import stored_table_stream
 
 
 def stream_new_domains(spark: SparkSession, root: str) -> DataFrame:
     t, run = Tables(spark, root), new_run_dir(spark, "stream_new_domains")
-    rows = table_stream(spark, root, "user_product", "user_product.parquet")
+    rows = stored_table_stream(spark, root, "user_product")
     start_new_domains(rows, t["gl_ref"], t["hub_domain"], f"{run}/hub_domain_added", f"{run}/checkpoint"
                       ).awaitTermination()
     return new_domain_rows(spark, f"{run}/hub_domain_added").select("fqdn")
@@ -22,14 +22,14 @@ def stream_new_domains(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_account_latest(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "stream_account_latest")
-    rows = table_stream(spark, root, "userfile", "userfile.parquet")
+    rows = stored_table_stream(spark, root, "userfile")
     start_account_latest(rows, f"{run}/state", f"{run}/checkpoint").awaitTermination()
     return account_latest_state(spark, f"{run}/state")
 
 
 def stream_zero_price_alerts(spark: SparkSession, root: str) -> DataFrame:
     t, run = Tables(spark, root), new_run_dir(spark, "stream_zero_price_alerts")
-    rows = table_stream(spark, root, "userfile", "userfile.parquet")
+    rows = stored_table_stream(spark, root, "userfile")
     start_zero_price_alerts(rows, t["dealers"], t["subchannels"], t["plan_prices"], f"{run}/alerts",
                             f"{run}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{run}/alerts")
@@ -50,6 +50,7 @@ WHERE u.acct_status = 'A' AND p.pr_month = 0
 
 STREAM_ACCOUNT_LATEST_SQL = """
 SELECT lower(userid) AS userid, lower(export_group_id) AS export_group_id, max(upd_stamp) AS upd_stamp,
-       arg_max(acct_status, upd_stamp) AS acct_status, count(*) AS rows_seen
+       nullif(max({'at': coalesce(upd_stamp, TIMESTAMP '0001-01-01'), 'status': coalesce(acct_status, '')}).status, '')
+           AS acct_status, count(*) AS rows_seen
 FROM userfile GROUP BY 1, 2
 """
