@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame
 
 from tributary.session import new_run_dir
@@ -16,3 +18,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def free_shuffles(df: DataFrame) -> DataFrame:
+    """Let Spark delete the shuffle files of finished steps now, and return ``df``.
+
+    Spark deletes them once the driver has collected the plans that wrote them as garbage, which
+    may take half an hour. Worth it after a step that shuffled a large part of the corpus.
+    """
+    gc.collect()
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return df

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.window import Window
 
-from tributary.llm.storage import stored
+from tributary.llm.storage import free_shuffles, stored
 from tributary.llm.words import U64, joined, mix, text_blocks
 
 LENGTH = 100
@@ -157,12 +157,16 @@ def in_order(documents: DataFrame) -> DataFrame:
     return stored(own.orderBy(F.col("doc_id").asc_nulls_last(), "text").withColumn("place", F.monotonically_increasing_id()), "ordered")
 
 
-def repeated_spans(ordered: DataFrame) -> DataFrame:
-    """(place, start, stop) of bytes covered by 100-byte strings that also start earlier; spans may overlap."""
+def shared_runs(ordered: DataFrame) -> DataFrame:
+    """(place, runs): each text's runs of strings whose bucket holds more than one run."""
     by_bucket = Window.partitionBy("bucket").orderBy("bucket")
     shared = F.lag("place").over(by_bucket).isNotNull() | F.lead("place").over(by_bucket).isNotNull()
-    runs = (bucketed_runs(ordered.select("place", "text")).withColumn("shared", shared).where("shared")
+    return (bucketed_runs(ordered.select("place", "text")).withColumn("shared", shared).where("shared")
             .groupBy("place").agg(F.collect_list(F.struct("bucket", "first", "last")).alias("runs")))
+
+
+def repeated_spans(ordered: DataFrame, runs: DataFrame) -> DataFrame:
+    """(place, start, stop) of bytes covered by 100-byte strings that also start earlier; spans may overlap."""
     cut = lambda batches: (run_texts(b) for b in batches if len(b))
     pieces = (ordered.select("place", "text").join(runs, "place").select("place", "text", "runs")
               .mapInArrow(cut, "bucket long, place long, first long, bytes binary"))
@@ -178,7 +182,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     equal or NULL ids, which come last, are ordered by text. Other columns are ignored.
     """
     ordered = in_order(documents)
-    spans = stored(repeated_spans(ordered), "repeats")
+    runs = free_shuffles(stored(shared_runs(ordered), "runs"))
+    spans = free_shuffles(stored(repeated_spans(ordered, runs), "repeats"))
     removed = spans.groupBy("place").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
     kind = documents.schema["doc_id"].dataType.simpleString()
 
