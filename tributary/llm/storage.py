@@ -2,30 +2,26 @@
 
 from __future__ import annotations
 
-import gc
-
 from pyspark.sql import DataFrame
 
 from tributary.session import new_run_dir
 
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet below the shared folder and return the written table.
 
     What follows starts from files that every executor can read: no step before it
-    runs again, and the plan stays short in loops.
-    """
-    path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def free_shuffles(df: DataFrame) -> DataFrame:
-    """Let Spark delete the shuffle files of finished steps now, and return ``df``.
-
-    Spark deletes them once the driver has collected the plans that wrote them as garbage, which
-    may take half an hour. Worth it after a step that shuffled a large part of the corpus.
+    runs again, and the plan stays short in loops. The step's own shuffle files are deleted
+    once it is written, not whenever the driver next collects its garbage.
     """
-    gc.collect()
-    df.sparkSession.sparkContext._jvm.System.gc()
-    return df
+    spark = df.sparkSession
+    path, before = new_run_dir(spark, label), spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)

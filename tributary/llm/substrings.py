@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.window import Window
 
-from tributary.llm.storage import free_shuffles, stored
+from tributary.llm.storage import stored
 from tributary.llm.words import U64, joined, mix, text_blocks
 
 LENGTH = 100
@@ -182,8 +182,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     equal or NULL ids, which come last, are ordered by text. Other columns are ignored.
     """
     ordered = in_order(documents)
-    runs = free_shuffles(stored(shared_runs(ordered), "runs"))
-    spans = free_shuffles(stored(repeated_spans(ordered, runs), "repeats"))
+    runs = stored(shared_runs(ordered), "runs")
+    spans = stored(repeated_spans(ordered, runs), "repeats")
     removed = spans.groupBy("place").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
     kind = documents.schema["doc_id"].dataType.simpleString()
 
