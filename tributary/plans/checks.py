@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.functions import norm_key
+from tributary.functions import norm_key, ntz
 from tributary.operators import anti_not_exists, anti_not_in_tuple
 from tributary.plans import feed_a
 from tributary.plans.params import DEFAULT, FeedParams
@@ -203,8 +203,9 @@ def missed_customer_updates(userfile: DataFrame, dealers: DataFrame, subchannels
     """
     plan = feed_a.plan_customer_merge(feed_a.customer_source(userfile, dealers, subchannels), hub_customer, params)
     today = feed_a.same_day_gate(params)()
+    past = F.to_date("upd_stamp") <= F.to_date(ntz(params.run_ts))   # a later run applies later changes
     per_row = (plan.matched.groupBy("customer_id", "customer_userid", "export_group_id")
-               .agg(F.max(F.when(F.col("upd_stamp") > F.col("t_ins_dt"), F.col("upd_stamp"))).alias("last_change"),
+               .agg(F.max(F.when((F.col("upd_stamp") > F.col("t_ins_dt")) & past, F.col("upd_stamp"))).alias("last_change"),
                     F.max(F.coalesce(today, F.lit(False))).alias("applied")))
     return (per_row.where(F.col("last_change").isNotNull() & ~F.col("applied"))
             .select("customer_id", "customer_userid", "export_group_id", "last_change"))
@@ -212,10 +213,10 @@ def missed_customer_updates(userfile: DataFrame, dealers: DataFrame, subchannels
 
 MISSED_CUSTOMER_UPDATES_SQL = f"""
 SELECT h.customer_id, h.customer_userid, h.export_group_id,
-       max(CASE WHEN s.upd_stamp > h.ins_dt THEN s.upd_stamp END) AS last_change
+       max(CASE WHEN s.upd_stamp > h.ins_dt AND CAST(s.upd_stamp AS DATE) <= DATE '2025-06-30' THEN s.upd_stamp END) AS last_change
 FROM ({feed_a._MERGE_SOURCE_SQL}) s
 JOIN hub_customer h ON h.customer_userid = s.customer_userid AND h.export_group_id = s.export_group_id
 GROUP BY h.customer_id, h.customer_userid, h.export_group_id
-HAVING max(CASE WHEN s.upd_stamp > h.ins_dt THEN s.upd_stamp END) IS NOT NULL
+HAVING max(CASE WHEN s.upd_stamp > h.ins_dt AND CAST(s.upd_stamp AS DATE) <= DATE '2025-06-30' THEN s.upd_stamp END) IS NOT NULL
    AND NOT bool_or(coalesce(s.upd_stamp > h.ins_dt AND CAST(s.upd_stamp AS DATE) = DATE '2025-06-30', false))
 """

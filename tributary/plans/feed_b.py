@@ -142,7 +142,7 @@ def load_b_cust_prod(b_acctprod: DataFrame, hub_customer: DataFrame, hub_product
     hc = _feed_b_customers(hub_customer, params).where(F.col("hub_status").isin(*params.b_customer_status))
     links = (ap.join(hc, on="customer")
              .join(hub_product.select("product_id", "prod_name"), on="prod_name")
-             .join(hub_server.groupBy("host_name").agg(F.min("server_id").alias("server_id")), on="host_name",
+             .join(hub_server.groupBy(F.lower("host_name").alias("host_name")).agg(F.min("server_id").alias("server_id")), on="host_name",
                    how="left")
              .select("customer_id", "product_id", "server_id").distinct())
     return anti_not_exists(links, ["customer_id", "product_id"], hub_cust_prod, ["customer_id", "product_id"])
