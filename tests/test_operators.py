@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tributary.functions import changed_on_run_day, ntz
 from tributary.operators import (
-    MergeConflict, anti_not_exists, anti_not_in, anti_not_in_tuple, apply_merge, assign_keys, plan_merge, take_until,
+    anti_not_exists, anti_not_in, anti_not_in_tuple, apply_merge, assign_keys, plan_merge, take_until,
 )
+from tributary.session import new_run_dir
 
 
 def one_col(spark, values, name="k"):
@@ -103,7 +104,7 @@ def test_take_until_stops_at_first_zero_and_skips_null(spark):
 RUN = dt.datetime(2025, 6, 30, 18, 0)
 
 
-def _merge(spark, source_rows):
+def _merge(spark, source_rows, report=None):
     target = spark.createDataFrame(
         [(1, "k1", "old", dt.datetime(2025, 6, 1)), (2, "k2", "old", dt.datetime(2025, 6, 1)),
          (3, "k3", "old", dt.datetime(2025, 6, 30, 12))],
@@ -113,7 +114,7 @@ def _merge(spark, source_rows):
         return changed_on_run_day("upd_stamp", "t_ins_dt", RUN)
 
     plan = plan_merge(target, source, ["key"], "id", ["v"], gate, target_gate_cols=["ins_dt"])
-    return apply_merge(target, plan, "id", ["v"], {"ins_dt": ntz(RUN)})
+    return apply_merge(target, plan, "id", ["v"], {"ins_dt": ntz(RUN)}, report)
 
 
 def test_merge_updates_gated_rows_keeps_others_and_inserts_new(spark):
@@ -126,9 +127,15 @@ def test_merge_updates_gated_rows_keeps_others_and_inserts_new(spark):
                     (3, "k3", "old", dt.datetime(2025, 6, 30, 12)), (4, "k4", "ins", RUN), (5, "k4", "ins", RUN)]
 
 
-def test_merge_refuses_two_updating_rows_for_one_target(spark):
-    with pytest.raises(MergeConflict):
-        _merge(spark, [("k1", "a", dt.datetime(2025, 6, 30, 9)), ("k1", "b", dt.datetime(2025, 6, 30, 10))])
+def test_merge_leaves_conflicts_alone_and_reports_them(spark):
+    report = new_run_dir(spark, "merge")
+    out = _merge(spark, [("k1", "a", dt.datetime(2025, 6, 30, 9)), ("k1", "b", dt.datetime(2025, 6, 30, 10)),
+                         ("k2", None, dt.datetime(2025, 6, 30, 9)), ("k4", "ins", None)], report)
+    assert sorted((r.id, r.v) for r in out.where("id != 2").collect()) == [(1, "old"), (3, "old"), (4, "ins")]
+    assert out.where("id = 2").first().v is None  # an update to NULL applies
+    assert {r.v for r in spark.read.parquet(f"{report}/conflicts.parquet").collect()} == {"a", "b"}
+    counts = {r.action: r.row_count for r in spark.read.parquet(f"{report}/counts.parquet").collect()}
+    assert counts == {"updated": 1, "conflicting": 1, "inserted": 1}
 
 
 def test_not_in_plans_use_no_nested_loop_or_python(spark):

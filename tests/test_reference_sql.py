@@ -5,8 +5,6 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import diff, duck, rows_of_spark, rows_of_sql
-from tributary.plans import feed_a
-from tributary.plans.runner import StepFailed
 from tributary.analytics import jobs as analytics_jobs
 from tributary.plans import jobs as plan_jobs
 from tributary.snapshots import jobs as snapshot_jobs
@@ -20,16 +18,6 @@ ELSEWHERE = {"restore_replace"}
 OPEN_TIES = {"stream_account_latest"}
 
 
-# Hub customers for which two distinct gated source rows share the latest stamp: the repaired merge refuses.
-LATEST_TIES_SQL = f"""
-WITH src AS (SELECT DISTINCT * FROM ({feed_a._MERGE_SOURCE_SQL}) s),
-g AS (SELECT h.customer_id, s.upd_stamp FROM src s JOIN hub_customer h
-      ON h.customer_userid = s.customer_userid AND h.export_group_id = s.export_group_id WHERE s.upd_stamp > h.ins_dt),
-top AS (SELECT customer_id, upd_stamp FROM g QUALIFY rank() OVER (PARTITION BY customer_id ORDER BY upd_stamp DESC) = 1)
-SELECT count(*) FROM (SELECT customer_id FROM top GROUP BY customer_id HAVING count(*) > 1) t
-"""
-
-
 def without_status(rows):
     """Rows without the status column, the one value left open on stamp ties."""
     return {r[:3] + r[4:] for r in rows}
@@ -50,10 +38,6 @@ NAMES = sorted(n for n in reference_sql() if n not in ELSEWHERE)
 def test_matches_reference_sql(spark, data_dir, name, scale):
     folder = f"{data_dir}/{scale}"
     con = duck(folder)
-    if name == "load_a_customer_repaired" and con.execute(LATEST_TIES_SQL).fetchone()[0]:
-        with pytest.raises(StepFailed, match="MergeConflict"):
-            job(name)(spark, folder)
-        return
     cols, expected = rows_of_sql(con, reference_sql()[name])
     df = job(name)(spark, folder)
     assert df.columns == cols

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import dataclasses
+
+import pytest
 from pyspark.sql import functions as F
 
 from tributary.plans import feed_a
@@ -16,12 +19,16 @@ def _run(spark, folder, label):
 
 
 def test_failed_step_is_audited_and_later_steps_run(spark, data_dir):
+    def broken(run):
+        raise ValueError("made to fail in this test")
+
     run = _run(spark, f"{data_dir}/sf0.001", "t_fail")
-    audit = {r["step"]: r for r in run.run(feed_a_steps()).collect()}
-    assert audit["a_customer"]["status"] == "failed" and "MergeConflict" in audit["a_customer"]["error"]
+    steps = [dataclasses.replace(s, build=broken) if s.name == "a_customer" else s for s in feed_a_steps()]
+    audit = {r["step"]: r for r in run.run(steps).collect()}
+    assert audit["a_customer"]["status"] == "failed" and "made to fail" in audit["a_customer"]["error"]
     assert all(audit[s]["status"] == "ok" for s in audit if s != "a_customer")
     assert audit["a_cust_prod"]["rows_written"] > 0
-    # The failed merge left hub_customer as it was.
+    # The failed step left hub_customer as it was.
     assert run.hub("hub_customer").count() == Tables(spark, f"{data_dir}/sf0.001")["hub_customer"].count()
 
 
@@ -68,6 +75,30 @@ def test_repaired_domain_load_ignores_case_and_outer_spaces(spark, data_dir):
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
+KEYS = {"userfile": ["userid", "export_group_id", "plancode", "wserver", "domain"],
+        "user_product": ["userid", "export_group_id", "acct_code", "virtkey"], "servers": ["server", "fqdn", "export_group_id"],
+        "b_acctprod": ["customer", "product", "name"], "b_customer": ["customer"],
+        "hub_customer": ["customer_userid", "export_group_id"], "hub_domain": ["fqdn"]}
+
+
+@pytest.mark.parametrize("feed, names", [
+    (feed_a_steps, ["a_server", "a_product", "a_cust_prod", "a_customer_domain", "a_cust_prod_domain"]),
+    (feed_b_steps, ["b_product", "b_cust_prod", "b_customer_domain", "b_cust_prod_domain"])])
+def test_repaired_links_ignore_case_and_outer_spaces(spark, data_dir, feed, names):
+    folder, shouted = f"{data_dir}/sf0.001", new_run_dir(spark, "t_shouted")
+    for table in {*KEYS, "gl_ref"}:
+        df = spark.read.parquet(f"{folder}/{table}.parquet")
+        df = df.withColumns({c: F.concat(F.lit(" "), F.upper(c), F.lit("  ")) for c in KEYS.get(table, [])})
+        df.write.parquet(f"{shouted}/{table}.parquet")
+    runs = [_run(spark, f, "t_case") for f in (folder, shouted)]
+    for run in runs:
+        run.run(steps_named(feed(repaired=True), *names), strict=True)
+    for name in names:
+        if name not in ("b_product", "a_product"):
+            a, b = (run.step_output(name) for run in runs)
+            assert not a.isEmpty() and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty(), name
+
+
 def test_both_feeds_link_only_known_ids(spark, data_dir):
     run = _run(spark, f"{data_dir}/sf0.001", "t_both")
     run.run(feed_a_steps(repaired=True) + feed_b_steps(repaired=True))

@@ -7,7 +7,7 @@ Spark's ``trim`` strips only the space character, like the source systems.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -30,6 +30,11 @@ def norm_key(col: Column | str) -> Column:
     return F.nullif(F.trim(F.lower(_c(col))), F.lit(""))
 
 
+def with_norm_keys(df: DataFrame, *cols: str) -> DataFrame:
+    """``df`` with these columns in the repaired key form, so that any comparison ignores case and outer spaces."""
+    return df.withColumns({c: norm_key(c) for c in cols})
+
+
 def cut(col: Column | str, length: int, start: int = 1) -> Column:
     """``length`` characters from ``start`` (1-based); an empty result is NULL."""
     return F.nullif(_c(col).substr(F.lit(max(start, 1)), F.lit(length)), F.lit(""))

@@ -4,7 +4,8 @@ Parquet folders cannot be updated in place, so the merge computes the whole
 next state of the target and the caller writes it to a new location. Matching
 is an equi join on the natural key; updated values replace the target's
 columns wholesale (NULLs included); ids and insertion times of matched rows
-stay. Unmatched source rows are inserted with new ids.
+stay. Unmatched source rows are inserted with new ids. A target row that several
+source rows would update is a conflict: it stays as it is, the rest is merged.
 """
 
 from __future__ import annotations
@@ -19,19 +20,13 @@ from tributary.operators.keys import assign_keys, max_id
 from tributary.session import scratch_root
 
 
-class MergeConflict(RuntimeError):
-    """Several source rows would update one target row; nothing was written."""
-
-
 @dataclass
 class MergePlan:
-    """The pieces of one merge. ``next_state`` is the target after the merge."""
+    """The pieces of one merge."""
 
     matched: DataFrame      # (target id, source values) for every key match
     gated: DataFrame        # matches that pass the update gate
-    updates: DataFrame      # one row of new values per updated target row
     inserts: DataFrame      # unmatched source rows, without ids
-    next_state: DataFrame | None = None
 
 
 def plan_merge(target: DataFrame, source: DataFrame, keys: Sequence[str], id_col: str,
@@ -52,38 +47,38 @@ def plan_merge(target: DataFrame, source: DataFrame, keys: Sequence[str], id_col
         # Latest gated row per target row: aggregate the maximum, join back on (id, value).
         latest = gated.groupBy(id_col).agg(F.max(resolve_latest).alias(resolve_latest))
         gated = gated.join(latest, on=[id_col, resolve_latest], how="left_semi").select(*gated.columns)
-    updates = gated.select(id_col, *value_cols)
     inserts = source.join(target.select(*keys).distinct(), on=list(keys), how="left_anti")
-    return MergePlan(matched=matched, gated=gated, updates=updates, inserts=inserts)
+    return MergePlan(matched=matched, gated=gated, inserts=inserts)
 
 
-def conflicts(plan: MergePlan, id_col: str) -> DataFrame:
-    """Target ids that more than one gated source row would update, with the count."""
-    return plan.gated.groupBy(id_col).agg(F.count(F.lit(1)).alias("source_rows")).where("source_rows > 1")
+def updates_by_target(gated: DataFrame, id_col: str, value_cols: Sequence[str]) -> DataFrame:
+    """One row per target row that ``gated`` would update: its id, ``source_rows`` and ``new``, the values of one of them."""
+    return gated.groupBy(id_col).agg(F.count(F.lit(1)).alias("source_rows"), F.any_value(F.struct(*value_cols)).alias("new"))
 
 
 def apply_merge(target: DataFrame, plan: MergePlan, id_col: str, value_cols: Sequence[str],
-                insert_values: dict[str, Column], check: bool = True) -> DataFrame:
-    """The next state: target rows (updated where gated) plus inserts with new ids.
+                insert_values: dict[str, Column], report: str | None = None) -> DataFrame:
+    """The next state: target rows, updated where exactly one gated row applies, plus inserts with new ids.
 
-    With ``check`` the merge raises ``MergeConflict`` before anything is written
-    when a target row has several gated source rows.
+    Into the new folder ``report`` go ``conflicts.parquet``, the source rows of all conflicts, and
+    ``counts.parquet``, the inserted, updated and conflicting rows.
     """
-    # The gated rows (the changes that apply) are materialised once: the conflict
-    # check and the update join then read them instead of re-joining source and target.
+    # The gated rows (the changes that apply) are materialised once: the report
+    # and the update join then read them instead of re-joining source and target.
     scratch_root(target.sparkSession)
     gated = plan.gated.checkpoint(eager=True)
-    if check:
-        bad = (gated.groupBy(id_col).agg(F.count(F.lit(1)).alias("n")).where("n > 1").limit(5).collect())
-        if bad:
-            raise MergeConflict(f"{len(bad)}+ target rows have several updating source rows, e.g. "
-                                + ", ".join(f"{id_col}={r[0]} ({r[1]} rows)" for r in bad))
-    upd = gated.select(id_col, F.lit(True).alias("__upd"), *[F.col(c).alias(f"__n_{c}") for c in value_cols])
-    joined = target.join(upd, on=id_col, how="left")
+    per_target = updates_by_target(gated, id_col, value_cols)
+    joined = target.join(per_target.where("source_rows = 1").select(id_col, "new"), on=id_col, how="left")
     kept = joined.select(*[
-        F.when(F.col("__upd"), F.col(f"__n_{c}")).otherwise(F.col(c)).alias(c) if c in value_cols else F.col(c)
+        F.when(F.col("new").isNotNull(), F.col("new")[c]).otherwise(F.col(c)).alias(c) if c in value_cols else F.col(c)
         for c in target.columns])
     new_rows = plan.inserts.select(*[insert_values[c].alias(c) if c in insert_values else F.col(c)
                                      for c in target.columns if c != id_col])
     with_ids = assign_keys(new_rows, id_col, max_id(target, id_col))
+    if report:
+        conflicting = per_target.where("source_rows > 1").select(id_col)
+        gated.join(conflicting, on=id_col, how="left_semi").write.parquet(f"{report}/conflicts.parquet")
+        counts = per_target.select(F.when(F.col("source_rows") == 1, "updated").otherwise("conflicting").alias("action")).unionByName(
+            with_ids.select(F.lit("inserted").alias("action")))
+        counts.groupBy("action").agg(F.count(F.lit(1)).alias("row_count")).write.parquet(f"{report}/counts.parquet")
     return kept.unionByName(with_ids.select(*target.columns))

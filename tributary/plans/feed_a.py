@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tributary.functions import blank_to_null, changed_on_run_day, cut, norm_key, ntz, trim_blank
+from tributary.functions import blank_to_null, changed_on_run_day, cut, norm_key, ntz, trim_blank, with_norm_keys
 from tributary.operators import (
-    anti_not_exists, anti_not_in, anti_not_in_tuple, apply_merge, plan_merge, union_distinct,
+    anti_not_exists, anti_not_in, anti_not_in_tuple, apply_merge, plan_merge, union_distinct, updates_by_target,
 )
 from tributary.operators.merge import MergePlan
 from tributary.plans.params import DEFAULT, FeedParams
@@ -37,6 +37,17 @@ def load_a_server(servers: DataFrame, hub_server: DataFrame) -> DataFrame:
     return cand.select("export_group_id", "server_name", "host_name", "p_function", "os").distinct()
 
 
+def load_a_server_repaired(servers: DataFrame, hub_server: DataFrame) -> DataFrame:
+    """As the server load with normalised keys on both sides: each server name that the hub lacks, once."""
+    s = with_norm_keys(servers, "export_group_id", "group_id", "server", "fqdn")
+    s = s.where((F.col("status_rec") == A) & (F.col("export_group_id") == F.col("group_id"))
+                & F.col("fqdn").isNotNull() & F.col("server").isNotNull())
+    first = s.groupBy(F.col("server").alias("server_name")).agg(F.min(F.struct("export_group_id", "fqdn", "os")).alias("s"))
+    cand = first.select("s.export_group_id", "server_name", F.col("s.fqdn").alias("host_name"),
+                        F.lit(0).cast(T.IntegerType()).alias("p_function"), "s.os")
+    return anti_not_exists(cand, ["server_name"], hub_server.select(norm_key("server_name").alias("k")), ["k"])
+
+
 def load_a_product(gl_ref: DataFrame, hub_product: DataFrame, with_long_name: bool = True) -> DataFrame:
     """Active catalogue rows as products: lower-cased code, description and long name."""
     g = gl_ref.where(F.col("status_rec") == A)
@@ -124,24 +135,40 @@ def newer_gate():
 def plan_customer_merge(source: DataFrame, hub_customer: DataFrame, params: FeedParams = DEFAULT,
                         repaired: bool = False) -> MergePlan:
     if repaired:
-        return plan_merge(hub_customer, source.distinct(), MERGE_KEYS, "customer_id", MERGE_VALUES, newer_gate(),
+        return plan_merge(hub_customer, source, MERGE_KEYS, "customer_id", MERGE_VALUES, newer_gate(),
                           target_gate_cols=["ins_dt"], resolve_latest="upd_stamp")
     return plan_merge(hub_customer, source, MERGE_KEYS, "customer_id", MERGE_VALUES, same_day_gate(params),
                       target_gate_cols=["ins_dt"])
 
 
 def load_a_customer(userfile: DataFrame, dealers: DataFrame, subchannels: DataFrame, hub_customer: DataFrame,
-                    params: FeedParams = DEFAULT, repaired: bool = False) -> DataFrame:
+                    params: FeedParams = DEFAULT, repaired: bool = False, report: str | None = None) -> DataFrame:
     """Next hub_customer state after the feed A merge.
 
-    Default: update accounts changed on the run day after their insertion;
-    raises ``MergeConflict`` if two source rows would update one hub row.
-    Repaired: exact repeats count once, any newer change applies, the latest
-    one wins and only a tie at the latest stamp is a conflict.
+    Default: update accounts changed on the run day after their insertion; a
+    hub row that two source rows would update is a conflict and stays as it is.
+    Repaired: exact repeats of an account row count once, any newer change
+    applies, the latest one wins and only a tie at the latest stamp is a
+    conflict. The folder ``report`` takes the conflicts' source rows and counts.
     """
-    plan = plan_customer_merge(customer_source(userfile, dealers, subchannels), hub_customer, params, repaired)
+    accounts = userfile.distinct() if repaired else userfile
+    plan = plan_customer_merge(customer_source(accounts, dealers, subchannels), hub_customer, params, repaired)
     return apply_merge(hub_customer, plan, "customer_id", MERGE_VALUES,
-                       {"ins_dt": ntz(params.run_ts)})
+                       {"ins_dt": ntz(params.run_ts)}, report)
+
+
+def customer_change_log(userfile: DataFrame, dealers: DataFrame, subchannels: DataFrame, hub_customer: DataFrame,
+                        params: FeedParams = DEFAULT) -> DataFrame:
+    """Every value that the customer merge overwrites, one row per hub row and attribute: old and new value.
+
+    Empty text counts as NULL. Conflicts, which the merge leaves alone, are not listed.
+    """
+    plan = plan_customer_merge(customer_source(userfile, dealers, subchannels), hub_customer, params)
+    new = updates_by_target(plan.gated, "customer_id", MERGE_VALUES).where("source_rows = 1")
+    change = [F.struct(F.lit(c).alias("attribute"), blank_to_null(c).alias("old_value"), F.col("new")[c].alias("new_value"))
+              for c in MERGE_VALUES]
+    return (hub_customer.join(new, on="customer_id").select("customer_id", F.inline(F.array(*change)))
+            .where(~F.col("old_value").eqNullSafe(F.col("new_value"))))
 
 
 # ---------------------------------------------------------------- links
@@ -150,6 +177,13 @@ def load_a_cust_prod(userfile: DataFrame, user_product: DataFrame, gl_ref: DataF
                      hub_product: DataFrame, hub_server: DataFrame, hub_cust_prod: DataFrame,
                      params: FeedParams = DEFAULT, repaired: bool = False) -> DataFrame:
     """Customer-product-server links for base plans and active add-ons (distinct id triples)."""
+    if repaired:
+        userfile = with_norm_keys(userfile, "userid", "export_group_id", "plancode", "wserver")
+        user_product = with_norm_keys(user_product, "userid", "export_group_id", "acct_code")
+        gl_ref = with_norm_keys(gl_ref, "export_group_id", "acct_code", "product_type_desc")
+        hub_customer = with_norm_keys(hub_customer, "customer_userid", "export_group_id")
+        hub_product = with_norm_keys(hub_product, "prod_name", "prod_description")
+        hub_server = with_norm_keys(hub_server, "server_name")
     hc = hub_customer.select("customer_id", "customer_userid", "export_group_id")
     hp = hub_product.select("product_id", "prod_name", "prod_description")
     hs = hub_server.select("server_id", "server_name")
@@ -204,8 +238,13 @@ def load_a_customer_domain(user_product: DataFrame, userfile: DataFrame, hub_cus
 
 def load_a_cust_prod_domain(user_product: DataFrame, hub_customer: DataFrame, hub_domain: DataFrame,
                             hub_product: DataFrame, hub_cust_prod: DataFrame, hub_cust_prod_domain: DataFrame,
-                            params: FeedParams = DEFAULT) -> DataFrame:
+                            params: FeedParams = DEFAULT, repaired: bool = False) -> DataFrame:
     """Customer-product-domain links of active domain products whose customer-product link exists."""
+    if repaired:
+        user_product = with_norm_keys(user_product, "userid", "export_group_id", "virtkey", "acct_code")
+        hub_customer = with_norm_keys(hub_customer, "customer_userid", "export_group_id")
+        hub_domain = with_norm_keys(hub_domain, "fqdn")
+        hub_product = with_norm_keys(hub_product, "prod_name", "prod_description")
     up = (user_product.where(F.col("status_rec") == A)
           .select(F.col("userid").alias("customer_userid"), "export_group_id", F.col("virtkey").alias("fqdn"),
                   F.lower("acct_code").alias("prod_name")).distinct())
@@ -364,13 +403,19 @@ WHERE u.acct_status = 'A' AND u.status = 'A'
 _VALUE_COLUMNS = ("status, company, first_name, last_name, address1, address2, city, state, country, zip, phone, fax, "
                   "email, id_channel, id_subchannel, reseller")
 
-LOAD_A_CUSTOMER_REPAIRED_SQL = f"""
-WITH src AS (SELECT DISTINCT * FROM ({_MERGE_SOURCE_SQL}) s),
-best AS (
+_RAW_ONCE_SQL = _MERGE_SOURCE_SQL.replace("FROM userfile u", "FROM (SELECT DISTINCT * FROM userfile) u")
+
+
+def _merge_sql(source: str, gate: str, candidates: str) -> str:
+    """The next hub_customer state, where ``candidates`` picks among the ``gated`` rows."""
+    return f"""
+WITH src AS ({source}),
+gated AS (
   SELECT h.customer_id, s.* FROM src s
   JOIN hub_customer h ON h.customer_userid = s.customer_userid AND h.export_group_id = s.export_group_id
-  WHERE s.upd_stamp > h.ins_dt
-  QUALIFY rank() OVER (PARTITION BY h.customer_id ORDER BY s.upd_stamp DESC) = 1),
+  WHERE {gate}),
+candidates AS ({candidates}),
+best AS (SELECT * FROM candidates QUALIFY count(*) OVER (PARTITION BY customer_id) = 1),
 ins AS (
   SELECT * FROM src s WHERE NOT EXISTS (
     SELECT 1 FROM hub_customer h WHERE h.customer_userid = s.customer_userid AND h.export_group_id = s.export_group_id))
@@ -385,3 +430,23 @@ SELECT (SELECT coalesce(max(customer_id), 0) FROM hub_customer)
        customer_userid, export_group_id, {_VALUE_COLUMNS}, TIMESTAMP '2025-06-30 18:00:00' AS ins_dt
 FROM ins
 """
+
+
+_SAME_DAY_SQL = "s.upd_stamp > h.ins_dt AND CAST(s.upd_stamp AS DATE) = DATE '2025-06-30'"
+
+LOAD_A_CUSTOMER_SQL = _merge_sql(_MERGE_SOURCE_SQL, _SAME_DAY_SQL, "SELECT * FROM gated")
+
+LOAD_A_CUSTOMER_REPAIRED_SQL = _merge_sql(
+    _RAW_ONCE_SQL, "s.upd_stamp > h.ins_dt",
+    "SELECT * FROM gated QUALIFY rank() OVER (PARTITION BY customer_id ORDER BY upd_stamp DESC) = 1")
+
+CUSTOMER_CHANGE_LOG_SQL = f"""
+WITH best AS (
+  SELECT h.customer_id, s.* FROM ({_MERGE_SOURCE_SQL}) s
+  JOIN hub_customer h ON h.customer_userid = s.customer_userid AND h.export_group_id = s.export_group_id
+  WHERE {_SAME_DAY_SQL} QUALIFY count(*) OVER (PARTITION BY h.customer_id) = 1)
+SELECT * FROM ({" UNION ALL ".join(
+    f"SELECT h.customer_id, '{c}' AS attribute, nullif(h.{c}, '') AS old_value, b.{c} AS new_value "
+    f"FROM hub_customer h JOIN best b ON b.customer_id = h.customer_id" for c in _VALUE_COLUMNS.split(", "))}) c
+WHERE old_value IS DISTINCT FROM new_value
+"""

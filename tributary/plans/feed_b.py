@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tributary.functions import blank_to_null, classify_patterns, host_fallback, map_codes, norm_key, trim_blank
-from tributary.functions import not_like_any, split_contact, split_contact_trimmed
+from tributary.functions import not_like_any, split_contact, split_contact_trimmed, with_norm_keys
 from tributary.functions.codes import OS_RULES, OS_RULES_REPAIRED
 from tributary.operators import anti_not_exists, anti_not_in, anti_not_in_tuple
 from tributary.plans.feed_a import load_a_product
@@ -124,8 +124,15 @@ def _feed_b_customers(hub_customer: DataFrame, params: FeedParams) -> DataFrame:
         "customer_id", F.col("customer_userid").alias("customer"), F.col("status").alias("hub_status"))
 
 
+def _norm_feed_b(b_acctprod: DataFrame, b_customer: DataFrame, hub_customer: DataFrame) -> tuple[DataFrame, ...]:
+    """The link loads' inputs with keys in repaired form; product codes stay in capitals, as the code lists name them."""
+    return (with_norm_keys(b_acctprod, "customer", "name").withColumn("product", F.upper(F.trim("product"))),
+            with_norm_keys(b_customer, "customer"), with_norm_keys(hub_customer, "customer_userid", "export_group_id"))
+
+
 def load_b_cust_prod(b_acctprod: DataFrame, hub_customer: DataFrame, hub_product: DataFrame,
-                     hub_server: DataFrame, hub_cust_prod: DataFrame, params: FeedParams = DEFAULT) -> DataFrame:
+                     hub_server: DataFrame, hub_cust_prod: DataFrame, params: FeedParams = DEFAULT,
+                     repaired: bool = False) -> DataFrame:
     """Customer-product links for new products on current or closed feed B customers.
 
     New products are account-product rows with status 'N'; monitoring and test
@@ -136,6 +143,10 @@ def load_b_cust_prod(b_acctprod: DataFrame, hub_customer: DataFrame, hub_product
     product's domain.
     Links already in the hub (by customer and product) are skipped.
     """
+    if repaired:
+        b_acctprod = with_norm_keys(b_acctprod, "customer", "product", "name")
+        hub_customer = with_norm_keys(hub_customer, "customer_userid", "export_group_id")
+        hub_product, hub_server = with_norm_keys(hub_product, "prod_name"), with_norm_keys(hub_server, "host_name")
     ap = b_acctprod.where((F.col("status") == F.lit("N")) & not_like_any("segment", params.b_skip_segments))
     ap = ap.select(F.lower("customer").alias("customer"), F.lower("product").alias("prod_name"),
                    F.lower("name").alias("host_name")).distinct()
@@ -150,8 +161,11 @@ def load_b_cust_prod(b_acctprod: DataFrame, hub_customer: DataFrame, hub_product
 
 def load_b_customer_domain(b_acctprod: DataFrame, b_customer: DataFrame, hub_customer: DataFrame,
                            hub_domain: DataFrame, hub_customer_domain: DataFrame,
-                           params: FeedParams = DEFAULT) -> DataFrame:
+                           params: FeedParams = DEFAULT, repaired: bool = False) -> DataFrame:
     """Customer-domain links for live domain products of current feed B customers in the hub."""
+    if repaired:
+        b_acctprod, b_customer, hub_customer = _norm_feed_b(b_acctprod, b_customer, hub_customer)
+        hub_domain = with_norm_keys(hub_domain, "fqdn")
     rows = (_live_domain_products(b_acctprod, b_customer, params, params.b_domain_codes)
             .select("customer", F.col("name").alias("fqdn")).distinct())
     pairs = (rows.join(_feed_b_customers(hub_customer, params), on="customer")
@@ -164,12 +178,16 @@ def load_b_customer_domain(b_acctprod: DataFrame, b_customer: DataFrame, hub_cus
 def load_b_cust_prod_domain(b_acctprod: DataFrame, b_customer: DataFrame, hub_customer: DataFrame,
                             hub_domain: DataFrame, hub_product: DataFrame, hub_cust_prod: DataFrame,
                             hub_customer_domain: DataFrame, hub_cust_prod_domain: DataFrame,
-                            params: FeedParams = DEFAULT) -> DataFrame:
+                            params: FeedParams = DEFAULT, repaired: bool = False) -> DataFrame:
     """Customer-product-domain links whose customer-product and customer-domain links both exist.
 
     Accepts the wider list of domain product codes, so a renewal or privacy
     product links only when its domain was linked through another product.
     """
+    if repaired:
+        b_acctprod, b_customer, hub_customer = _norm_feed_b(b_acctprod, b_customer, hub_customer)
+        hub_domain = with_norm_keys(hub_domain, "fqdn")
+        hub_product = with_norm_keys(hub_product, "prod_name")
     rows = (_live_domain_products(b_acctprod, b_customer, params, params.b_link_codes)
             .select("customer", F.col("name").alias("fqdn"), F.lower("product").alias("prod_name")).distinct())
     triples = (rows.join(_feed_b_customers(hub_customer, params), on="customer")

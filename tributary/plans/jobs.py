@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.plans import checks, feed_b, reports
+from tributary.functions import ntz
+from tributary.plans import checks, feed_a, feed_b, reports
 from tributary.plans.params import DEFAULT
 from tributary.plans.runner import FeedRun, feed_a_steps, feed_b_steps, steps_named
 from tributary.session import new_run_dir
@@ -82,12 +83,8 @@ def load_a_domains_chained(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_a_customer(spark: SparkSession, root: str) -> DataFrame:
-    """Next hub_customer state; fails, writing nothing, when the merge has conflicting source rows."""
-    run = _run(spark, root, "load_a_customer", feed_a_steps(), "a_customer")
-    t = Tables(spark, root)
-    counts = checks.customer_merge_counts(t["userfile"], t["dealers"], t["subchannels"], t["hub_customer"])
-    counts.write.parquet(f"{run.run_root}/merge_counts.parquet")
-    return run.step_output("a_customer")
+    """Next hub_customer state; conflicting source rows and the merge's counts go to the run's report folder."""
+    return _run(spark, root, "load_a_customer", feed_a_steps(), "a_customer").step_output("a_customer")
 
 
 def load_a_customer_repaired(spark: SparkSession, root: str) -> DataFrame:
@@ -95,6 +92,14 @@ def load_a_customer_repaired(spark: SparkSession, root: str) -> DataFrame:
                 ).step_output("a_customer")
 
 
+def customer_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """What the customer merge overwrites, appended to a change log that also holds the run time."""
+    t, log = Tables(spark, root), f"{new_run_dir(spark, 'customer_change_log')}/change_log.parquet"
+    changes = feed_a.customer_change_log(t["userfile"], t["dealers"], t["subchannels"], t["hub_customer"])
+    changes.withColumn("run_ts", ntz(DEFAULT.run_ts)).write.mode("append").parquet(log)
+    return spark.read.parquet(log).drop("run_ts")
+
+
 def load_a_customer_counts(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return checks.customer_merge_counts(t["userfile"], t["dealers"], t["subchannels"], t["hub_customer"])
@@ -253,6 +258,10 @@ def accounts_without_price(spark: SparkSession, root: str) -> DataFrame:
     return reports.accounts_without_price(*_price_tables(spark, root))
 
 
+def revenue_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    return reports.revenue_by_channel(*_price_tables(spark, root))
+
+
 def report_channels(spark: SparkSession, root: str) -> DataFrame:
     return reports.report_channels(Tables(spark, root)["subchannels"], DEFAULT.run_ts)
 

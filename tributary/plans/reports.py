@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tributary.functions import concat_text, ntz
+from tributary.functions import blank_to_null, concat_text, ntz
 from tributary.operators import take_until
 from tributary.plans.params import DEFAULT, FeedParams
 
@@ -31,7 +31,7 @@ def priced_accounts(userfile: DataFrame, dealers: DataFrame, subchannels: DataFr
     """Accounts with acct_status 'A' joined to active dealer, subchannel and price rows."""
     u = userfile.where(F.col("acct_status") == A).select("export_group_id", "userid", "plancode", "reseller")
     d = _active(dealers).select("export_group_id", F.col("dealerid").alias("reseller"), "ppid")
-    s = _active(subchannels).select("export_group_id", "ppid", "pricecode")
+    s = _active(subchannels).select("export_group_id", "ppid", "pricecode", "id_channel")
     p = _active(plan_prices).select("export_group_id", "ppid", "pricecode", "plancode", "pr_month")
     return (u.join(d, on=["export_group_id", "reseller"]).join(s, on=["export_group_id", "ppid"])
             .join(p, on=["export_group_id", "ppid", "pricecode", "plancode"]))
@@ -69,6 +69,22 @@ def first_zero_revenue_plan(report: DataFrame) -> DataFrame:
     return take_until(report, F.col("pr_month") == F.lit(0).cast(T.DecimalType(12, 2)), order)
 
 
+def revenue_by_channel(userfile: DataFrame, dealers: DataFrame, subchannels: DataFrame,
+                       plan_prices: DataFrame) -> DataFrame:
+    """Monthly revenue, accounts and free accounts per tenant group and sales channel.
+
+    An account's plan counts once, however often its row is repeated. A missing price adds nothing.
+    """
+    channel = blank_to_null(F.lower("id_channel")).alias("id_channel")
+    plans = (priced_accounts(userfile, dealers, subchannels, plan_prices)
+             .groupBy("export_group_id", channel, "userid", "ppid", "plancode").agg(F.max("pr_month").alias("pr_month")))
+    accounts = plans.groupBy("export_group_id", "id_channel", "userid").agg(
+        F.sum("pr_month").alias("revenue"), F.coalesce(F.bool_or(F.col("pr_month") == 0), F.lit(False)).alias("free"))
+    return accounts.groupBy("export_group_id", "id_channel").agg(
+        F.count("userid").alias("accounts"), F.count_if(F.col("free") & F.col("userid").isNotNull()).alias("free_accounts"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast(T.DecimalType(22, 2)).alias("monthly_revenue"))
+
+
 def report_channels(subchannels: DataFrame, run_ts: dt.datetime = DEFAULT.run_ts) -> DataFrame:
     """Distinct sales channels of all subchannel rows, with the run date."""
     return subchannels.select("id_channel").distinct().select(
@@ -132,6 +148,21 @@ WHERE u.acct_status = 'A'
 
 ACCOUNT_PLAN_PRICES_SQL = _PRICED_SQL
 
+REVENUE_BY_CHANNEL_SQL = """
+WITH plans AS (
+  SELECT DISTINCT u.export_group_id, nullif(lower(s.id_channel), '') AS id_channel, u.userid, d.ppid, u.plancode, p.pr_month
+  FROM userfile u
+  JOIN dealers d ON d.export_group_id = u.export_group_id AND d.dealerid = u.reseller AND d.status_rec = 'A'
+  JOIN subchannels s ON s.export_group_id = u.export_group_id AND s.ppid = d.ppid AND s.status_rec = 'A'
+  JOIN plan_prices p ON p.export_group_id = u.export_group_id AND p.ppid = d.ppid AND p.pricecode = s.pricecode
+                    AND p.plancode = u.plancode AND p.status_rec = 'A'
+  WHERE u.acct_status = 'A')
+SELECT export_group_id, id_channel, count(DISTINCT userid) AS accounts,
+       count(DISTINCT userid) FILTER (WHERE pr_month = 0) AS free_accounts,
+       CAST(coalesce(sum(pr_month), 0) AS DECIMAL(22, 2)) AS monthly_revenue
+FROM plans GROUP BY export_group_id, id_channel
+"""
+
 REPORT_PLAN_PRICES_SQL = _PRICED_SQL + " AND u.export_group_id = 'eg101' AND u.userid LIKE 'w%'\n"
 
 REPORT_ZERO_REVENUE_SQL = f"SELECT * FROM ({REPORT_PLAN_PRICES_SQL}) r WHERE pr_month = 0\n"

@@ -208,6 +208,10 @@ class FeedRun:
                 self._max_ids.pop(step.target, None)
         return error
 
+    def new_report(self, step: str) -> str:
+        """A new folder for what one attempt at a step reports besides its rows."""
+        return f"{self.run_root}/reports/{step}/attempt-{uuid.uuid4().hex[:12]}"
+
     def _largest_id(self, table: str) -> int:
         """Largest id of a hub table: scanned once per run, then advanced by each append."""
         if table not in self._max_ids:
@@ -237,9 +241,10 @@ def feed_a_steps(params: FeedParams = DEFAULT, repaired: bool = False) -> list[S
     """Server, product, add-on domains, base domains, customers, then the three link tables."""
     addon = feed_a.load_a_domain_addon_repaired if repaired else feed_a.load_a_domain_addon
     base = feed_a.load_a_domain_base_repaired if repaired else feed_a.load_a_domain_base
+    server = feed_a.load_a_server_repaired if repaired else feed_a.load_a_server
     return [
         Step("a_server", "A", "hub_server", "append",
-             lambda r: feed_a.load_a_server(r.src("servers"), r.hub("hub_server"))),
+             lambda r: server(r.src("servers"), r.hub("hub_server"))),
         Step("a_product", "A", "hub_product", "append",
              lambda r: feed_a.load_a_product(r.src("gl_ref"), r.hub("hub_product"))),
         Step("a_domain_addon", "A", "hub_domain", "append",
@@ -248,7 +253,7 @@ def feed_a_steps(params: FeedParams = DEFAULT, repaired: bool = False) -> list[S
              lambda r: base(r.src("userfile"), r.hub("hub_domain"))),
         Step("a_customer", "A", "hub_customer", "replace",
              lambda r: feed_a.load_a_customer(r.src("userfile"), r.src("dealers"), r.src("subchannels"),
-                                              r.hub("hub_customer"), r.params, repaired)),
+                                              r.hub("hub_customer"), r.params, repaired, r.new_report("a_customer"))),
         Step("a_cust_prod", "A", "hub_cust_prod", "append",
              lambda r: feed_a.load_a_cust_prod(r.src("userfile"), r.src("user_product"), r.src("gl_ref"),
                                                r.hub("hub_customer"), r.hub("hub_product"), r.hub("hub_server"),
@@ -261,7 +266,7 @@ def feed_a_steps(params: FeedParams = DEFAULT, repaired: bool = False) -> list[S
              lambda r: feed_a.load_a_cust_prod_domain(r.src("user_product"), r.hub("hub_customer"),
                                                       r.hub("hub_domain"), r.hub("hub_product"),
                                                       r.hub("hub_cust_prod"), r.hub("hub_cust_prod_domain"),
-                                                      r.params)),
+                                                      r.params, repaired)),
     ]
 
 
@@ -281,17 +286,17 @@ def feed_b_steps(params: FeedParams = DEFAULT, repaired: bool = False) -> list[S
                               r.params)),
         Step("b_cust_prod", "B", "hub_cust_prod", "append",
              lambda r: feed_b.load_b_cust_prod(r.src("b_acctprod"), r.hub("hub_customer"), r.hub("hub_product"),
-                                               r.hub("hub_server"), r.hub("hub_cust_prod"), r.params)),
+                                               r.hub("hub_server"), r.hub("hub_cust_prod"), r.params, repaired)),
         Step("b_customer_domain", "B", "hub_customer_domain", "append",
              lambda r: feed_b.load_b_customer_domain(r.src("b_acctprod"), r.src("b_customer"),
                                                      r.hub("hub_customer"), r.hub("hub_domain"),
-                                                     r.hub("hub_customer_domain"), r.params)),
+                                                     r.hub("hub_customer_domain"), r.params, repaired)),
         Step("b_cust_prod_domain", "B", "hub_cust_prod_domain", "append",
              lambda r: feed_b.load_b_cust_prod_domain(r.src("b_acctprod"), r.src("b_customer"),
                                                       r.hub("hub_customer"), r.hub("hub_domain"),
                                                       r.hub("hub_product"), r.hub("hub_cust_prod"),
                                                       r.hub("hub_customer_domain"),
-                                                      r.hub("hub_cust_prod_domain"), r.params)),
+                                                      r.hub("hub_cust_prod_domain"), r.params, repaired)),
     ]
 
 

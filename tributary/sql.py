@@ -26,6 +26,8 @@ def reference_sql() -> dict[str, str]:
         "load_a_domain_base_repaired": feed_a.LOAD_A_DOMAIN_BASE_REPAIRED_SQL,
         "load_a_domains_chained": feed_a.LOAD_A_DOMAINS_CHAINED_SQL,
         "assign_domain_ids": feed_a.ASSIGN_DOMAIN_IDS_SQL,
+        "load_a_customer": feed_a.LOAD_A_CUSTOMER_SQL,
+        "customer_change_log": feed_a.CUSTOMER_CHANGE_LOG_SQL,
         "load_a_customer_repaired": feed_a.LOAD_A_CUSTOMER_REPAIRED_SQL,
         "load_a_customer_counts": checks.LOAD_A_CUSTOMER_COUNTS_SQL,
         "merge_key_conflicts": checks.MERGE_KEY_CONFLICTS_SQL,
@@ -47,6 +49,7 @@ def reference_sql() -> dict[str, str]:
         "first_zero_revenue_plan": reports.FIRST_ZERO_REVENUE_PLAN_SQL,
         "account_plan_prices": reports.ACCOUNT_PLAN_PRICES_SQL,
         "accounts_without_price": reports.ACCOUNTS_WITHOUT_PRICE_SQL,
+        "revenue_by_channel": reports.REVENUE_BY_CHANNEL_SQL,
         "report_channels": reports.REPORT_CHANNELS_SQL,
         "account_channels": reports.ACCOUNT_CHANNELS_SQL,
         "accounts_without_dealer": reports.ACCOUNTS_WITHOUT_DEALER_SQL,
