@@ -68,17 +68,16 @@ def record(fields: list[tuple[str, object]], block: bytes) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}", "", ""]).encode() + block
 
 
-def page_records(page_id: object, url: str | None, html: str | None, record_id: str, refers_to: str | None,
+def page_records(page_id: object, url: str | None, html: str | None, record_id: str, refers_to: str | None, sha1: str,
                  segment_bytes: int) -> Iterator[bytes]:
-    """The records of one page: a revisit, or a response in as many segments as it needs."""
-    payload = (html or "").encode()
+    """The records of one page: a revisit, which needs no html, or a response in as many segments as it needs."""
     common = [("WARC-Record-ID", f"<{record_id}>"), ("WARC-Target-URI", url), ("Page-ID", page_id),
-              ("WARC-Payload-Digest", f"sha1:{base32_sha1(payload)}"), ("Content-Type", "application/http; msgtype=response")]
+              ("WARC-Payload-Digest", f"sha1:{base64.b32encode(bytes.fromhex(sha1)).decode()}"), ("Content-Type", "application/http; msgtype=response")]
     if refers_to:
         yield record([("WARC-Type", "revisit"), *common, ("WARC-Refers-To", f"<{refers_to}>"), ("WARC-Profile", PROFILE)],
                      HEAD + b"\r\n")
         return
-    block = HEAD + b"Transfer-Encoding: chunked\r\n\r\n" + chunked(payload)
+    block = HEAD + b"Transfer-Encoding: chunked\r\n\r\n" + chunked((html or "").encode())
     segments = [block[i:i + segment_bytes] for i in range(0, len(block), segment_bytes)]
     yield record([("WARC-Type", "response"), *common, *([("WARC-Segment-Number", 1)] if len(segments) > 1 else [])], segments[0])
     for n, part in enumerate(segments[1:], 2):
@@ -94,23 +93,30 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, se
     full, the others as revisits of it. A NULL html is an empty payload. Repeated rows get records
     of their own. Spark's text writer ends each record and commits the files, so a lost task leaves nothing behind.
     """
-    html = F.coalesce("html", F.lit(""))
-    rows = (pages.select("page_id", "url", html.alias("html")).groupBy("page_id", "url", "html").agg(F.count("*").alias("n"))
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("n")))).withColumn("digest", F.sha1("html"))
-            .withColumn("record_id", F.concat(F.lit("urn:page:"), F.sha1(F.to_json(F.struct("page_id", "url", "digest", "copy"))))))
-    order = F.struct(F.col("page_id").isNull().alias("no_id"), "page_id", "url", "copy")
-    long_enough = F.octet_length("html") >= min_revisit_bytes
-    first = (rows.where(long_enough).groupBy(F.col("digest").alias("_digest"))
-             .agg(F.min(F.struct(order, "record_id"))["record_id"].alias("first")))
-    linked = rows.join(first, (F.col("digest") == F.col("_digest")) & long_enough, "left").select(
-        F.col("page_id").cast("string").alias("page_id"), "url", "html", "record_id",
-        F.when(F.col("first") != F.col("record_id"), F.col("first")).alias("refers_to"))
+    own = (pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("digest", F.sha1("html"))
+           .withColumn("short", F.octet_length("html") < min_revisit_bytes))
+    record_id = F.concat(F.lit("urn:page:"), F.sha1(F.to_json(F.struct("page_id", "url", "digest", "copy"))))
+    smallest = F.min(F.struct(F.col("page_id").isNull().alias("no_id"), "page_id", "url")).alias("s")
+
+    def responses(*values: Column) -> DataFrame:
+        return (own.where("not short").groupBy("digest").agg(smallest, *values)
+                .withColumns({"page_id": F.col("s.page_id"), "url": F.col("s.url"), "copy": F.lit(1)}).withColumn("record_id", record_id))
+
+    # Each payload is shuffled once; revisits are found and written without theirs.
+    full = responses(F.any_value("html").alias("html")).withColumn("refers_to", F.lit(None).cast("string"))
+    rows = (own.withColumn("html", F.when(F.col("short"), F.col("html"))).groupBy(*own.columns).agg(F.count("*").alias("n"))
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("n")))).withColumn("record_id", record_id))
+    first = responses().select(F.col("digest").alias("_digest"), F.col("record_id").alias("refers_to"))
+    others = (rows.join(first, (F.col("digest") == F.col("_digest")) & ~F.col("short"), "left")
+              .where("refers_to is null or refers_to <> record_id"))
+    columns = [F.col("page_id").cast("string").alias("page_id"), "url", "html", "record_id", "refers_to", "digest"]
+    linked = full.select(*columns).unionByName(others.select(*columns))
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out: list[bytes] = []
         size = 0
         for batch in batches:
-            for row in zip(*(batch.column(k) for k in range(5))):
+            for row in zip(*(batch.column(k) for k in range(6))):
                 for r in page_records(*(x.as_py() for x in row), segment_bytes):
                     out.append(r)
                     size += len(r)
