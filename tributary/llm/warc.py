@@ -126,7 +126,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, se
         yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["value"])
 
     (linked.mapInArrow(written, "value binary").select(F.col("value").cast("string"))
-     .write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder))
+     .write.option("compression", "gzip").option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder))
 
 
 def parsed_records(content: bytes) -> Iterator[tuple]:
