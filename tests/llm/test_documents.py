@@ -200,9 +200,11 @@ def test_byte_tables_find_every_fingerprint_within_the_radius():
     assert near == {(i, j) for i in range(300) for j in range(200) if int(a[i] ^ b[j]).bit_count() <= decontamination.RADIUS}
 
 
-def test_repeated_strings_equal_a_plain_search(spark):
+@pytest.mark.parametrize("part_runs", [substrings.PART_RUNS, 2])
+def test_repeated_strings_equal_a_plain_search(spark, part_runs):
     rows = texts() + [(30, "ab" * 120, "a"), (31, "ab" * 60 + "c", "a"), (32, "y" * 99, "a"), (33, "y" * 100, "a"), (34, "0123456789" * 15, "a"),
-                      (35, "zz" + "0123456789" * 15 + "é", "a")]
+                      (35, "zz" + "0123456789" * 15 + "é", "a"),
+                      *((40 + i, f"{prose(40 + i, 25)} {prose(99, 30)} {prose(70 + i, 25)}", "a") for i in range(12))]
     order = sorted(range(len(rows)), key=lambda k: (rows[k][0] is None, rows[k][0] or 0, rows[k][1] or ""))
     seen, wanted = set(), []
     for k in order:
@@ -214,7 +216,7 @@ def test_repeated_strings_equal_a_plain_search(spark):
             seen.add(data[p: p + 100])
         left = bytes(b for b, g in zip(data, gone) if not g)
         wanted.append((rows[k][0], len(data), sum(gone), len(re.findall(rb"\x01+", bytes(gone))), hashlib.sha256(left).hexdigest()))
-    got = substrings.remove_repeats(documents(spark, rows)).collect()
+    got = substrings.remove_repeats(documents(spark, rows), part_runs).collect()
     assert sorted((tuple(r)[:5] for r in got), key=key) == sorted(wanted, key=key)
 
 

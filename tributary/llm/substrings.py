@@ -9,6 +9,10 @@ bytes and the one n bytes on, which doubles the depth with each step.
 
 Runs of neighbouring strings travel together as one piece of text, so a byte is moved a
 few times at most, not once for every string that covers it.
+
+A bucket of very many runs, such as those of a phrase found in most documents, is dealt out in
+parts. Each part finds its own repeats; the strings that are new to their part are then
+compared by identifier over all parts.
 """
 
 from __future__ import annotations
@@ -29,6 +33,8 @@ GRAM = 24
 PLACE_BITS = 24
 PIECE_BYTES = 1 << 23
 BLOCK_BYTES = 1 << 19
+PART_RUNS = 1 << 16
+SPAN_COLUMNS = ["place", "start", "stop", "bucket", "string"]
 
 
 def identifiers(data: np.ndarray, longest: int) -> dict[int, np.ndarray]:
@@ -101,7 +107,7 @@ def run_texts(batch: pa.RecordBatch) -> pa.RecordBatch:
     text, runs = batch.column("text").cast(pa.large_binary()), batch.column("runs")
     owner = np.repeat(np.arange(len(batch)), np.diff(runs.offsets.to_numpy()))
     flat = runs.flatten()
-    bucket, first, last = (flat.field(k) for k in range(3))
+    bucket, first, last, part = (flat.field(k) for k in range(4))
     _, offsets, data = text.buffers()
     offsets = np.frombuffer(offsets, np.int64)[text.offset:]
     data = np.frombuffer(data, np.uint8)
@@ -109,16 +115,20 @@ def run_texts(batch: pa.RecordBatch) -> pa.RecordBatch:
     ends = np.concatenate([[0], np.cumsum(sizes)])
     bytes_at = np.arange(ends[-1]) + np.repeat(offsets[owner] + first.to_numpy() - ends[:-1], sizes)
     pieces = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data[bytes_at])])
-    return pa.RecordBatch.from_arrays([bucket, pa.array(batch.column("place").to_numpy()[owner]), first, pieces],
-                                      ["bucket", "place", "first", "bytes"])
+    return pa.RecordBatch.from_arrays([bucket, part, pa.array(batch.column("place").to_numpy()[owner]), first, pieces],
+                                      ["bucket", "part", "place", "first", "bytes"])
 
 
 def later_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From runs sorted by bucket, place and start: the bytes (from, to) that strings seen before cover."""
+    """From runs sorted by bucket, part, place and start: the bytes (from, to) that strings seen before cover.
+
+    Where a bucket has several parts, each string that is new to its part follows too, with its identifier.
+    """
     open_bucket, seen = None, np.zeros(0, U64)
     for whole in batches:
-        buckets, places, firsts = (whole.column(k).to_numpy() for k in range(3))
-        for row, data, offsets in text_blocks(whole.column(3), BLOCK_BYTES):
+        own, parts, places, firsts = (whole.column(k).to_numpy() for k in range(4))
+        buckets = joined(own.view(U64), parts.astype(U64))
+        for row, data, offsets in text_blocks(whole.column(4), BLOCK_BYTES):
             ids = identifiers(data, 64)
             count = len(data) - LENGTH + 1
             string = joined(joined(ids[64][:count], ids[32][64: 64 + count]), ids[8][92: 92 + count])
@@ -126,7 +136,7 @@ def later_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             run = np.repeat(np.arange(len(per_run)), per_run)
             start = np.arange(len(run)) + np.repeat(offsets[:-1] - np.concatenate([[0], np.cumsum(per_run)[:-1]]), per_run)
             bucket = buckets[row + run]
-            name = joined(string[start], bucket.view(U64))
+            name = joined(string[start], bucket)
             _, first_seen = np.unique(name, return_index=True)
             again = np.ones(len(name), bool)
             again[first_seen] = False
@@ -144,8 +154,15 @@ def later_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 low, high = repeats[np.concatenate([[0], cut + 1])], repeats[np.concatenate([cut, [len(repeats) - 1]])]
                 r = run[low]
                 shift = firsts[row + r] - offsets[r]
+                none = pa.nulls(len(r), pa.int64())
                 yield pa.RecordBatch.from_arrays([pa.array(places[row + r]), pa.array(start[low] + shift),
-                                                  pa.array(start[high] + shift + LENGTH)], ["place", "start", "stop"])
+                                                  pa.array(start[high] + shift + LENGTH), none, none], SPAN_COLUMNS)
+            new = np.flatnonzero(~again & (parts[row + run] > 0))
+            if len(new):
+                r = run[new]
+                at = start[new] + firsts[row + r] - offsets[r]
+                yield pa.RecordBatch.from_arrays([pa.array(places[row + r]), pa.array(at), pa.array(at + LENGTH), pa.array(own[row + r]),
+                                                  pa.array(string[start[new]].view(np.int64))], SPAN_COLUMNS)
 
 
 def in_order(documents: DataFrame) -> DataFrame:
@@ -157,33 +174,48 @@ def in_order(documents: DataFrame) -> DataFrame:
     return stored(own.orderBy(F.col("doc_id").asc_nulls_last(), "text").withColumn("place", F.monotonically_increasing_id()), "ordered")
 
 
-def shared_runs(ordered: DataFrame) -> DataFrame:
-    """(place, runs): each text's runs of strings whose bucket holds more than one run."""
-    by_bucket = Window.partitionBy("bucket").orderBy("bucket")
-    shared = F.lag("place").over(by_bucket).isNotNull() | F.lead("place").over(by_bucket).isNotNull()
-    return (bucketed_runs(ordered.select("place", "text")).withColumn("shared", shared).where("shared")
-            .groupBy("place").agg(F.collect_list(F.struct("bucket", "first", "last")).alias("runs")))
+def shared_runs(ordered: DataFrame, part_runs: int) -> DataFrame:
+    """(place, runs): each text's runs of strings whose bucket holds more than one run.
+
+    A run's part is 0 if its bucket stays whole, else one of as many as give about ``part_runs`` runs each.
+    """
+    parts = F.ceil(F.col("n") / part_runs)
+    part = F.when(parts == 1, 0).otherwise(1 + F.pmod(F.xxhash64("place", "first"), parts)).cast("int")
+    return (bucketed_runs(ordered.select("place", "text")).withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1")
+            .groupBy("place").agg(F.collect_list(F.struct("bucket", "first", "last", part.alias("part"))).alias("runs")))
 
 
-def repeated_spans(ordered: DataFrame, runs: DataFrame) -> DataFrame:
-    """(place, start, stop) of bytes covered by 100-byte strings that also start earlier; spans may overlap."""
+def compared_runs(ordered: DataFrame, runs: DataFrame) -> DataFrame:
+    """What ``later_strings`` finds in all buckets."""
     cut = lambda batches: (run_texts(b) for b in batches if len(b))
     pieces = (ordered.select("place", "text").join(runs, "place").select("place", "text", "runs")
-              .mapInArrow(cut, "bucket long, place long, first long, bytes binary"))
-    return (pieces.repartition("bucket").sortWithinPartitions("bucket", "place", "first")
-            .mapInArrow(later_strings, "place long, start long, stop long"))
+              .mapInArrow(cut, "bucket long, part int, place long, first long, bytes binary"))
+    return (pieces.repartition("bucket", "part").sortWithinPartitions("bucket", "part", "place", "first")
+            .mapInArrow(later_strings, "place long, start long, stop long, bucket long, string long"))
+
+
+def repeated_spans(compared: DataFrame) -> DataFrame:
+    """(place, start, stop) of bytes covered by 100-byte strings that also start earlier; spans may overlap.
+
+    Of the strings that are new to their part, at most one a part is the same, so no group is large here.
+    """
+    turn = F.row_number().over(Window.partitionBy("bucket", "string").orderBy("place", "start"))
+    later = compared.where("string is not null").withColumn("turn", turn).where("turn > 1")
+    span = ["place", "start", "stop"]
+    return compared.where("string is null").select(*span).unionByName(later.select(*span))
 
 
-def remove_repeats(documents: DataFrame) -> DataFrame:
+def remove_repeats(documents: DataFrame, part_runs: int = PART_RUNS) -> DataFrame:
     """Remove every byte of (doc_id, text, ...) covered by a 100-byte string that also starts earlier.
 
     Earlier means a smaller doc_id, or an earlier start in the same document. Returns doc_id, n_bytes, n_removed,
     n_spans (maximal removed runs), kept_sha256 and kept, the remaining bytes. A NULL text is empty. Documents with
-    equal or NULL ids, which come last, are ordered by text. Other columns are ignored.
+    equal or NULL ids, which come last, are ordered by text. Other columns are ignored. A task compares about
+    ``part_runs`` runs of one bucket at a time.
     """
     ordered = in_order(documents)
-    runs = stored(shared_runs(ordered), "runs")
-    spans = stored(repeated_spans(ordered, runs), "repeats")
+    runs = stored(shared_runs(ordered, part_runs), "runs")
+    spans = repeated_spans(stored(compared_runs(ordered, runs), "repeats"))
     removed = spans.groupBy("place").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
     kind = documents.schema["doc_id"].dataType.simpleString()
 
