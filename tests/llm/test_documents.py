@@ -178,6 +178,22 @@ def test_repeated_passages_are_found_with_their_first_place(spark):
     assert {(r.kept_doc_id, r.kept_paragraph) for r in got} == {(1, 1)}
 
 
+def test_passages_over_several_lines_and_inside_longer_ones_are_found(spark):
+    passage = prose(60, 50).split()
+    joined, broken = " ".join(passage), "\n".join(" ".join(passage[k: k + 17]) for k in range(0, 50, 17))
+    long = prose(61, 400).split()
+    edited = " ".join(w if k % 45 else "changed" for k, w in enumerate(long))
+    rows = [(1, f"{prose(62, 90)} {joined} {prose(63, 90)}", "a"), (2, f"{prose(64, 30)}\n{broken}\n\n{prose(65, 30)}\n", "a"), (3, broken, "a"),
+            (4, f"{prose(66, 300)} {' '.join(long)} {prose(67, 300)}", "a"), (5, f"{prose(68, 300)} {edited} {prose(69, 300)}", "a"),
+            (6, " ".join(passage[:49]), "a")]
+    got = passages.repeated_passages(documents(spark, rows)).collect()
+    assert sorted(tuple(r) for r in got if r.doc_id < 4) == [
+        (1, 0, 50, 1, 0, False, 90), *((d, p + (d == 2), n, 1, 0, True, 0) for d in (2, 3) for p, n in enumerate((17, 17, 16)))]
+    # No 50 words in a row are the same in the edited copy.
+    assert {(r.doc_id, r.kept_doc_id, r.removed) for r in got if r.doc_id >= 4} == {(4, 4, False), (5, 4, True)}
+    assert sum(r.n_words for r in got if r.doc_id == 5) > 200
+
+
 def test_benchmark_items_are_found_and_clean_documents_left_alone(spark):
     items = [(i, prose(200 + i, 15 + i)) for i in range(20)] + [(90, ""), (91, None), (92, "one two")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")

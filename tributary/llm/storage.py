@@ -10,7 +10,7 @@ from tributary.session import new_run_dir
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` as Parquet below the shared folder and return the written table.
 
     What follows starts from files that every executor can read: no step before it
@@ -21,7 +21,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path, before = new_run_dir(spark, label), spark.conf.get(CLEANUP)
     spark.conf.set(CLEANUP, "true")
     try:
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
     finally:
         spark.conf.set(CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
