@@ -160,6 +160,15 @@ def test_near_duplicates_equal_all_pairs(spark, words):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    given = texts()
+    rows = given + [(13, prose(14, 60), "b"), (13, given[0][1], "b"), (None, prose(15, 60), "a"), (None, prose(15, 60), "a"), (4, None, "b")]
+    left = neardup.without_near_duplicates(documents(spark, rows))
+    gone = [(2, given[1][1]), (3, given[2][1]), (8, "Word"), (13, prose(5, 60)), (None, given[0][1]), (13, given[0][1]), (None, prose(15, 60))]
+    assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter((i, t) for i, t, _ in rows) - Counter(gone)
+    assert left.columns == documents(spark).columns
+
+
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(neardup, "BLOCK_SHINGLES", 500)
     base = prose(7, 100).split()

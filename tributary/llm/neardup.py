@@ -190,7 +190,16 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, ban
 
 
 def without_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group, every column kept; of repeated rows of that document one stays too."""
-    gone = near_duplicates(documents, words, percent).where("not kept").select(F.col("doc_id").alias("_gone")).distinct()
-    left = documents.join(gone, F.col("doc_id").eqNullSafe(F.col("_gone")), "left_anti")
-    return left.select(*(left[c] for c in documents.columns))
+    """One row of each group, every column kept: the first by doc_id, NULL last, and by a hash of the text.
+
+    Rows are told apart by id and text, so NULL and repeated ids cost no other text its place. Rows without words all stay.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text"))
+    rows = documents.withColumn("_row", row)
+    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), words, percent).where("n_shingles > 0")
+    marked = stored(found.groupBy(F.col("doc_id").alias("_marked")).agg(F.first("kept").alias("_kept"), F.count("*").alias("n"))
+                    .where("not _kept or n > 1").drop("n"), "near-duplicates")
+    repeated = stored(marked.where("_kept"), "repeated-rows")
+    left = rows.join(marked, F.col("_row") == F.col("_marked"), "left_anti")
+    once = rows.join(repeated, F.col("_row") == F.col("_marked"), "left_semi").dropDuplicates(["_row"])
+    return left.unionByName(once).drop("_row")
