@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tributary.llm.alignment import align_tokens
 from tributary.llm.chats import format_conversations
+from tributary.llm.codebooks import compress_vectors
 from tributary.llm.decontamination import find_benchmark
 from tributary.llm.mixing import mix_documents
 from tributary.llm.neardup import near_duplicates
+from tributary.llm.neighbours import nearest_neighbours
 from tributary.llm.passages import repeated_passages
 from tributary.llm.quality import judge_quality
 from tributary.llm.sharding import shard_records
+from tributary.llm.storage import stored
 from tributary.llm.substrings import remove_repeats
 from tributary.llm.toxicity import judge_toxicity
 from tributary.llm.warc import archived_pages, write_archives
@@ -75,3 +82,26 @@ def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
 def remove_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
     """What remains of all documents without strings of 100 bytes that occur earlier."""
     return remove_repeats(_table(spark, root, "documents")).drop("kept")
+
+
+def compress_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings as codes of four bytes, with the error of each and of all that share its label."""
+    codes, codebooks = compress_vectors(_table(spark, root, "embeddings"))
+    codes = stored(codes, "codes")
+    by_label = codes.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def align_tokenizers(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers cover each document; their files lie in ``tokenizers`` or else in TOKENIZER_DIR."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    digest = lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+    found = align_tokens(_table(spark, root, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"), digest)
+    return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def search_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest other embeddings of every twentieth one."""
+    return nearest_neighbours(_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
