@@ -23,18 +23,17 @@ from itertools import count
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tributary.llm.storage import stored
 from tributary.llm.words import text_blocks
 
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20
 #: Bytes that a white-space character can begin with. No cut is made before one.
 _SPACE_STARTS = np.isin(np.arange(256), [*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3])
 
 #: A worker keeps the tokens of so many cuts from block to block.
-KEPT_CUTS = 500_000
+KEPT_CUTS = 250_000
 
 
 class Side:
@@ -194,9 +193,9 @@ def aligned_blocks(documents: DataFrame, byte_level_file: str, pieces_file: str)
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = known_cuts(byte_level_file, pieces_file)
         for batch in batches:
-            spaced = pc.binary_join_element_wise("", pc.fill_null(batch.column(1), ""), " ")
-            for row, data, offsets in text_blocks(spaced, BLOCK_BYTES):
-                found, n = align_block(data, offsets, known), len(offsets) - 1
+            for row, data, offsets in text_blocks(batch.column(1), BLOCK_BYTES):
+                n = len(offsets) - 1
+                found = align_block(np.insert(data, offsets[:-1], 32), offsets + np.arange(n + 1), known)
                 groups = pa.StringArray.from_buffers(n, pa.py_buffer(np.append(0, found["ends"]).astype(np.int32)), pa.py_buffer(found["letters"]))
                 once = lambda values: pa.array([values] + [None] * (n - 1), pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays(
