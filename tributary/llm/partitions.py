@@ -83,10 +83,10 @@ def trained(vectors: np.ndarray, shares: np.ndarray, hidden: int = 128, epochs:
 def nearest_in(sample: np.ndarray, k: int) -> np.ndarray:
     """The ``k`` other vectors of largest inner product for each vector."""
     found = []
-    for row in range(0, len(sample), 1000):
-        near = sample[row: row + 1000] @ sample.T
+    for row in range(0, len(sample), 500):
+        near = sample[row: row + 500] @ sample.T
         near[np.arange(len(near)), np.arange(row, row + len(near))] = -np.inf
-        found.append(np.argpartition(-near, k - 1, axis=1)[:, :k])
+        found.append(np.argpartition(-near, k - 1, axis=1)[:, :k].copy())       # a view would keep the whole row
     return np.concatenate(found)
 
 
