@@ -40,7 +40,7 @@ def best_of(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids
     return rows[kept], columns[kept], score[kept]
 
 
-def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, parts: int = 32, recall: float = 0.96) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, parts: int = 32, recall: float = 0.93) -> DataFrame:
     """The ``k`` nearest found of all other vectors of (vec_id, embedding, ...) for each row where ``queries`` holds.
 
     Returns query_id, rank (from 1), vec_id and score, the inner product in double precision. Ties go to the smaller

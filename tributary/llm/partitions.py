@@ -93,18 +93,20 @@ def nearest_in(sample: np.ndarray, k: int) -> np.ndarray:
 def fit_router(sample: np.ndarray, parts: int, recall: float) -> Router:
     """Learn ``parts`` parts (a power of two) from a sample of vectors.
 
-    Every fifth vector is held out of training. ``probes`` is the least number of parts in which so many of the
-    held-out vectors' neighbours are found that ``recall`` is reached.
+    Every fifth vector is held out. ``probes`` is the least number of parts in which a held-out vector finds
+    ``recall`` of its nearest held-out ones. Those are rarer, and so further off, than its neighbours among all vectors.
     """
-    k = min(NEIGHBOURS, len(sample) - 1)
-    neighbours = nearest_in(sample, k)
-    part = graph_parts(neighbours, sample, parts)
-    shares = np.stack([np.bincount(part[near], minlength=parts) for near in neighbours]).astype(np.float32) / k
     held_out = np.arange(len(sample)) % 5 == 4
-    router = Router(trained(sample[~held_out], shares[~held_out]), parts)
-    chances = router.chances(sample)
-    order = np.argsort(-chances[held_out], axis=1)
-    place = np.argsort(order, axis=1)                                      # how many parts are tried before each
-    needed = np.take_along_axis(place, chances.argmax(axis=1)[neighbours[held_out]], axis=1)
+    known, unknown = sample[~held_out], sample[held_out]
+    k = min(NEIGHBOURS, len(known) - 1)
+    neighbours = nearest_in(known, k)
+    part = graph_parts(neighbours, known, parts)
+    shares = np.stack([np.bincount(part[near], minlength=parts) for near in neighbours]).astype(np.float32) / k
+    router = Router(trained(known, shares), parts)
+    if len(unknown) < 2:
+        return router
+    chances = router.chances(unknown)
+    place = np.argsort(np.argsort(-chances, axis=1), axis=1)               # how many parts are tried before each
+    needed = np.take_along_axis(place, chances.argmax(axis=1)[nearest_in(unknown, min(5, len(unknown) - 1))], axis=1)
     found = np.cumsum(np.bincount(needed.ravel(), minlength=parts)) / needed.size
     return Router(router.weights, int(np.searchsorted(found, recall)) + 1)
