@@ -11,7 +11,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 TABLES = ("userfile", "user_product", "servers", "gl_ref", "dealers", "subchannels", "plan_prices", "b_server",
-          "b_customer", "b_acctprod", "hub_customer", "hub_domain")
+          "b_customer", "b_acctprod", "b_account", "b_acctprod_sh", "b_product", "hub_customer", "hub_customer_prior", "hub_domain")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -77,7 +77,8 @@ def test_repaired_domain_load_ignores_case_and_outer_spaces(spark, data_dir):
 
 KEYS = {"userfile": ["userid", "export_group_id", "plancode", "wserver", "domain"],
         "user_product": ["userid", "export_group_id", "acct_code", "virtkey"], "servers": ["server", "fqdn", "export_group_id"],
-        "b_acctprod": ["customer", "product", "name"], "b_customer": ["customer"],
+        "b_acctprod": ["customer", "account", "product", "name"], "b_customer": ["customer"],
+        "b_account": ["account", "customer", "server"], "b_product": ["product"], "b_acctprod_sh": [],
         "hub_customer": ["customer_userid", "export_group_id"], "hub_domain": ["fqdn"]}
 
 

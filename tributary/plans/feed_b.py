@@ -121,7 +121,7 @@ def load_b_domain_repaired(b_acctprod: DataFrame, b_customer: DataFrame, gl_ref:
 
 def _feed_b_customers(hub_customer: DataFrame, params: FeedParams) -> DataFrame:
     return hub_customer.where(F.col("export_group_id") == params.feed_b_tag).select(
-        "customer_id", F.col("customer_userid").alias("customer"), F.col("status").alias("hub_status"))
+        "customer_id", F.col("customer_userid").alias("customer"))
 
 
 def _norm_feed_b(b_acctprod: DataFrame, b_customer: DataFrame, hub_customer: DataFrame) -> tuple[DataFrame, ...]:
@@ -130,31 +130,35 @@ def _norm_feed_b(b_acctprod: DataFrame, b_customer: DataFrame, hub_customer: Dat
             with_norm_keys(b_customer, "customer"), with_norm_keys(hub_customer, "customer_userid", "export_group_id"))
 
 
-def load_b_cust_prod(b_acctprod: DataFrame, hub_customer: DataFrame, hub_product: DataFrame,
-                     hub_server: DataFrame, hub_cust_prod: DataFrame, params: FeedParams = DEFAULT,
-                     repaired: bool = False) -> DataFrame:
-    """Customer-product links for new products on current or closed feed B customers.
+def load_b_cust_prod(b_acctprod: DataFrame, b_account: DataFrame, b_acctprod_sh: DataFrame, b_product: DataFrame,
+                     hub_customer: DataFrame, hub_product: DataFrame, hub_server: DataFrame, hub_cust_prod: DataFrame,
+                     params: FeedParams = DEFAULT, repaired: bool = False) -> DataFrame:
+    """Customer-product links for products sold on active or closed feed B accounts.
 
-    New products are account-product rows with status 'N'; monitoring and test
-    segments (and rows without a segment) are left out. The customer is the
-    feed B hub customer with the lower-cased id whose hub status is current or
-    closed; the product is the hub product named by the lower-cased code. The
-    server is optional: the hub server (smallest id) whose host name is the
-    product's domain.
-    Links already in the hub (by customer and product) are skipped.
+    A product row counts if its status history says that it was new once, the feed's own catalogue offers its code and
+    version, and its segment is neither monitoring nor test (rows without a segment are left out). The account
+    names the customer and, optionally, the server. Links already in the hub (by customer and product) are skipped.
+    Histories, catalogue rows and repeated accounts only filter, so none of them multiplies a link; a server
+    name that the hub holds twice links to its smallest id.
     """
     if repaired:
-        b_acctprod = with_norm_keys(b_acctprod, "customer", "product", "name")
+        b_acctprod = with_norm_keys(b_acctprod, "account", "product")
+        b_account = with_norm_keys(b_account, "account", "customer", "server")
+        b_product = with_norm_keys(b_product, "product")
         hub_customer = with_norm_keys(hub_customer, "customer_userid", "export_group_id")
-        hub_product, hub_server = with_norm_keys(hub_product, "prod_name"), with_norm_keys(hub_server, "host_name")
-    ap = b_acctprod.where((F.col("status") == F.lit("N")) & not_like_any("segment", params.b_skip_segments))
-    ap = ap.select(F.lower("customer").alias("customer"), F.lower("product").alias("prod_name"),
-                   F.lower("name").alias("host_name")).distinct()
-    hc = _feed_b_customers(hub_customer, params).where(F.col("hub_status").isin(*params.b_customer_status))
-    links = (ap.join(hc, on="customer")
+        hub_product, hub_server = with_norm_keys(hub_product, "prod_name"), with_norm_keys(hub_server, "server_name")
+    sold = b_acctprod.where(not_like_any("segment", params.b_skip_segments)).withColumn("prod_name", F.lower("product"))
+    once_new = b_acctprod_sh.where(F.col("status") == F.lit("N")).select("recno").distinct()
+    offered = b_product.select(F.lower("product").alias("prod_name"), "prod_version").distinct()
+    sold = (sold.join(once_new, on="recno", how="left_semi").join(offered, on=["prod_name", "prod_version"], how="left_semi")
+            .select("account", "prod_name").distinct())
+    accounts = (b_account.where(F.col("status").isin(*params.b_customer_status))
+                .select("account", F.lower("customer").alias("customer"), F.lower("server").alias("server_name")).distinct())
+    servers = hub_server.groupBy("server_name").agg(F.min("server_id").alias("server_id"))
+    links = (sold.join(accounts, on="account").select("customer", "prod_name", "server_name").distinct()
+             .join(_feed_b_customers(hub_customer, params), on="customer")
              .join(hub_product.select("product_id", "prod_name"), on="prod_name")
-             .join(hub_server.groupBy(F.lower("host_name").alias("host_name")).agg(F.min("server_id").alias("server_id")), on="host_name",
-                   how="left")
+             .join(servers, on="server_name", how="left")
              .select("customer_id", "product_id", "server_id").distinct())
     return anti_not_exists(links, ["customer_id", "product_id"], hub_cust_prod, ["customer_id", "product_id"])
 
@@ -298,6 +302,31 @@ WHERE nullif(trim(lower(name)), '') IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM hub_domain h WHERE nullif(trim(lower(h.fqdn)), '') = nullif(trim(lower(r.name)), ''))
 """
 
+LOAD_B_CUST_PROD_SQL = f"""
+SELECT DISTINCT c.customer_id, p.prod_name, p.prod_description, s.server_name
+FROM b_acctprod ap
+JOIN b_account a ON a.account = ap.account AND a.status IN ('A', 'D')
+JOIN b_acctprod_sh sh ON sh.recno = ap.recno AND sh.status = 'N'
+JOIN b_product np ON lower(np.product) = lower(ap.product) AND np.prod_version = ap.prod_version
+JOIN hub_customer c ON c.customer_userid = lower(a.customer) AND c.export_group_id = 'feed_b'
+JOIN ({LOAD_B_PRODUCT_SQL}) p ON p.prod_name = lower(ap.product)
+LEFT JOIN ({LOAD_B_SERVER_SQL}) s ON s.server_name = lower(a.server)
+WHERE ap.segment NOT LIKE '%mon' AND ap.segment NOT LIKE '%test%'
+"""
+
+LOAD_B_CUST_PROD_DOMAIN_SQL = f"""
+SELECT DISTINCT h.customer_id, d.domain_id, l.prod_name
+FROM b_acctprod ap
+JOIN hub_customer h ON h.export_group_id = 'feed_b' AND h.customer_userid = ap.customer
+JOIN hub_domain d ON d.fqdn = ap.name
+JOIN ({LOAD_B_CUST_PROD_SQL}) l ON l.customer_id = h.customer_id AND l.prod_name = lower(ap.product)
+WHERE ap.status IN ('N', 'M', 'I') AND ap.product IN ('DNREG', 'DNXFR', 'DNNEW', 'DNREN', 'DNPRV')
+  AND EXISTS (SELECT 1 FROM b_customer c WHERE c.customer = ap.customer AND c.status IN ('A', 'D'))
+  AND EXISTS (
+    SELECT 1 FROM b_acctprod o WHERE o.customer = ap.customer AND o.name = ap.name
+      AND o.status IN ('N', 'M', 'I') AND o.product IN ('DNREG', 'DNXFR', 'DNNEW'))
+"""
+
 LOAD_B_CUSTOMER_DOMAIN_SQL = """
 SELECT DISTINCT h.customer_id, d.domain_id
 FROM b_acctprod ap

@@ -196,7 +196,7 @@ def load_b_customer_domain(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_b_cust_prod_domain(spark: SparkSession, root: str) -> DataFrame:
-    run = _run(spark, root, "load_b_cust_prod_domain", feed_b_steps(), "b_product", "b_cust_prod",
+    run = _run(spark, root, "load_b_cust_prod_domain", feed_b_steps(), "b_server", "b_product", "b_cust_prod",
                "b_customer_domain", "b_cust_prod_domain")
     return (_with_names(run, run.step_output("b_cust_prod_domain"))
             .select("customer_id", "domain_id", "prod_name").distinct())

@@ -285,8 +285,9 @@ def feed_b_steps(params: FeedParams = DEFAULT, repaired: bool = False) -> list[S
              lambda r: domain(r.src("b_acctprod"), r.src("b_customer"), r.src("gl_ref"), r.hub("hub_domain"),
                               r.params)),
         Step("b_cust_prod", "B", "hub_cust_prod", "append",
-             lambda r: feed_b.load_b_cust_prod(r.src("b_acctprod"), r.hub("hub_customer"), r.hub("hub_product"),
-                                               r.hub("hub_server"), r.hub("hub_cust_prod"), r.params, repaired)),
+             lambda r: feed_b.load_b_cust_prod(r.src("b_acctprod"), r.src("b_account"), r.src("b_acctprod_sh"), r.src("b_product"),
+                                               r.hub("hub_customer"), r.hub("hub_product"), r.hub("hub_server"),
+                                               r.hub("hub_cust_prod"), r.params, repaired)),
         Step("b_customer_domain", "B", "hub_customer_domain", "append",
              lambda r: feed_b.load_b_customer_domain(r.src("b_acctprod"), r.src("b_customer"),
                                                      r.hub("hub_customer"), r.hub("hub_domain"),

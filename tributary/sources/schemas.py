@@ -46,6 +46,9 @@ B_CUSTOMER = _schema(_text("customer", "status", "name", "contact", "address1",
                            "country", "zip", "phone", "fax", "email", "channel"))
 B_ACCTPROD = _schema(_text("customer", "account"), T.StructField("recno", LONG),
                      _text("product", "prod_version", "name", "segment", "status"))
+B_ACCOUNT = _schema(_text("account", "customer", "server", "status"))
+B_ACCTPROD_SH = _schema(T.StructField("recno", LONG), _text("status"))
+B_PRODUCT = _schema(_text("product", "prod_version"))
 
 # Hub
 CUSTOMER_COLUMNS = ("customer_userid", "export_group_id", "status", "company", "first_name", "last_name",
@@ -67,6 +70,7 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "userfile": USERFILE, "user_product": USER_PRODUCT, "servers": SERVERS, "gl_ref": GL_REF,
     "dealers": DEALERS, "subchannels": SUBCHANNELS, "plan_prices": PLAN_PRICES,
     "b_server": B_SERVER, "b_customer": B_CUSTOMER, "b_acctprod": B_ACCTPROD,
+    "b_account": B_ACCOUNT, "b_acctprod_sh": B_ACCTPROD_SH, "b_product": B_PRODUCT,
 }
 HUB_SCHEMAS: dict[str, T.StructType] = {
     "hub_customer": HUB_CUSTOMER, "hub_domain": HUB_DOMAIN, "hub_server": HUB_SERVER,

@@ -43,6 +43,8 @@ def reference_sql() -> dict[str, str]:
         "load_b_product": feed_b.LOAD_B_PRODUCT_SQL,
         "load_b_domain": feed_b.LOAD_B_DOMAIN_SQL,
         "load_b_domain_repaired": feed_b.LOAD_B_DOMAIN_REPAIRED_SQL,
+        "load_b_cust_prod": feed_b.LOAD_B_CUST_PROD_SQL,
+        "load_b_cust_prod_domain": feed_b.LOAD_B_CUST_PROD_DOMAIN_SQL,
         "load_b_customer_domain": feed_b.LOAD_B_CUSTOMER_DOMAIN_SQL,
         "report_plan_prices": reports.REPORT_PLAN_PRICES_SQL,
         "report_zero_revenue": reports.REPORT_ZERO_REVENUE_SQL,
