@@ -15,7 +15,7 @@ does not depend on how the input was partitioned, and reruns give the same ids.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -33,9 +33,12 @@ def max_id(df: DataFrame, id_col: str) -> int:
     return int(value) if value is not None else 0
 
 
-def assign_keys(rows: DataFrame, id_col: str, start: int, order_by: Sequence[str] | None = None,
+def assign_keys(rows: DataFrame, id_col: str, start: int | Callable[[int], int], order_by: Sequence[str] | None = None,
                 num_partitions: int | None = None) -> DataFrame:
-    """``rows`` with a new first column ``id_col`` holding start+1, start+2, ... in value order."""
+    """``rows`` with a new first column ``id_col`` holding start+1, start+2, ... in value order.
+
+    ``start`` may be a function that reserves ids: it gets their number and returns the one before the first.
+    """
     spark = rows.sparkSession
     scratch_root(spark)
     cols = list(order_by or rows.columns)
@@ -52,9 +55,10 @@ def assign_keys(rows: DataFrame, id_col: str, start: int, order_by: Sequence[str
     counts = dict(pos.groupBy(part.alias("p")).count().collect())
     if not counts:
         return rows.select(F.lit(None).cast(T.LongType()).alias(id_col), *rows.columns).limit(0)
+    first = start(sum(counts.values())) if callable(start) else start
     last = max(counts)
     before = [0] + list(accumulate(counts.get(p, 0) for p in range(last)))
     offsets = F.array(*[F.lit(int(o)) for o in before])
-    new_id = (F.lit(int(start)) + F.element_at(offsets, (part + 1).cast("int"))
+    new_id = (F.lit(int(first)) + F.element_at(offsets, (part + 1).cast("int"))
               + F.col("__pos").bitwiseAND(F.lit(_LOW_BITS)) + 1)
     return pos.select(new_id.cast(T.LongType()).alias(id_col), *rows.columns)

@@ -1,7 +1,8 @@
 """Gated upsert of a dimension without a transactional table format.
 
-Parquet folders cannot be updated in place, so the merge computes the whole
-next state of the target and the caller writes it to a new location. Matching
+Parquet folders cannot be updated in place. The merge says what changes: new
+values by id, and rows to add. The caller writes the next state of the target, or
+only of those parts of it that hold changed rows, to a new location. Matching
 is an equi join on the natural key; updated values replace the target's
 columns wholesale (NULLs included); ids and insertion times of matched rows
 stay. Unmatched source rows are inserted with new ids. A target row that several
@@ -56,29 +57,49 @@ def updates_by_target(gated: DataFrame, id_col: str, value_cols: Sequence[str])
     return gated.groupBy(id_col).agg(F.count(F.lit(1)).alias("source_rows"), F.any_value(F.struct(*value_cols)).alias("new"))
 
 
-def apply_merge(target: DataFrame, plan: MergePlan, id_col: str, value_cols: Sequence[str],
-                insert_values: dict[str, Column], report: str | None = None) -> DataFrame:
-    """The next state: target rows, updated where exactly one gated row applies, plus inserts with new ids.
+@dataclass
+class Changes:
+    """What a merge does to its target."""
+
+    updates: DataFrame      # target id, and ``new``: the values that replace the row's own
+    inserts: DataFrame      # whole new rows, with ids
+
+
+def merge_changes(target_columns: Sequence[str], plan: MergePlan, id_col: str, value_cols: Sequence[str],
+                  insert_values: dict[str, Column], start: int | Callable[[int], int], report: str | None = None) -> Changes:
+    """The updates where exactly one gated row applies, and the inserts with new ids after ``start``.
 
     Into the new folder ``report`` go ``conflicts.parquet``, the source rows of all conflicts, and
     ``counts.parquet``, the inserted, updated and conflicting rows.
     """
     # The gated rows (the changes that apply) are materialised once: the report
     # and the update join then read them instead of re-joining source and target.
-    scratch_root(target.sparkSession)
+    scratch_root(plan.gated.sparkSession)
     gated = plan.gated.checkpoint(eager=True)
     per_target = updates_by_target(gated, id_col, value_cols)
-    joined = target.join(per_target.where("source_rows = 1").select(id_col, "new"), on=id_col, how="left")
-    kept = joined.select(*[
-        F.when(F.col("new").isNotNull(), F.col("new")[c]).otherwise(F.col(c)).alias(c) if c in value_cols else F.col(c)
-        for c in target.columns])
-    new_rows = plan.inserts.select(*[insert_values[c].alias(c) if c in insert_values else F.col(c)
-                                     for c in target.columns if c != id_col])
-    with_ids = assign_keys(new_rows, id_col, max_id(target, id_col))
+    new_rows = plan.inserts.select(*[insert_values[c].alias(c) if c in insert_values else F.col(c) for c in target_columns if c != id_col])
+    inserts = assign_keys(new_rows, id_col, start).select(*target_columns)
     if report:
         conflicting = per_target.where("source_rows > 1").select(id_col)
         gated.join(conflicting, on=id_col, how="left_semi").write.parquet(f"{report}/conflicts.parquet")
-        counts = per_target.select(F.when(F.col("source_rows") == 1, "updated").otherwise("conflicting").alias("action")).unionByName(
-            with_ids.select(F.lit("inserted").alias("action")))
-        counts.groupBy("action").agg(F.count(F.lit(1)).alias("row_count")).write.parquet(f"{report}/counts.parquet")
-    return kept.unionByName(with_ids.select(*target.columns))
+        actions = per_target.select(F.when(F.col("source_rows") == 1, "updated").otherwise("conflicting").alias("action")).unionByName(
+            inserts.select(F.lit("inserted").alias("action")))
+        counts = actions.agg(*[F.count_if(F.col("action") == a).alias(a) for a in ("inserted", "updated", "conflicting")])
+        counts.unpivot([], list(counts.columns), "action", "row_count").write.parquet(f"{report}/counts.parquet")
+    return Changes(per_target.where("source_rows = 1").select(id_col, "new"), inserts)
+
+
+def apply_changes(target: DataFrame, changes: Changes, id_col: str, value_cols: Sequence[str]) -> DataFrame:
+    """The next state of ``target``, or of a part of it that holds every row to update."""
+    joined = target.join(changes.updates, on=id_col, how="left")
+    kept = joined.select(*[
+        F.when(F.col("new").isNotNull(), F.col("new")[c]).otherwise(F.col(c)).alias(c) if c in value_cols else F.col(c)
+        for c in target.columns])
+    return kept.unionByName(changes.inserts)
+
+
+def apply_merge(target: DataFrame, plan: MergePlan, id_col: str, value_cols: Sequence[str],
+                insert_values: dict[str, Column], report: str | None = None) -> DataFrame:
+    """The whole next state: target rows, updated where exactly one gated row applies, plus inserts with new ids."""
+    changes = merge_changes(target.columns, plan, id_col, value_cols, insert_values, max_id(target, id_col), report)
+    return apply_changes(target, changes, id_col, value_cols)

@@ -10,15 +10,17 @@ of all add-on rows, collapses map-side instead of skewing a join.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tributary.functions import blank_to_null, changed_on_run_day, cut, norm_key, ntz, trim_blank, with_norm_keys
 from tributary.operators import (
-    anti_not_exists, anti_not_in, anti_not_in_tuple, apply_merge, plan_merge, union_distinct, updates_by_target,
+    anti_not_exists, anti_not_in, anti_not_in_tuple, apply_changes, max_id, merge_changes, plan_merge, union_distinct, updates_by_target,
 )
-from tributary.operators.merge import MergePlan
+from tributary.operators.merge import Changes, MergePlan
 from tributary.plans.params import DEFAULT, FeedParams
 from tributary.sources.schemas import CUSTOMER_COLUMNS
 
@@ -141,9 +143,10 @@ def plan_customer_merge(source: DataFrame, hub_customer: DataFrame, params: Feed
                       target_gate_cols=["ins_dt"])
 
 
-def load_a_customer(userfile: DataFrame, dealers: DataFrame, subchannels: DataFrame, hub_customer: DataFrame,
-                    params: FeedParams = DEFAULT, repaired: bool = False, report: str | None = None) -> DataFrame:
-    """Next hub_customer state after the feed A merge.
+def customer_changes(userfile: DataFrame, dealers: DataFrame, subchannels: DataFrame, hub_customer: DataFrame,
+                     start: int | Callable[[int], int], params: FeedParams = DEFAULT, repaired: bool = False,
+                     report: str | None = None) -> Changes:
+    """What the feed A merge changes in hub_customer; new customers get ids after ``start``.
 
     Default: update accounts changed on the run day after their insertion; a
     hub row that two source rows would update is a conflict and stays as it is.
@@ -153,8 +156,14 @@ def load_a_customer(userfile: DataFrame, dealers: DataFrame, subchannels: DataFr
     """
     accounts = userfile.distinct() if repaired else userfile
     plan = plan_customer_merge(customer_source(accounts, dealers, subchannels), hub_customer, params, repaired)
-    return apply_merge(hub_customer, plan, "customer_id", MERGE_VALUES,
-                       {"ins_dt": ntz(params.run_ts)}, report)
+    return merge_changes(hub_customer.columns, plan, "customer_id", MERGE_VALUES, {"ins_dt": ntz(params.run_ts)}, start, report)
+
+
+def load_a_customer(userfile: DataFrame, dealers: DataFrame, subchannels: DataFrame, hub_customer: DataFrame,
+                    params: FeedParams = DEFAULT, repaired: bool = False, report: str | None = None) -> DataFrame:
+    """The whole next hub_customer state after the feed A merge, see ``customer_changes``."""
+    changes = customer_changes(userfile, dealers, subchannels, hub_customer, max_id(hub_customer, "customer_id"), params, repaired, report)
+    return apply_changes(hub_customer, changes, "customer_id", MERGE_VALUES)
 
 
 def customer_change_log(userfile: DataFrame, dealers: DataFrame, subchannels: DataFrame, hub_customer: DataFrame,

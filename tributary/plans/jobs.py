@@ -84,12 +84,11 @@ def load_a_domains_chained(spark: SparkSession, root: str) -> DataFrame:
 
 def load_a_customer(spark: SparkSession, root: str) -> DataFrame:
     """Next hub_customer state; conflicting source rows and the merge's counts go to the run's report folder."""
-    return _run(spark, root, "load_a_customer", feed_a_steps(), "a_customer").step_output("a_customer")
+    return _run(spark, root, "load_a_customer", feed_a_steps(), "a_customer").hub("hub_customer")
 
 
 def load_a_customer_repaired(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root, "load_a_customer_repaired", feed_a_steps(repaired=True), "a_customer"
-                ).step_output("a_customer")
+    return _run(spark, root, "load_a_customer_repaired", feed_a_steps(repaired=True), "a_customer").hub("hub_customer")
 
 
 def customer_change_log(spark: SparkSession, root: str) -> DataFrame:

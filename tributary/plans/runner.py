@@ -1,20 +1,23 @@
 """Running a feed: ordered steps over one hub, with an audit that is also the commit log.
 
-A hub table is its base Parquet folder (if any) plus the outputs of the
-committed steps that wrote to it: an append step adds a folder, a replace
-step (the customer merge) supersedes what came before. Each step:
+A hub table is a set of folders: those the run started from, and the outputs of the
+committed steps that wrote to it. An append step adds a folder. A merge step (customers)
+rewrites the buckets that hold changed rows, and adds its new rows. Each step:
 
 1. builds its rows from the sources and the hub as earlier steps left it;
-2. gives new dimension rows surrogate ids above the table's largest id;
-3. writes them to a fresh attempt folder;
+2. gives new dimension rows surrogate ids that no row has had before;
+3. writes them to a fresh attempt folder, counting them on the way;
 4. appends one audit row (feed, step, target, rows, status, error, time).
 
 Only steps with an 'ok' audit row count, so a step that failed, or a run
 that stopped between writing and auditing, leaves nothing behind that a
-later read would see. Restarting with the same run folder skips steps and redoes the rest, including committed steps that read or wrote a table
-which a redone step writes: the end state equals one uninterrupted run and no
+later read would see. Restarting with the same run folder skips steps and redoes the rest, including committed steps
+that read or wrote a table which a redone step writes: the end state equals one uninterrupted run and no
 step's rows count twice. A failed step does not stop later steps
 unless the run is strict.
+
+A run over a lasting ``Hub`` starts from its last published version; ``publish`` makes what the run
+leaves the next one. Until then no other reader sees any of it.
 """
 
 from __future__ import annotations
@@ -27,15 +30,17 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tributary.functions import ntz
-from tributary.operators import assign_keys, max_id
+from tributary.operators import Changes, apply_changes, assign_keys, max_id
 from tributary.plans import feed_a, feed_b
 from tributary.plans.params import DEFAULT, FeedParams
 from tributary.session import new_run_dir
+from tributary.sources.hub import Hub, Part, bucket_of, read_parts
+from tributary.sources.journal import Journal
 from tributary.sources.remote import RemoteSource
 from tributary.sources.schemas import HUB_SCHEMAS, ID_COLUMNS
 from tributary.sources.tables import Tables
@@ -47,6 +52,7 @@ AUDIT_SCHEMA = T.StructType([
     T.StructField("status", T.StringType()), T.StructField("error", T.StringType()),
     T.StructField("elapsed_ms", T.LongType()), T.StructField("output", T.StringType()),
     T.StructField("hub_reads", T.ArrayType(T.StringType())),
+    T.StructField("buckets", T.ArrayType(T.IntegerType())), T.StructField("replaced", T.ArrayType(T.IntegerType())),
 ])
 
 
@@ -55,8 +61,25 @@ class Step:
     name: str
     feed: str
     target: str
-    mode: str                                   # 'append' or 'replace'
-    build: Callable[["FeedRun"], DataFrame]
+    mode: str                                   # 'append' or 'merge'
+    build: Callable[["FeedRun"], DataFrame | Changes]
+
+
+@dataclass(frozen=True)
+class Output:
+    """What a committed step wrote: one folder, for a merge with folders of ``buckets`` that stand for all ``replaced`` ones."""
+
+    mode: str
+    path: str
+    buckets: Sequence[int] = ()
+    replaced: Sequence[int] = ()
+
+    def after(self, parts: list[Part]) -> list[Part]:
+        """The table's folders with this step's rows."""
+        if self.mode == "append":
+            return [*parts, Part(self.path)]
+        kept = [p for p in parts if p.bucket is not None and p.bucket not in self.replaced]
+        return kept + [Part(f"{self.path}/bucket={b}", b) for b in self.buckets]
 
 
 class StepFailed(RuntimeError):
@@ -64,15 +87,22 @@ class StepFailed(RuntimeError):
 
 
 class FeedRun:
-    """One run over a hub. ``base_tables`` names the hub tables present under ``hub``."""
+    """One run over a hub: a lasting ``Hub``, or plain tables, of which ``base_tables`` are present."""
 
-    def __init__(self, spark: SparkSession, sources: Tables, hub: Tables, run_root: str,
+    def __init__(self, spark: SparkSession, sources: Tables, hub: Tables | Hub, run_root: str,
                  base_tables: Sequence[str] = ("hub_customer", "hub_domain"), params: FeedParams = DEFAULT,
                  remote: RemoteSource | None = None):
         self.spark, self.sources, self.hub_base, self.run_root = spark, sources, hub, run_root.rstrip("/")
-        self.base_tables, self.params = tuple(base_tables), params
+        self.params = params
+        if isinstance(hub, Hub):
+            started = Journal(spark, f"{self.run_root}/started")
+            started.add(1, {"version": hub.latest()[0]})            # a restarted run keeps the version it began with
+            self.version = started.entry(1)["version"]
+            self.base = hub.version(self.version)
+        else:
+            self.base = {t: [Part(hub.path(t))] for t in base_tables}
         self.remote = remote or RemoteSource(spark, root=sources.root)
-        self.outputs: dict[str, list[tuple[str, str]]] = {t: [] for t in HUB_SCHEMAS}
+        self.outputs: dict[str, list[Output]] = {t: [] for t in HUB_SCHEMAS}
         self.done: dict[str, str] = {}
         self._hub_reads: dict[str, set[str]] = {}
         self._reading: set[str] = set()
@@ -113,13 +143,13 @@ class FeedRun:
             if r["status"] == "ok" and r["step"] not in self.done:
                 self.done[r["step"]] = r["output"]
                 self._hub_reads[r["step"]] = set(r["hub_reads"])
-                self.outputs[r["target"]].append((r["mode"], r["output"]))
+                self.outputs[r["target"]].append(Output(r["mode"], r["output"], r["buckets"], r["replaced"]))
             elif r["status"] == "superseded":
                 self._forget(r["step"], r["target"])
 
     def _forget(self, step: str, target: str) -> None:
         path = self.done.pop(step)
-        self.outputs[target] = [(m, p) for m, p in self.outputs[target] if p != path]
+        self.outputs[target] = [o for o in self.outputs[target] if o.path != path]
         self._max_ids.pop(target, None)
 
     def _supersede_dependents(self, step: Step, later: Sequence[Step]) -> None:
@@ -131,10 +161,10 @@ class FeedRun:
                 self._forget(other.name, other.target)
                 changed.add(other.target)
 
-    def _log(self, step: Step, rows: int, status: str, error: str | None, elapsed: int, path: str | None) -> None:
+    def _log(self, step: Step, rows: int, status: str, error: str | None, elapsed: int, output: Output | None) -> None:
         self._seq += 1
-        row = (self._seq, step.feed, step.name, step.target, step.mode, rows, status, error, elapsed, path,
-               sorted(self._hub_reads.get(step.name, ())))
+        row = (self._seq, step.feed, step.name, step.target, step.mode, rows, status, error, elapsed, output and output.path,
+               sorted(self._hub_reads.get(step.name, ())), list(output.buckets) if output else [], list(output.replaced) if output else [])
         self.spark.createDataFrame([row], AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.audit_path)
 
     def _read_once(self, kind: str, tables: Tables, name: str) -> DataFrame:
@@ -147,20 +177,24 @@ class FeedRun:
     def src(self, name: str) -> DataFrame:
         return self._read_once("src", self.sources, name)
 
+    def parts(self, name: str) -> list[Part]:
+        """The folders that hold a hub table's rows as the run has left it so far."""
+        return reduce(lambda parts, output: output.after(parts), self.outputs[name], self.base.get(name, []))
+
+    def _rows(self, name: str, parts: Sequence[Part]) -> DataFrame:
+        if isinstance(self.hub_base, Hub):
+            return read_parts(self.spark, name, parts)
+        given = set(self.base.get(name, []))                         # plain tables are read, and checked, once
+        rows = read_parts(self.spark, name, [p for p in parts if p not in given])
+        return self._read_once("hub", self.hub_base, name).unionByName(rows) if given & set(parts) else rows
+
     def hub(self, name: str) -> DataFrame:
-        schema = HUB_SCHEMAS[name]
         self._reading.add(name)
-        if name in self.base_tables:
-            df = self._read_once("hub", self.hub_base, name)
-        else:
-            df = self.spark.createDataFrame([], schema)
-        for mode, path in self.outputs[name]:
-            part = self.spark.read.schema(schema).parquet(path)
-            df = part if mode == "replace" else df.unionByName(part)
-        return df
+        return self._rows(name, self.parts(name))
 
     def step_output(self, step: str) -> DataFrame:
-        target = next(t for t, outs in self.outputs.items() if any(p == self.done[step] for _, p in outs))
+        """The rows that a committed append step added."""
+        target = next(t for t, outs in self.outputs.items() if any(o.path == self.done[step] for o in outs))
         return self.spark.read.schema(HUB_SCHEMAS[target]).parquet(self.done[step])
 
     # ------------------------------------------------------------ running
@@ -180,43 +214,63 @@ class FeedRun:
     def _run_step(self, step: Step) -> str | None:
         t0 = time.monotonic()
         path = f"{self.run_root}/steps/{step.name}/attempt-{uuid.uuid4().hex[:12]}.parquet"
-        schema = HUB_SCHEMAS[step.target]
-        rows, status, error, start = 0, "ok", None, None
+        rows, status, error, output = 0, "ok", None, None
         self._reading = set()
         try:
-            df = step.build(self)
-            id_col = ID_COLUMNS.get(step.target)
-            start = None
-            if step.mode == "append" and id_col and id_col not in df.columns:
-                start = self._largest_id(step.target)
-                df = assign_keys(df, id_col, start)
-            df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-                        for f in schema.fields]).write.parquet(path)
-            rows = self.spark.read.schema(schema).parquet(path).count()
+            built = step.build(self)
+            output, rows = (self._merge if isinstance(built, Changes) else self._append)(step.target, built, path)
         except Exception as exc:  # recorded in the audit; later steps still run
             status, error = "failed", f"{type(exc).__name__}: {exc}"
             if not str(exc):
                 error = traceback.format_exc(limit=2)
         self._hub_reads[step.name] = set(self._reading)
-        self._log(step, int(rows), status, error, int((time.monotonic() - t0) * 1000), path if status == "ok" else None)
-        if status == "ok":
+        self._log(step, int(rows), status, error, int((time.monotonic() - t0) * 1000), output)
+        if output:
             self.done[step.name] = path
-            self.outputs[step.target].append((step.mode, path))
-            if start is not None:
-                self._max_ids[step.target] = start + int(rows)
-            elif step.target in ID_COLUMNS:
-                self._max_ids.pop(step.target, None)
+            self.outputs[step.target].append(output)
         return error
 
+    def _append(self, table: str, rows: DataFrame, path: str) -> tuple[Output, int]:
+        """Write new rows, with ids if the table has its own; returns how many there are."""
+        id_col = ID_COLUMNS.get(table)
+        if id_col and id_col not in rows.columns:
+            rows = assign_keys(rows, id_col, self.new_ids(table))
+        counted = Observation()
+        rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                      for f in HUB_SCHEMAS[table].fields]).observe(counted, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+        return Output("append", path), counted.get["rows"]
+
+    def _merge(self, table: str, changes: Changes, path: str) -> tuple[Output, int]:
+        """Rewrite the buckets with changed rows, and rows that are in no bucket yet; returns how many rows change or are new."""
+        id_col, parts = ID_COLUMNS[table], self.parts(table)
+        changed = {b: n for b, n in changes.updates.groupBy(bucket_of(id_col)).count().collect()}
+        old = self._rows(table, [p for p in parts if p.bucket is None or p.bucket in changed])
+        rows = apply_changes(old, changes, id_col, changes.updates.schema["new"].dataType.names)
+        # One bucket may outgrow a task, so adaptive execution may split it.
+        rows.withColumn("bucket", bucket_of(id_col)).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+        written = self.spark.read.schema(T.StructType([*HUB_SCHEMAS[table], T.StructField("bucket", T.IntegerType())])).parquet(path)
+        buckets = sorted(r["bucket"] for r in written.select("bucket").distinct().collect())
+        return Output("merge", path, buckets, sorted(changed)), sum(changed.values()) + changes.inserts.count()
+
     def new_report(self, step: str) -> str:
         """A new folder for what one attempt at a step reports besides its rows."""
         return f"{self.run_root}/reports/{step}/attempt-{uuid.uuid4().hex[:12]}"
 
-    def _largest_id(self, table: str) -> int:
-        """Largest id of a hub table: scanned once per run, then advanced by each append."""
-        if table not in self._max_ids:
-            self._max_ids[table] = max_id(self.hub(table), ID_COLUMNS[table])
-        return self._max_ids[table]
+    def new_ids(self, table: str) -> Callable[[int], int]:
+        """Reserves ids for a table: given how many, returns the one before the first."""
+        def reserve(n: int) -> int:
+            if isinstance(self.hub_base, Hub):
+                return self.hub_base.reserve_ids(table, n)
+            if table not in self._max_ids:                          # scanned once a run, then advanced by each reservation
+                self._max_ids[table] = max_id(self._rows(table, self.parts(table)), ID_COLUMNS[table])
+            self._max_ids[table] += n
+            return self._max_ids[table] - n
+
+        return reserve
+
+    def publish(self) -> int:
+        """Make the hub as this run leaves it the next published version; returns its number."""
+        return self.hub_base.publish(self.version, {t: self.parts(t) for t in HUB_SCHEMAS})
 
     def result(self) -> DataFrame:
         """The hub tables that the run changed, and its audit, in one table.
@@ -225,7 +279,7 @@ class FeedRun:
         columns as JSON, NULLs included.
         """
         tables = {t: self.hub(t) for t, written in self.outputs.items() if written}
-        tables["load_audit"] = self.audit().drop("output", "hub_reads")
+        tables["load_audit"] = self.audit().drop("output", "hub_reads", "buckets", "replaced")
         packed = [df.select(F.lit(name).alias("table_name"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"))
                   for name, df in tables.items()]
         return reduce(DataFrame.unionByName, packed)
@@ -251,9 +305,9 @@ def feed_a_steps(params: FeedParams = DEFAULT, repaired: bool = False) -> list[S
              lambda r: addon(r.src("user_product"), r.src("gl_ref"), r.hub("hub_domain"), r.params)),
         Step("a_domain_base", "A", "hub_domain", "append",
              lambda r: base(r.src("userfile"), r.hub("hub_domain"))),
-        Step("a_customer", "A", "hub_customer", "replace",
-             lambda r: feed_a.load_a_customer(r.src("userfile"), r.src("dealers"), r.src("subchannels"),
-                                              r.hub("hub_customer"), r.params, repaired, r.new_report("a_customer"))),
+        Step("a_customer", "A", "hub_customer", "merge",
+             lambda r: feed_a.customer_changes(r.src("userfile"), r.src("dealers"), r.src("subchannels"), r.hub("hub_customer"),
+                                               r.new_ids("hub_customer"), r.params, repaired, r.new_report("a_customer"))),
         Step("a_cust_prod", "A", "hub_cust_prod", "append",
              lambda r: feed_a.load_a_cust_prod(r.src("userfile"), r.src("user_product"), r.src("gl_ref"),
                                                r.hub("hub_customer"), r.hub("hub_product"), r.hub("hub_server"),
