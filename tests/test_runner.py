@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tributary.plans import feed_a
 from tributary.plans.runner import FeedRun, feed_a_steps, feed_b_steps, steps_named
+from tributary.plans.sync import hub_keys, sync_steps
 from tributary.session import new_run_dir
+from tributary.sources.hub import Hub
 from tributary.sources.tables import Tables
 
 
@@ -82,15 +84,40 @@ KEYS = {"userfile": ["userid", "export_group_id", "plancode", "wserver", "domain
         "hub_customer": ["customer_userid", "export_group_id"], "hub_domain": ["fqdn"]}
 
 
+def _shouted(spark, folder, tables):
+    """The tables with their keys in capitals and between spaces."""
+    shouted = new_run_dir(spark, "t_shouted")
+    for table in tables:
+        df = spark.read.parquet(f"{folder}/{table}.parquet")
+        df = df.withColumns({c: F.concat(F.lit(" "), F.upper(c), F.lit("  ")) for c in KEYS.get(table, [])})
+        df.write.parquet(f"{shouted}/{table}.parquet")
+    return shouted
+
+
+def test_a_second_sync_adds_nothing_however_keys_are_spelt(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    shouted = _shouted(spark, folder, {*KEYS, "gl_ref", "dealers", "subchannels", "b_server"})
+    hub = Hub.opened(spark, new_run_dir(spark, "t_sync"), Tables(spark, folder))
+    begun = FeedRun(spark, Tables(spark, folder), hub, new_run_dir(spark, "t_sync_run"))
+    first = begun.run(sync_steps(), strict=True)
+    assert all(r.rows_written > 0 for r in first.collect() if r.step != "b_product")
+    begun.publish()
+    again = FeedRun(spark, Tables(spark, shouted), hub, new_run_dir(spark, "t_sync_again"))
+    added = {r.step: r.rows_written for r in again.run(sync_steps(), strict=True).collect()}
+    assert not any(n for step, n in added.items() if step != "a_customer"), added
+    assert again.hub("hub_customer").count() == begun.hub("hub_customer").count()
+    keys = hub_keys(again)
+    assert keys.where("table_name = 'hub_customer' and customer_userid is null").isEmpty()
+    new = keys.where("table_name in ('hub_server', 'hub_product')")
+    assert new.count() == new.distinct().count() > 0
+
+
 @pytest.mark.parametrize("feed, names", [
     (feed_a_steps, ["a_server", "a_product", "a_cust_prod", "a_customer_domain", "a_cust_prod_domain"]),
     (feed_b_steps, ["b_product", "b_cust_prod", "b_customer_domain", "b_cust_prod_domain"])])
 def test_repaired_links_ignore_case_and_outer_spaces(spark, data_dir, feed, names):
-    folder, shouted = f"{data_dir}/sf0.001", new_run_dir(spark, "t_shouted")
-    for table in {*KEYS, "gl_ref"}:
-        df = spark.read.parquet(f"{folder}/{table}.parquet")
-        df = df.withColumns({c: F.concat(F.lit(" "), F.upper(c), F.lit("  ")) for c in KEYS.get(table, [])})
-        df.write.parquet(f"{shouted}/{table}.parquet")
+    folder = f"{data_dir}/sf0.001"
+    shouted = _shouted(spark, folder, {*KEYS, "gl_ref"})
     runs = [_run(spark, f, "t_case") for f in (folder, shouted)]
     for run in runs:
         run.run(steps_named(feed(repaired=True), *names), strict=True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from tests.compare import duck, rows_of_spark, rows_of_sql
 from tributary.plans.feed_a import LOAD_A_DOMAIN_ADDON_REPAIRED_SQL
 from tributary.session import new_run_dir
+from tributary.sources.hub import Hub
 from tributary.sources.tables import Tables
 from tributary.streaming import (
     account_latest_state, new_domain_rows, start_account_latest, start_new_domains, start_zero_price_alerts,
@@ -21,15 +22,16 @@ def _land(spark, df, folder, part, parts=2):
 def test_new_domains_stream_restarts_without_repeats(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     t, run = Tables(spark, folder), new_run_dir(spark, "t_stream_domains")
+    hub = Hub.opened(spark, f"{run}/hub", t)
     land, out, ck = f"{run}/landing", f"{run}/out", f"{run}/ck"
     rows = t["user_product"]
     _land(spark, rows, land, 0)
-    start_new_domains(table_stream(spark, land, "user_product"), t["gl_ref"], t["hub_domain"], out, ck
+    start_new_domains(table_stream(spark, land, "user_product"), t["gl_ref"], hub, out, ck
                       ).awaitTermination()
     first = new_domain_rows(spark, out).count()
     _land(spark, rows, land, 1)
     _land(spark, rows, land, 0)  # the same rows arrive again
-    start_new_domains(table_stream(spark, land, "user_product"), t["gl_ref"], t["hub_domain"], out, ck
+    start_new_domains(table_stream(spark, land, "user_product"), t["gl_ref"], hub, out, ck
                       ).awaitTermination()
     result = new_domain_rows(spark, out)
     assert 0 < first <= result.count()
@@ -37,6 +39,9 @@ def test_new_domains_stream_restarts_without_repeats(spark, data_dir):
     assert result.select("domain_id").distinct().count() == result.count()
     _, expected = rows_of_sql(duck(folder), LOAD_A_DOMAIN_ADDON_REPAIRED_SQL)
     assert rows_of_spark(result.select("fqdn")) == expected
+    # The hub holds the new names beside its own, each under an id of its own.
+    held = hub.read("hub_domain")
+    assert held.count() == t["hub_domain"].count() + result.count() == held.select("domain_id").distinct().count()
 
 
 def test_zero_price_alerts_are_not_repeated_after_restart(spark, data_dir):

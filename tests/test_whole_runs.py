@@ -41,7 +41,7 @@ def test_a_restart_redoes_steps_that_ran_without_a_failed_one(spark, data_dir):
 
 def test_a_stopped_run_ends_like_an_uninterrupted_one(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
-    assert _hub_rows(jobs.resume_feed_after_failure(spark, folder)) == _hub_rows(jobs.run_feed_a(spark, folder))
+    assert _hub_rows(jobs.resume_feed_after_failure(spark, folder)) == _hub_rows(jobs.run_both_feeds(spark, folder))
 
 
 @pytest.mark.parametrize("name", ["stream_new_domains", "stream_account_latest", "stream_zero_price_alerts"])

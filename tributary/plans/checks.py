@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions import norm_key, ntz
 from tributary.operators import anti_not_exists, anti_not_in_tuple
-from tributary.plans import feed_a
+from tributary.plans import feed_a, feed_b
 from tributary.plans.params import DEFAULT, FeedParams
 
 
@@ -32,6 +32,21 @@ def hub_status_drift(userfile: DataFrame, hub_customer: DataFrame) -> DataFrame:
             .select("customer_id", "customer_userid", "export_group_id", "last_change"))
 
 
+def server_impact(servers: DataFrame, product_links: DataFrame, domain_links: DataFrame) -> DataFrame:
+    """What an outage of each server would hit: customers, their products there, and all their domains.
+
+    ``product_links`` has customer_id, prod_name and server_name, ``domain_links`` customer_id and domain_id. A customer
+    on several servers counts for each; a domain that several customers of a server share counts once.
+    """
+    sold = product_links.where(F.col("server_name").isNotNull()).select("server_name", "customer_id", "prod_name").distinct()
+    served = sold.groupBy("server_name", "customer_id").agg(F.count(F.lit(1)).alias("products"))
+    totals = served.groupBy("server_name").agg(F.count(F.lit(1)).alias("customers"), F.sum("products").alias("products"))
+    domains = (served.select("server_name", "customer_id").join(domain_links.distinct(), on="customer_id").select("server_name", "domain_id")
+               .distinct().groupBy("server_name").agg(F.count(F.lit(1)).alias("domains")))
+    return (servers.select("server_name").distinct().join(totals, on="server_name", how="left").join(domains, on="server_name", how="left")
+            .select("server_name", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("customers", "products", "domains")]))
+
+
 def new_accounts_not_in_hub(userfile: DataFrame, hub_customer: DataFrame) -> DataFrame:
     """Normalised account keys NOT IN the hub's keys, by SQL row NOT IN (NULL-aware)."""
     probe = userfile.select(F.lower("userid").alias("userid"), F.lower("export_group_id").alias("export_group_id")).distinct()
@@ -220,3 +235,16 @@ GROUP BY h.customer_id, h.customer_userid, h.export_group_id
 HAVING max(CASE WHEN s.upd_stamp > h.ins_dt AND CAST(s.upd_stamp AS DATE) <= DATE '2025-06-30' THEN s.upd_stamp END) IS NOT NULL
    AND NOT bool_or(coalesce(s.upd_stamp > h.ins_dt AND CAST(s.upd_stamp AS DATE) = DATE '2025-06-30', false))
 """
+
+SERVER_IMPACT_SQL = f"""
+WITH links AS (
+  SELECT customer_id, prod_name, server_name FROM ({feed_a.LOAD_A_CUST_PROD_SQL}) a
+  UNION SELECT customer_id, prod_name, server_name FROM ({feed_b.LOAD_B_CUST_PROD_SQL}) b),
+domains AS (SELECT * FROM ({feed_a.LOAD_A_CUSTOMER_DOMAIN_SQL}) a UNION SELECT * FROM ({feed_b.LOAD_B_CUSTOMER_DOMAIN_SQL}) b)
+SELECT s.server_name, count(DISTINCT l.customer_id) AS customers, count(DISTINCT (l.customer_id, l.prod_name)) FILTER (l.customer_id IS NOT NULL) AS products,
+       count(DISTINCT d.domain_id) AS domains
+FROM (SELECT server_name FROM ({feed_a.LOAD_A_SERVER_SQL}) a UNION SELECT server_name FROM ({feed_b.LOAD_B_SERVER_SQL}) b) s
+LEFT JOIN links l ON l.server_name = s.server_name
+LEFT JOIN domains d ON d.customer_id = l.customer_id
+GROUP BY s.server_name
+"""

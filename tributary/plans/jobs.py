@@ -8,6 +8,8 @@ so their rows get surrogate ids and are read back from the written output.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from tributary.functions import ntz
 from tributary.plans import checks, feed_a, feed_b, reports
 from tributary.plans.params import DEFAULT
 from tributary.plans.runner import FeedRun, feed_a_steps, feed_b_steps, steps_named
+from tributary.plans.sync import hub_keys, sync_steps
 from tributary.session import new_run_dir
+from tributary.sources.hub import Hub
 from tributary.sources.tables import Tables
 from tributary.sources.userfile import read_userfile as _read_userfile
 
@@ -91,12 +95,13 @@ def load_a_customer_repaired(spark: SparkSession, root: str) -> DataFrame:
     return _run(spark, root, "load_a_customer_repaired", feed_a_steps(repaired=True), "a_customer").hub("hub_customer")
 
 
-def customer_change_log(spark: SparkSession, root: str) -> DataFrame:
-    """What the customer merge overwrites, appended to a change log that also holds the run time."""
-    t, log = Tables(spark, root), f"{new_run_dir(spark, 'customer_change_log')}/change_log.parquet"
+def customer_change_log(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
+    """What the customer merge overwrites, added to the table ``log``, which keeps the changes and the time of every run."""
+    t, run = Tables(spark, root), new_run_dir(spark, "customer_change_log")
+    added = f"{log or run}/run={run.rsplit('/', 1)[1]}"
     changes = feed_a.customer_change_log(t["userfile"], t["dealers"], t["subchannels"], t["hub_customer"])
-    changes.withColumn("run_ts", ntz(DEFAULT.run_ts)).write.mode("append").parquet(log)
-    return spark.read.parquet(log).drop("run_ts")
+    changes.withColumn("run_ts", ntz(DEFAULT.run_ts)).write.parquet(added)
+    return spark.read.parquet(added).drop("run_ts")
 
 
 def load_a_customer_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -137,11 +142,18 @@ def load_a_cust_prod_domain(spark: SparkSession, root: str) -> DataFrame:
             .select("customer_id", "domain_id", "prod_name").distinct())
 
 
-def run_feed_a(spark: SparkSession, root: str) -> DataFrame:
+def _whole_run(spark: SparkSession, root: str, label: str, steps, hub: str | None) -> FeedRun:
+    """Run the steps over the hub in the folder ``hub``, or a new one begun from the given tables, and publish what they leave."""
+    tables, folder = Tables(spark, root), new_run_dir(spark, label)
+    run = FeedRun(spark, tables, Hub.opened(spark, hub or f"{folder}/hub", tables), folder)
+    run.run(steps)
+    run.publish()
+    return run
+
+
+def run_feed_a(spark: SparkSession, root: str, hub: str | None = None) -> DataFrame:
     """The hub tables that feed A changed and the run's audit, told apart by ``table_name``."""
-    run = FeedRun.start(spark, root, "run_feed_a")
-    run.run(feed_a_steps())
-    return run.result()
+    return _whole_run(spark, root, "run_feed_a", feed_a_steps(), hub).result()
 
 
 # ------------------------------------------------------------ feed B
@@ -201,18 +213,29 @@ def load_b_cust_prod_domain(spark: SparkSession, root: str) -> DataFrame:
             .select("customer_id", "domain_id", "prod_name").distinct())
 
 
-def run_feed_b(spark: SparkSession, root: str) -> DataFrame:
+def run_feed_b(spark: SparkSession, root: str, hub: str | None = None) -> DataFrame:
     """The hub tables that feed B changed and the run's audit, told apart by ``table_name``."""
-    run = FeedRun.start(spark, root, "run_feed_b")
-    run.run(feed_b_steps())
-    return run.result()
+    return _whole_run(spark, root, "run_feed_b", feed_b_steps(), hub).result()
 
 
-def run_both_feeds(spark: SparkSession, root: str) -> DataFrame:
+def run_both_feeds(spark: SparkSession, root: str, hub: str | None = None) -> DataFrame:
     """Feed A then feed B over one hub; returns the hub tables and the audit of both."""
-    run = FeedRun.start(spark, root, "run_both_feeds")
-    run.run(feed_a_steps() + feed_b_steps())
-    return run.result()
+    return _whole_run(spark, root, "run_both_feeds", feed_a_steps() + feed_b_steps(), hub).result()
+
+
+def sync_hub(spark: SparkSession, root: str, hub: str | None = None) -> DataFrame:
+    """Both feeds with every key compared regardless of case and outer spaces; returns the hub's keys."""
+    return hub_keys(_whole_run(spark, root, "sync_hub", sync_steps(), hub))
+
+
+def server_impact(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers, products and domains depend on each server of both feeds."""
+    run_a = _run(spark, root, "server_impact_a", feed_a_steps(), "a_server", "a_product", "a_cust_prod", "a_customer_domain")
+    run_b = _run(spark, root, "server_impact_b", feed_b_steps(), "b_server", "b_product", "b_cust_prod", "b_customer_domain")
+    both = lambda read: reduce(DataFrame.unionByName, map(read, (run_a, run_b)))
+    return checks.server_impact(both(lambda r: r.hub("hub_server").select("server_name")),
+                                both(lambda r: _with_names(r, r.hub("hub_cust_prod")).select("customer_id", "prod_name", "server_name")),
+                                both(lambda r: r.hub("hub_customer_domain")))
 
 
 def load_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -221,13 +244,13 @@ def load_audit(spark: SparkSession, root: str) -> DataFrame:
     return run.run(feed_a_steps() + feed_b_steps()).select(*AUDIT_COLUMNS)
 
 
-def resume_feed_after_failure(spark: SparkSession, root: str, stop_after: int = 4) -> DataFrame:
-    """Stop feed A after some steps and restart it on the same run folder; returns what the whole run leaves."""
-    stopped = FeedRun.start(spark, root, "resume_feed")
-    stopped.run(feed_a_steps(), max_steps=stop_after)
+def resume_feed_after_failure(spark: SparkSession, root: str, stop_after: int = 10) -> DataFrame:
+    """Stop a run of both feeds after some steps and restart it on the same run folder; returns what the whole run leaves."""
+    stopped, steps = FeedRun.start(spark, root, "resume_feed"), feed_a_steps() + feed_b_steps()
+    stopped.run(steps, max_steps=stop_after)
     tables = Tables(spark, root)
     resumed = FeedRun(spark, tables, tables, stopped.run_root)
-    resumed.run(feed_a_steps())
+    resumed.run(steps)
     return resumed.result()
 
 

@@ -287,7 +287,7 @@ class FeedRun:
 
 # ---------------------------------------------------------------- the two feeds
 
-def _ins_dt(df: DataFrame, params: FeedParams) -> DataFrame:
+def with_insertion_time(df: DataFrame, params: FeedParams) -> DataFrame:
     return df.withColumn("ins_dt", ntz(params.run_ts))
 
 
@@ -331,7 +331,7 @@ def feed_b_steps(params: FeedParams = DEFAULT, repaired: bool = False) -> list[S
         Step("b_server", "B", "hub_server", "append",
              lambda r: feed_b.load_b_server(r.src("b_server"), r.hub("hub_server"), r.params, repaired)),
         Step("b_customer", "B", "hub_customer", "append",
-             lambda r: _ins_dt(feed_b.load_b_customer(r.src("b_customer"), r.hub("hub_customer"), r.params,
+             lambda r: with_insertion_time(feed_b.load_b_customer(r.src("b_customer"), r.hub("hub_customer"), r.params,
                                                       repaired), r.params)),
         Step("b_product", "B", "hub_product", "append",
              lambda r: feed_b.load_b_product(r.remote.read("gl_ref"), r.hub("hub_product"))),

@@ -14,6 +14,7 @@ without reading what others have written, and no id is given out twice. A range
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from tributary.operators.keys import max_id
 from tributary.sources.journal import Journal
 from tributary.sources.schemas import HUB_SCHEMAS, ID_COLUMNS
+from tributary.sources.tables import Tables
 
 BUCKETS = 32
 
@@ -53,6 +55,15 @@ class Hub:
         self.spark, self.root = spark, root.rstrip("/")
         self.versions = Journal(spark, f"{self.root}/versions")
 
+    @classmethod
+    def opened(cls, spark: SparkSession, root: str, given: Tables, names: Sequence[str] = ("hub_customer", "hub_domain")) -> Hub:
+        """The hub at ``root``. A new one starts from the ``given`` tables, which stay where they are."""
+        hub = cls(spark, root)
+        if not hub.latest()[0]:
+            with suppress(HubChanged):
+                hub.publish(0, {t: [Part(given.path(t))] for t in names})
+        return hub
+
     def latest(self) -> tuple[int, dict[str, list[Part]]]:
         """Number and tables of the last published version; 0 and no tables in a new hub."""
         number, entry = self.versions.latest()
@@ -74,6 +85,9 @@ class Hub:
             raise HubChanged(f"version {after + 1} of {self.root} was published by another run")
         return after + 1
 
+    def holds(self, table: str, folder: str) -> bool:
+        return any(p.folder == folder for p in self.latest()[1].get(table, []))
+
     def append(self, table: str, folder: str) -> int:
         """Publish a version with one more folder of rows; a folder that the hub already has is added once."""
         while True:

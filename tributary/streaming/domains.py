@@ -1,11 +1,12 @@
-"""Streaming add-on domain load: each new normalised domain name is emitted once.
+"""Streaming add-on domain load: each new normalised domain name joins the hub once.
 
 Qualifying rows are those of the repaired add-on load; the catalogue and the
 hub are static sides of stream-static joins. ``dropDuplicates`` keeps the
 names already emitted as keyed state in the checkpoint, so a name arriving
 again in a later batch, or after a restart, is not emitted twice. Each batch's
-new names get hub domain ids above every id used before and are written to
-``{out}/batch={id}``; a replayed batch rewrites its own folder.
+new names get ids that the hub has set aside for them, are written to
+``{out}/batch={id}`` and published as part of hub_domain. A batch that is replayed
+after it was published changes nothing; one that was not is written anew.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tributary.functions import norm_key
-from tributary.operators import assign_keys, max_id
+from tributary.operators import assign_keys
 from tributary.plans.params import DEFAULT, FeedParams
+from tributary.sources.hub import Hub
 
 
 def new_domain_names(products: DataFrame, gl_ref: DataFrame, hub_domain: DataFrame,
@@ -40,21 +42,17 @@ def new_domain_rows(spark: SparkSession, out: str) -> DataFrame:
         return spark.createDataFrame([], "domain_id bigint, fqdn string")
 
 
-def start_new_domains(products: DataFrame, gl_ref: DataFrame, hub_domain: DataFrame, out: str,
-                      checkpoint: str, params: FeedParams = DEFAULT, available_now: bool = True) -> StreamingQuery:
+def start_new_domains(products: DataFrame, gl_ref: DataFrame, hub: Hub, out: str, checkpoint: str,
+                      params: FeedParams = DEFAULT, available_now: bool = True) -> StreamingQuery:
     """Start the stream over ``products`` (a streaming DataFrame of user_product rows)."""
-    spark = products.sparkSession
-    base_max = max_id(hub_domain, "domain_id")
-    names = new_domain_names(products, gl_ref, hub_domain, params).dropDuplicates(["fqdn"])
+    names = new_domain_names(products, gl_ref, hub.read("hub_domain"), params).dropDuplicates(["fqdn"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        try:
-            earlier = spark.read.parquet(out).where(F.col("batch") < batch_id)
-            start = max(base_max, max_id(earlier, "domain_id"))
-        except AnalysisException:
-            start = base_max
-        rows = assign_keys(batch.select("fqdn"), "domain_id", start)
-        rows.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        folder = f"{out}/batch={batch_id}"
+        if not hub.holds("hub_domain", folder):
+            rows = assign_keys(batch.select("fqdn"), "domain_id", lambda n: hub.reserve_ids("hub_domain", n))
+            rows.write.mode("overwrite").parquet(folder)
+            hub.append("hub_domain", folder)
 
     writer = names.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

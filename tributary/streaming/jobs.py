@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tributary.session import new_run_dir
+from tributary.sources.hub import Hub
 from tributary.sources.tables import Tables
 from tributary.streaming.accounts import account_latest_state, start_account_latest
 from tributary.streaming.alerts import start_zero_price_alerts
@@ -12,12 +13,12 @@ from tributary.streaming.domains import new_domain_rows, start_new_domains
 from tributary.streaming.source import stored_table_stream
 
 
-def stream_new_domains(spark: SparkSession, root: str) -> DataFrame:
+def stream_new_domains(spark: SparkSession, root: str, hub: str | None = None) -> DataFrame:
+    """Names that add-on products bring to the hub; ``hub`` is the folder of a lasting hub, else a new one is begun."""
     t, run = Tables(spark, root), new_run_dir(spark, "stream_new_domains")
     rows = stored_table_stream(spark, root, "user_product")
-    start_new_domains(rows, t["gl_ref"], t["hub_domain"], f"{run}/hub_domain_added", f"{run}/checkpoint"
-                      ).awaitTermination()
-    return new_domain_rows(spark, f"{run}/hub_domain_added").select("fqdn")
+    start_new_domains(rows, t["gl_ref"], Hub.opened(spark, hub or f"{run}/hub", t), f"{run}/names", f"{run}/checkpoint").awaitTermination()
+    return new_domain_rows(spark, f"{run}/names").select("fqdn")
 
 
 def stream_account_latest(spark: SparkSession, root: str) -> DataFrame:
