@@ -104,7 +104,7 @@ def test_a_second_sync_adds_nothing_however_keys_are_spelt(spark, data_dir):
     begun.publish()
     again = FeedRun(spark, Tables(spark, shouted), hub, new_run_dir(spark, "t_sync_again"))
     added = {r.step: r.rows_written for r in again.run(sync_steps(), strict=True).collect()}
-    assert not any(n for step, n in added.items() if step != "a_customer"), added
+    assert not any(added.values()), added
     assert again.hub("hub_customer").count() == begun.hub("hub_customer").count()
     keys = hub_keys(again)
     assert keys.where("table_name = 'hub_customer' and customer_userid is null").isEmpty()

@@ -10,6 +10,7 @@ from tributary.snapshots import (
     expire_flags, export_snapshot, import_remap, import_snapshot, read_manifest, snapshot_id_for, snapshot_sizes,
 )
 from tributary.snapshots.export import schema_tables
+from tributary.snapshots.retention import DayHistory
 from tributary.sources.schemas import SCHEMA_TABLES
 from tributary.sources.tables import Tables
 
@@ -85,3 +86,21 @@ def test_restore_fails_when_a_count_differs_from_the_manifest(spark, data_dir):
     ).write.parquet(f"{wrong}/_manifest.parquet")
     with pytest.raises(RestoreMismatch, match="hub_domain"):
         import_snapshot(spark, wrong, new_run_dir(spark, "t_mismatch_dest"), exclude_tables=["user_product"])
+
+
+def test_only_the_day_at_the_limit_is_rewritten(spark):
+    # Made-up stamps: two days beyond the limit, both sides of it, kept days, the future and none.
+    run = dt.datetime(2025, 6, 30, 18)
+    stamps = [dt.datetime(2025, 6, 1), dt.datetime(2025, 6, 21, 23), dt.datetime(2025, 6, 22, 17), dt.datetime(2025, 6, 22, 18, 0, 1), dt.datetime(2025, 6, 22, 19),
+              dt.datetime(2025, 6, 23), dt.datetime(2025, 7, 2), None]
+    rows = spark.createDataFrame(list(enumerate(stamps)), "i int, ts timestamp_ntz")
+    history = DayHistory(spark, new_run_dir(spark, "t_days"), "ts")
+    history.add(rows)
+    before = dict(history.folders())
+    unused = history.expire(run, 7)
+    after = dict(history.folders())
+    assert {r.i for r in history.read().collect()} == {r.i for r in expire_flags(rows, "ts", run, 7).where("not expired").collect()} == {3, 4, 5, 6, 7}
+    assert {d for d in after if after[d] != before[d]} == {"2025-06-22"} and set(before) - set(after) == {"2025-06-01", "2025-06-21"}
+    assert set(unused) == set(before.values()) - set(after.values())
+    history.add(rows.where("i = 5"))
+    assert history.read().count() == 6

@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tributary.analytics import clusters, deactivation, matching, profile
+from tributary.operators import max_id
+from tributary.session import new_run_dir
+from tributary.sources.hub import Hub
+from tributary.sources.schemas import HUB_CUSTOMER
 from tributary.sources.tables import Tables
 
 
@@ -30,5 +34,20 @@ def predict_account_deactivation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def match_feed_b_to_hub(spark: SparkSession, root: str) -> DataFrame:
+    """Twins of feed B customers in the hub and among the customers of an earlier hub."""
     t = Tables(spark, root)
-    return matching.match_feed_b_to_hub(t["b_customer"], t["hub_customer"])
+    return matching.match_feed_b_to_hub(t["b_customer"], t["hub_customer"].unionByName(t["hub_customer_prior"], allowMissingColumns=True))
+
+
+def take_over_prior_hub(spark: SparkSession, root: str, hub: str | None = None) -> DataFrame:
+    """Map an earlier hub's customers to the lasting hub in the folder ``hub``, or a new one, and add the parties it lacks."""
+    t, run = Tables(spark, root), new_run_dir(spark, "take_over_prior_hub")
+    current, prior = Hub.opened(spark, hub or f"{run}/hub", t), t["hub_customer_prior"]
+    matching.take_over_customers(prior, current.read("hub_customer"), t["b_customer"]).write.parquet(f"{run}/id_map")
+    id_map = spark.read.parquet(f"{run}/id_map")
+    added = prior.join(id_map.where("not in_hub and prior_id = customer_id"), on="customer_id", how="left_semi")
+    new = spark.createDataFrame([], HUB_CUSTOMER).unionByName(added, allowMissingColumns=True)
+    new.write.parquet(f"{run}/customers")
+    current.reserve_ids("hub_customer", 0, above=max_id(new, "customer_id"))
+    current.append("hub_customer", f"{run}/customers")
+    return id_map

@@ -12,7 +12,6 @@ execution can split skewed keys.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,7 +65,8 @@ def anti_not_in_tuple(left: DataFrame, left_keys: Sequence[Column | str], right:
     only the columns C = P & R can differ: if C is empty that probe is
     rejected, else it is rejected when its C values occur among the R rows.
     All C of one R are checked in a single anti join keyed on (C, values),
-    NULL-safe on the columns outside C.
+    NULL-safe on the columns outside C. The right rows are copied only for the patterns that
+    probes have, so keys without NULLs cost one copy.
 
     ``probe_not_null=True`` states that no probe key is NULL (for example ids
     produced by inner joins); then a NULL-free right side is one plain anti join.
@@ -79,19 +79,13 @@ def anti_not_in_tuple(left: DataFrame, left_keys: Sequence[Column | str], right:
     if not present:
         return out.drop(*ln)
     probe_mask = sum((F.col(c).isNotNull().cast("int") * (1 << i) for i, c in enumerate(ln)), F.lit(0))
+    probes = [(1 << k) - 1] if probe_not_null else [r[0] for r in lk.select(probe_mask.alias("p")).distinct().collect()]
     for r_mask in present:
-        r_cols = [i for i in range(k) if r_mask >> i & 1]
         rows = rk.where(pattern == r_mask)
-        if probe_not_null:
-            # Every probe is non-NULL everywhere, so C = R.
-            subsets = [r_mask] if r_mask else []
-            if not r_mask:
-                out = out.where(F.lit(False))
-        else:
-            subsets = [sum(1 << i for i in s) for n in range(1, len(r_cols) + 1) for s in combinations(r_cols, n)]
-            # C empty: a probe NULL in every column of R cannot differ from those rows.
-            out = out.where((probe_mask.bitwiseAND(F.lit(r_mask))) != 0)
-        if not r_cols:
+        subsets = sorted({p & r_mask for p in probes} - {0})
+        # C empty: a probe NULL in every column of R cannot differ from those rows.
+        out = out.where((probe_mask.bitwiseAND(F.lit(r_mask))) != 0)
+        if not subsets:
             continue
         parts = []
         for c_mask in subsets:

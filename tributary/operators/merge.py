@@ -65,9 +65,9 @@ class Changes:
     inserts: DataFrame      # whole new rows, with ids
 
 
-def merge_changes(target_columns: Sequence[str], plan: MergePlan, id_col: str, value_cols: Sequence[str],
+def merge_changes(target: DataFrame, plan: MergePlan, id_col: str, value_cols: Sequence[str],
                   insert_values: dict[str, Column], start: int | Callable[[int], int], report: str | None = None) -> Changes:
-    """The updates where exactly one gated row applies, and the inserts with new ids after ``start``.
+    """The updates where exactly one gated row applies and brings new values, and the inserts with new ids after ``start``.
 
     Into the new folder ``report`` go ``conflicts.parquet``, the source rows of all conflicts, and
     ``counts.parquet``, the inserted, updated and conflicting rows.
@@ -77,8 +77,8 @@ def merge_changes(target_columns: Sequence[str], plan: MergePlan, id_col: str, v
     scratch_root(plan.gated.sparkSession)
     gated = plan.gated.checkpoint(eager=True)
     per_target = updates_by_target(gated, id_col, value_cols)
-    new_rows = plan.inserts.select(*[insert_values[c].alias(c) if c in insert_values else F.col(c) for c in target_columns if c != id_col])
-    inserts = assign_keys(new_rows, id_col, start).select(*target_columns)
+    new_rows = plan.inserts.select(*[insert_values[c].alias(c) if c in insert_values else F.col(c) for c in target.columns if c != id_col])
+    inserts = assign_keys(new_rows, id_col, start).select(*target.columns)
     if report:
         conflicting = per_target.where("source_rows > 1").select(id_col)
         gated.join(conflicting, on=id_col, how="left_semi").write.parquet(f"{report}/conflicts.parquet")
@@ -86,7 +86,9 @@ def merge_changes(target_columns: Sequence[str], plan: MergePlan, id_col: str, v
             inserts.select(F.lit("inserted").alias("action")))
         counts = actions.agg(*[F.count_if(F.col("action") == a).alias(a) for a in ("inserted", "updated", "conflicting")])
         counts.unpivot([], list(counts.columns), "action", "row_count").write.parquet(f"{report}/counts.parquet")
-    return Changes(per_target.where("source_rows = 1").select(id_col, "new"), inserts)
+    old = target.select(id_col, F.struct(*value_cols).alias("old"))
+    updates = per_target.where("source_rows = 1").join(old, on=id_col).where(~F.col("new").eqNullSafe(F.col("old"))).select(id_col, "new")
+    return Changes(updates.checkpoint(eager=True), inserts)
 
 
 def apply_changes(target: DataFrame, changes: Changes, id_col: str, value_cols: Sequence[str]) -> DataFrame:
@@ -101,5 +103,5 @@ def apply_changes(target: DataFrame, changes: Changes, id_col: str, value_cols:
 def apply_merge(target: DataFrame, plan: MergePlan, id_col: str, value_cols: Sequence[str],
                 insert_values: dict[str, Column], report: str | None = None) -> DataFrame:
     """The whole next state: target rows, updated where exactly one gated row applies, plus inserts with new ids."""
-    changes = merge_changes(target.columns, plan, id_col, value_cols, insert_values, max_id(target, id_col), report)
+    changes = merge_changes(target, plan, id_col, value_cols, insert_values, max_id(target, id_col), report)
     return apply_changes(target, changes, id_col, value_cols)

@@ -32,6 +32,35 @@ def hub_status_drift(userfile: DataFrame, hub_customer: DataFrame) -> DataFrame:
             .select("customer_id", "customer_userid", "export_group_id", "last_change"))
 
 
+def unlinked_products(user_product: DataFrame, userfile: DataFrame, gl_ref: DataFrame, hub_customer: DataFrame,
+                      params: FeedParams = DEFAULT) -> DataFrame:
+    """Active add-on products that the product-link load drops, with the first reason that applies.
+
+    ``customer``: the hub lacks the account, however it's spelt; ``spelling``: it has it, but not as given;
+    ``group``: the group isn't active; ``account``: no account row is active or without a status;
+    ``catalogue``: the group's active catalogue doesn't describe the product.
+    """
+    sold = user_product.where(F.col("status_rec") == "A").select("export_group_id", "userid", "acct_code").distinct()
+    account = {"export_group_id": F.col("export_group_id"), "userid": F.col("userid")}
+    held = hub_customer.select(F.col("export_group_id"), F.col("customer_userid").alias("userid"))
+    live = userfile.where((F.col("acct_status") == "A") | F.nullif("acct_status", F.lit("")).isNull())
+    offered = gl_ref.where((F.col("status_rec") == "A") & F.col("product_type_desc").isNotNull())
+
+    def marked(rows: DataFrame, mark: str, keys: dict, found: DataFrame) -> DataFrame:
+        """``rows`` with whether ``found`` holds their keys."""
+        found = found.select(*[F.col(c).alias(f"{mark}_{i}") for i, c in enumerate(found.columns)]).distinct().withColumn(mark, F.lit(True))
+        same = [k == F.col(f"{mark}_{i}") for i, k in enumerate(keys.values())]
+        return rows.join(found, reduce(lambda a, b: a & b, same), "left").select(*rows.columns, F.coalesce(mark, F.lit(False)).alias(mark))
+
+    rows = marked(sold, "known", {c: norm_key(c) for c in account}, held.select(*[norm_key(c).alias(c) for c in account]))
+    rows = marked(marked(rows, "exact", account, held), "live", account, live.select(*account))
+    rows = marked(rows, "offered", {"export_group_id": F.col("export_group_id"), "code": F.lower("acct_code")},
+                  offered.select("export_group_id", F.lower("acct_code").alias("code")))
+    reason = (F.when(~F.col("known"), "customer").when(~F.col("exact"), "spelling")
+              .when(~F.col("export_group_id").isin(*params.active_groups), "group").when(~F.col("live"), "account").when(~F.col("offered"), "catalogue"))
+    return rows.select("export_group_id", "userid", "acct_code", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 def server_impact(servers: DataFrame, product_links: DataFrame, domain_links: DataFrame) -> DataFrame:
     """What an outage of each server would hit: customers, their products there, and all their domains.
 
@@ -248,3 +277,20 @@ LEFT JOIN links l ON l.server_name = s.server_name
 LEFT JOIN domains d ON d.customer_id = l.customer_id
 GROUP BY s.server_name
 """
+
+UNLINKED_PRODUCTS_SQL = f"""
+WITH hub AS ({feed_a.LOAD_A_CUSTOMER_SQL}),
+sold AS (SELECT DISTINCT export_group_id, userid, acct_code FROM user_product WHERE status_rec = 'A')
+SELECT * FROM (
+  SELECT p.*, CASE
+    WHEN NOT EXISTS (SELECT 1 FROM hub h WHERE trim(lower(h.customer_userid)) = trim(lower(p.userid)) AND trim(lower(h.export_group_id)) = trim(lower(p.export_group_id)))
+      THEN 'customer'
+    WHEN NOT EXISTS (SELECT 1 FROM hub h WHERE h.customer_userid = p.userid AND h.export_group_id = p.export_group_id) THEN 'spelling'
+    WHEN p.export_group_id NOT IN ('eg101', 'eg102', 'eg103', 'eg104', 'eg105') THEN 'group'
+    WHEN NOT EXISTS (SELECT 1 FROM userfile u WHERE u.userid = p.userid AND u.export_group_id = p.export_group_id
+                     AND (u.acct_status = 'A' OR nullif(u.acct_status, '') IS NULL)) THEN 'account'
+    WHEN NOT EXISTS (SELECT 1 FROM gl_ref g WHERE g.export_group_id = p.export_group_id AND g.status_rec = 'A'
+                     AND lower(g.acct_code) = lower(p.acct_code) AND g.product_type_desc IS NOT NULL) THEN 'catalogue' END AS reason
+  FROM sold p) r
+WHERE reason IS NOT NULL
+"""

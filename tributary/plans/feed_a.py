@@ -156,7 +156,7 @@ def customer_changes(userfile: DataFrame, dealers: DataFrame, subchannels: DataF
     """
     accounts = userfile.distinct() if repaired else userfile
     plan = plan_customer_merge(customer_source(accounts, dealers, subchannels), hub_customer, params, repaired)
-    return merge_changes(hub_customer.columns, plan, "customer_id", MERGE_VALUES, {"ins_dt": ntz(params.run_ts)}, start, report)
+    return merge_changes(hub_customer, plan, "customer_id", MERGE_VALUES, {"ins_dt": ntz(params.run_ts)}, start, report)
 
 
 def load_a_customer(userfile: DataFrame, dealers: DataFrame, subchannels: DataFrame, hub_customer: DataFrame,

@@ -8,6 +8,7 @@ so their rows get surrogate ids and are read back from the written output.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions import ntz
 from tributary.plans import checks, feed_a, feed_b, reports
+from tributary.plans.history import replay_days
 from tributary.plans.params import DEFAULT
 from tributary.plans.runner import FeedRun, feed_a_steps, feed_b_steps, steps_named
 from tributary.plans.sync import hub_keys, sync_steps
@@ -104,6 +106,14 @@ def customer_change_log(spark: SparkSession, root: str, log: str | None = None)
     return spark.read.parquet(added).drop("run_ts")
 
 
+def customer_history(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """All versions of each customer over the ``days`` up to the run day, merged day by day."""
+    t, run = Tables(spark, root), new_run_dir(spark, "customer_history")
+    last = DEFAULT.run_ts.date()
+    return replay_days(t["userfile"], t["dealers"], t["subchannels"], Hub.opened(spark, f"{run}/hub", t),
+                       [last - dt.timedelta(days=k) for k in range(days - 1, -1, -1)], run)
+
+
 def load_a_customer_counts(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return checks.customer_merge_counts(t["userfile"], t["dealers"], t["subchannels"], t["hub_customer"])
@@ -311,6 +321,13 @@ def new_accounts_not_in_hub(spark: SparkSession, root: str) -> DataFrame:
     return checks.new_accounts_not_in_hub(t["userfile"], t["hub_customer"])
 
 
+def unlinked_products(spark: SparkSession, root: str) -> DataFrame:
+    """Active add-on products that feed A links to no customer, each with the reason."""
+    t = Tables(spark, root)
+    hub = _run(spark, root, "unlinked_products", feed_a_steps(), "a_customer").hub("hub_customer")
+    return checks.unlinked_products(t["user_product"], t["userfile"], t["gl_ref"], hub)
+
+
 def hub_domain_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return checks.hub_domain_duplicates(Tables(spark, root)["hub_domain"])
 

@@ -35,11 +35,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tributary.functions import ntz
-from tributary.operators import Changes, apply_changes, assign_keys, max_id
+from tributary.operators import Changes, assign_keys, max_id
 from tributary.plans import feed_a, feed_b
 from tributary.plans.params import DEFAULT, FeedParams
 from tributary.session import new_run_dir
-from tributary.sources.hub import Hub, Part, bucket_of, read_parts
+from tributary.sources.hub import Hub, Part, merged_parts, read_parts, write_merge
 from tributary.sources.journal import Journal
 from tributary.sources.remote import RemoteSource
 from tributary.sources.schemas import HUB_SCHEMAS, ID_COLUMNS
@@ -76,10 +76,7 @@ class Output:
 
     def after(self, parts: list[Part]) -> list[Part]:
         """The table's folders with this step's rows."""
-        if self.mode == "append":
-            return [*parts, Part(self.path)]
-        kept = [p for p in parts if p.bucket is not None and p.bucket not in self.replaced]
-        return kept + [Part(f"{self.path}/bucket={b}", b) for b in self.buckets]
+        return [*parts, Part(self.path)] if self.mode == "append" else merged_parts(parts, self.path, self.buckets, self.replaced)
 
 
 class StepFailed(RuntimeError):
@@ -242,14 +239,7 @@ class FeedRun:
 
     def _merge(self, table: str, changes: Changes, path: str) -> tuple[Output, int]:
         """Rewrite the buckets with changed rows, and rows that are in no bucket yet; returns how many rows change or are new."""
-        id_col, parts = ID_COLUMNS[table], self.parts(table)
-        changed = {b: n for b, n in changes.updates.groupBy(bucket_of(id_col)).count().collect()}
-        old = self._rows(table, [p for p in parts if p.bucket is None or p.bucket in changed])
-        rows = apply_changes(old, changes, id_col, changes.updates.schema["new"].dataType.names)
-        # One bucket may outgrow a task, so adaptive execution may split it.
-        rows.withColumn("bucket", bucket_of(id_col)).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
-        written = self.spark.read.schema(T.StructType([*HUB_SCHEMAS[table], T.StructField("bucket", T.IntegerType())])).parquet(path)
-        buckets = sorted(r["bucket"] for r in written.select("bucket").distinct().collect())
+        buckets, changed = write_merge(table, self.parts(table), lambda parts: self._rows(table, parts), changes, path)
         return Output("merge", path, buckets, sorted(changed)), sum(changed.values()) + changes.inserts.count()
 
     def new_report(self, step: str) -> str:

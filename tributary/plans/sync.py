@@ -60,7 +60,7 @@ def customer_changes(r: FeedRun, userfile: DataFrame, dealers: DataFrame, subcha
     source = feed_a.customer_source(userfile.distinct(), dealers, subchannels)
     plan = feed_a.plan_customer_merge(source, hub_customer, r.params, repaired=True)
     plan.inserts = once(plan.inserts, "customer_userid", "export_group_id")
-    return merge_changes(HUB_SCHEMAS["hub_customer"].fieldNames(), plan, "customer_id", feed_a.MERGE_VALUES,
+    return merge_changes(hub_customer, plan, "customer_id", feed_a.MERGE_VALUES,
                          {"ins_dt": ntz(r.params.run_ts)}, r.new_ids("hub_customer"), r.new_report("customers"))
 
 

@@ -66,12 +66,12 @@ def latest_as_of(history: DataFrame, keys: Sequence[str], ts_col: str, as_of: dt
     Rows with no stamp, or a later one, are left out. Distinct rows sharing the
     latest stamp all stay. The latest stamp per key is a partially aggregated
     maximum joined back on (key, stamp), so one key with a huge history is
-    neither gathered into one window task nor one join partition.
+    neither gathered into one window task nor one join partition. Only the rows
+    that remain are compared for repeats.
     """
     h = history.where(F.col(ts_col).isNotNull() & (F.col(ts_col) <= ntz(as_of)))
-    h = h.distinct()
     latest = h.groupBy(*keys).agg(F.max(ts_col).alias(ts_col))
-    return h.join(latest, on=[*keys, ts_col], how="left_semi").select(*history.columns)
+    return h.join(latest, on=[*keys, ts_col], how="left_semi").select(*history.columns).distinct()
 
 
 def export_as_of(spark: SparkSession, history: DataFrame, schema: str, table: str, keys: Sequence[str],

@@ -13,13 +13,13 @@ without reading what others have written, and no id is given out twice. A range
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from tributary.operators.keys import max_id
+from tributary.operators import Changes, apply_changes, max_id
 from tributary.sources.journal import Journal
 from tributary.sources.schemas import HUB_SCHEMAS, ID_COLUMNS
 from tributary.sources.tables import Tables
@@ -44,6 +44,26 @@ def read_parts(spark: SparkSession, table: str, parts: Sequence[Part]) -> DataFr
     return spark.read.schema(schema).parquet(*[p.folder for p in parts]) if parts else spark.createDataFrame([], schema)
 
 
+def write_merge(table: str, parts: Sequence[Part], read: Callable[[Sequence[Part]], DataFrame], changes: Changes, path: str) -> tuple[list[int], dict[int, int]]:
+    """Write a table's changed buckets anew below ``path``, with the rows that are in no bucket yet and the new ones.
+
+    Returns the buckets written, and how many rows change in each bucket that they replace.
+    """
+    id_col = ID_COLUMNS[table]
+    changed = {b: n for b, n in changes.updates.groupBy(bucket_of(id_col)).count().collect()}
+    old = read([p for p in parts if p.bucket is None or p.bucket in changed])
+    rows = apply_changes(old, changes, id_col, changes.updates.schema["new"].dataType.names)
+    # One bucket may outgrow a task, so adaptive execution may split it.
+    rows.withColumn("bucket", bucket_of(id_col)).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+    written = rows.sparkSession.read.schema(T.StructType([*HUB_SCHEMAS[table], T.StructField("bucket", T.IntegerType())])).parquet(path)
+    return sorted(r["bucket"] for r in written.select("bucket").distinct().collect()), changed
+
+
+def merged_parts(parts: Sequence[Part], path: str, written: Sequence[int], replaced: Collection[int]) -> list[Part]:
+    """A table's folders after a merge: the new ones, and those of the buckets that it left alone."""
+    return [p for p in parts if p.bucket is not None and p.bucket not in replaced] + [Part(f"{path}/bucket={b}", b) for b in written]
+
+
 class HubChanged(RuntimeError):
     """Another run has published a version since this one began."""
 
@@ -100,11 +120,11 @@ class Hub:
             except HubChanged:
                 continue
 
-    def reserve_ids(self, table: str, n: int) -> int:
-        """Set ``n`` new ids aside; returns the number before the first of them."""
+    def reserve_ids(self, table: str, n: int, above: int = 0) -> int:
+        """Set ``n`` new ids aside, all larger than ``above``; returns the number before the first of them."""
         ledger = Journal(self.spark, f"{self.root}/ids/{table}")
         while True:
             number, entry = ledger.latest()
-            last = entry["last"] if entry else max_id(self.read(table), ID_COLUMNS[table])
+            last = max(above, entry["last"] if entry else max_id(self.read(table), ID_COLUMNS[table]))
             if ledger.add(number + 1, {"first": last + 1, "last": last + n}):
                 return last

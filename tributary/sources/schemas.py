@@ -55,6 +55,8 @@ CUSTOMER_COLUMNS = ("customer_userid", "export_group_id", "status", "company", "
                     "address1", "address2", "city", "state", "country", "zip", "phone", "fax", "email",
                     "id_channel", "id_subchannel", "reseller")
 HUB_CUSTOMER = _schema(T.StructField("customer_id", LONG), _text(*CUSTOMER_COLUMNS), T.StructField("ins_dt", TS))
+HUB_CUSTOMER_PRIOR = _schema(T.StructField("customer_id", LONG), _text("customer_userid", "export_group_id", "status", "company", "first_name",
+                                                                       "last_name", "address1", "city", "zip", "phone"), T.StructField("ins_dt", TS))
 HUB_DOMAIN = _schema(T.StructField("domain_id", LONG), _text("fqdn"))
 HUB_SERVER = _schema(T.StructField("server_id", LONG), _text("export_group_id", "server_name", "host_name"),
                      T.StructField("p_function", INT), _text("os"))
@@ -77,7 +79,7 @@ HUB_SCHEMAS: dict[str, T.StructType] = {
     "hub_product": HUB_PRODUCT, "hub_cust_prod": HUB_CUST_PROD, "hub_customer_domain": HUB_CUSTOMER_DOMAIN,
     "hub_cust_prod_domain": HUB_CUST_PROD_DOMAIN,
 }
-ALL_SCHEMAS: dict[str, T.StructType] = {**SOURCE_SCHEMAS, **HUB_SCHEMAS}
+ALL_SCHEMAS: dict[str, T.StructType] = {**SOURCE_SCHEMAS, **HUB_SCHEMAS, "hub_customer_prior": HUB_CUSTOMER_PRIOR}
 
 # Which surrogate id column each dimension owns.
 ID_COLUMNS = {"hub_customer": "customer_id", "hub_domain": "domain_id", "hub_server": "server_id",

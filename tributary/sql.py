@@ -55,6 +55,7 @@ def reference_sql() -> dict[str, str]:
         "report_channels": reports.REPORT_CHANNELS_SQL,
         "account_channels": reports.ACCOUNT_CHANNELS_SQL,
         "accounts_without_dealer": reports.ACCOUNTS_WITHOUT_DEALER_SQL,
+        "unlinked_products": checks.UNLINKED_PRODUCTS_SQL,
         "server_impact": checks.SERVER_IMPACT_SQL,
         "hub_status_drift": checks.HUB_STATUS_DRIFT_SQL,
         "new_accounts_not_in_hub": checks.NEW_ACCOUNTS_NOT_IN_HUB_SQL,
