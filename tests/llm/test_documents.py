@@ -39,6 +39,23 @@ def test_a_text_heavier_than_a_shard_is_split(spark):
     assert len(sizes) == 4 and max(sizes) < 1.1 * min(sizes)
 
 
+def test_other_texts_beside_a_heavy_one_stay_together(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "SLOTS", 1)               # every text in the slot of the heavy one
+    rows = [(i, "the same text", "a") for i in range(2000)] + [(3000 + i, f"text {i % 3}", "a") for i in range(30)]
+    shards = defaultdict(set)
+    for r in sharding.shard_records(documents(spark, rows), shards=4).collect():
+        shards[r.text_crc32].add(r.shard)
+    assert sorted(map(len, shards.values())) == [1, 1, 1, 4]
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    names = ["_copy", "_copies", "_id", "_row", "_marked", "_own", "row", "own", "part", "size", "record", "kept", "text_hash", "marked"]
+    given = documents(spark, [(i, prose(i, 60), "a") for i in range(20)]).drop("shard").withColumns({n: F.lit(n) for n in names})
+    for stage in (mixing.mixed, neardup.without_near_duplicates, sharding.with_shard):
+        got = stage(given)
+        assert got.columns[: len(given.columns)] == given.columns and got.where(" and ".join(f"{n} = '{n}'" for n in names)).count() == 20
+
+
 def test_rebalancing_moves_few_slots_and_versions_stay_readable(spark, tmp_path):
     sizes = {(s, -1): 100 for s in range(400)}
     old = sharding.SlotMap(1, 4, {k: k[0] % 4 for k in sizes}).rebalanced(sizes)

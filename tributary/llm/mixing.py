@@ -119,7 +119,8 @@ def mixed(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), passes: in
     """The documents as often as the mix takes them, every column kept.
 
     A document of which the mix takes 2.3 times its words comes twice, and a third time with a
-    probability of 0.3 that a hash of its id decides. Documents without words are left out.
+    probability of 0.3 that a hash of its id decides. NULL, empty and blank texts are left out. Repeated rows come
+    equally often, as the one of them that the mix takes most.
     """
     share = F.col("taken") / F.col("size")
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 30)) / float(1 << 30)
@@ -127,9 +128,6 @@ def mixed(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), passes: in
               .select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"),
                       (F.floor(share) + F.when(chance < share - F.floor(share), 1).otherwise(0)).cast("int").alias("_copies"))
               .groupBy("_id", "_source", "_size").agg(F.max("_copies").alias("_copies")).where("_copies > 0"))
-    size = F.regexp_count("text", F.lit(WORD)).cast("long")
-    return (documents.withColumn("_own", size)
-            .join(copies, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
-                  & (F.col("_own") == F.col("_size")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*(documents[c] for c in documents.columns)))
+    rows = documents.select(F.struct("*").alias("own"), F.regexp_count("text", F.lit(WORD)).cast("long").alias("size"))
+    return (rows.join(copies, F.col("own.doc_id").eqNullSafe(F.col("_id")) & F.col("own.source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")))
+            .select("own", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("own.*"))

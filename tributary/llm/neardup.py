@@ -195,11 +195,11 @@ def without_near_duplicates(documents: DataFrame, words: int = 5, percent: int =
     Rows are told apart by id and text, so NULL and repeated ids cost no other text its place. Rows without words all stay.
     """
     row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text"))
-    rows = documents.withColumn("_row", row)
-    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), words, percent).where("n_shingles > 0")
-    marked = stored(found.groupBy(F.col("doc_id").alias("_marked")).agg(F.first("kept").alias("_kept"), F.count("*").alias("n"))
-                    .where("not _kept or n > 1").drop("n"), "near-duplicates")
-    repeated = stored(marked.where("_kept"), "repeated-rows")
-    left = rows.join(marked, F.col("_row") == F.col("_marked"), "left_anti")
-    once = rows.join(repeated, F.col("_row") == F.col("_marked"), "left_semi").dropDuplicates(["_row"])
-    return left.unionByName(once).drop("_row")
+    rows = documents.select(F.struct("*").alias("own"), row.alias("row"))
+    found = near_duplicates(rows.select(F.col("row").alias("doc_id"), "own.text"), words, percent).where("n_shingles > 0")
+    marked = stored(found.groupBy(F.col("doc_id").alias("marked")).agg(F.first("kept").alias("kept"), F.count("*").alias("n"))
+                    .where("not kept or n > 1").drop("n"), "near-duplicates")
+    repeated = stored(marked.where("kept"), "repeated-rows")
+    left = rows.join(marked, F.col("row") == F.col("marked"), "left_anti")
+    once = rows.join(repeated, F.col("row") == F.col("marked"), "left_semi").dropDuplicates(["row"])
+    return left.unionByName(once).select("own.*")
