@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
+from pyspark.sql import Observation, functions as F
 
 from tributary.analytics import (
     approx_domains_per_group, approx_products_per_account, domain_owner_clusters, predict_account_deactivation,
@@ -92,3 +93,15 @@ def test_deactivation_model_ranks_held_out_accounts(spark, data_dir):
         assert scored["score"].between(0, 1).all()
         assert scored["userid"].str[-1].isin(["0", "1"]).all()
         assert _auc(scored) >= 0.70, scale
+
+
+def test_deactivation_model_scores_after_an_observed_query(spark):
+    counted = Observation()
+    spark.range(3).observe(counted, F.count(F.lit(1)).alias("rows")).collect()
+    assert counted.get == {"rows": 3}
+    made_up = [(f"u{i}", "g", "D" if i % 3 else "A", f"plan{i % 3}") for i in range(40)]
+    userfile = spark.createDataFrame(made_up, "userid string, export_group_id string, acct_status string, plancode string")
+    for column in ("reseller", "country", "email", "phone", "domain"):
+        userfile = userfile.withColumn(column, F.lit(None).cast("string"))
+    assert predict_account_deactivation(userfile).count() == 8
+    assert all(0 <= r["score"] <= 1 for r in predict_account_deactivation(userfile).collect())

@@ -5,18 +5,22 @@ exact repeats count once. Accounts whose userid ends in 0 or 1 are held out
 for scoring; the rest train the model. Features are categorical attributes
 (lower-cased plan and dealer, country) and presence flags (email, phone,
 dealer); status columns and change stamps are not used. Training and scoring
-are Spark ML stages, distributed over the account table.
+are Spark ML stages, distributed over the account table. The fitted model is written
+to the run folder and scores as read back: in memory it holds its training summary, and
+with that the session, which cannot be sent to tasks once it has observed a query.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tributary.session import new_run_dir
+
 CATEGORIES = ["plan", "dealer", "country", "group"]
 FLAGS = ["no_email", "no_phone", "no_dealer", "no_plan", "no_domain"]
 
@@ -53,7 +57,8 @@ def predict_account_deactivation(userfile: DataFrame) -> DataFrame:
                             handleInvalid="keep"),
               VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORIES] + FLAGS, outputCol="features"),
               LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)]
-    model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(test)
+    path = new_run_dir(userfile.sparkSession, "deactivation_model")
+    Pipeline(stages=stages).fit(train).save(path)
+    scored = PipelineModel.load(path).transform(test)
     return scored.select("userid", "export_group_id", "label",
                          vector_to_array("probability")[1].cast("double").alias("score"))
