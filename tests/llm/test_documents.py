@@ -6,6 +6,7 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -204,6 +205,31 @@ def test_repeated_passages_are_found_with_their_first_place(spark):
     assert {(r.kept_doc_id, r.kept_paragraph) for r in got} == {(1, 1)}
 
 
+def test_groups_in_one_stream_keep_all_links_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "BLOCK_SHINGLES", 150)     # the larger groups take several blocks
+    rows, sets = [], {}
+    for group in range(40):
+        words = prose(group // 2, 60).split()               # every other group has the texts of the one before
+        for k in range(2 + group % 5):
+            text = " ".join(words[k:] + prose(100 + k, k).split()) if k % 3 else " ".join(words + [f"end{group}", str(k)])
+            (_, (found,)), = neardup.shingle_sets(pa.array([text]), 2)
+            rows.append((neardup.set_id(found), group, len(found), text))
+            sets[group, rows[-1][0]] = set(found.tolist())
+    members = neardup.in_blocks(spark.createDataFrame(rows, "node long, root long, n_shingles long, text string"))
+    got = {tuple(sorted(r)) for r in neardup.links_between(members, 2, 80).collect()}
+    alike = lambda x, y: 100 * len(x & y) >= 80 * len(x | y)
+    expected = {(a, b) for (g, a), x in sets.items() for (h, b), y in sets.items() if g == h and a < b and alike(x, y)}
+
+    def classes(links):
+        root = {n: n for _, n in sets}
+        for _ in root:
+            for a, b in links:
+                root[a] = root[b] = min(root[a], root[b])
+        return root
+
+    assert got <= expected and got and classes(got) == classes(expected)
+
+
 def test_passages_over_several_lines_and_inside_longer_ones_are_found(spark):
     passage = prose(60, 50).split()
     joined, broken = " ".join(passage), "\n".join(" ".join(passage[k: k + 17]) for k in range(0, 50, 17))

@@ -53,30 +53,33 @@ def set_id(shingle_set: np.ndarray) -> int:
     return int(mix(np.array([total], U64)).view(np.int64)[0])
 
 
-def signed(documents: DataFrame, words: int, banding: Banding) -> DataFrame:
-    """(doc_id, n_shingles, node, collections); texts without words have no node."""
+def signatures(texts: pa.Array, words: int, banding: Banding) -> Iterator[tuple[int, pa.Array, pa.Array, pa.Array]]:
+    """Yield (first row, n_shingles, node, collections) block by block; texts without words have no node."""
     n = banding.collections * banding.rows
     seeds = mix(np.arange(1, 2 * n + 1, dtype=U64))
     flips, factors = seeds[:n], seeds[n:] | U64(1)
+    for row, sets in shingle_sets(texts, words):
+        sizes = np.array([len(s) for s in sets])
+        full = np.flatnonzero(sizes)
+        keys = np.zeros((len(full), banding.collections), U64)
+        if len(full):
+            every = np.concatenate(sets)
+            first = np.concatenate([[0], np.cumsum(sizes[full])[:-1]])
+            for k in range(n):
+                least = np.minimum.reduceat((every ^ flips[k]) * factors[k], first)
+                keys[:, k // banding.rows] = joined(keys[:, k // banding.rows], least)
+        nodes = [set_id(s) if len(s) else None for s in sets]
+        where = np.concatenate([[0], np.cumsum(np.where(sizes > 0, banding.collections, 0))]).astype(np.int32)
+        yield (row, pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
+               pa.ListArray.from_arrays(pa.array(where), pa.array(keys.ravel().view(np.int64))))
+
 
+def signed(documents: DataFrame, words: int, banding: Banding) -> DataFrame:
+    """(doc_id, n_shingles, node, collections); texts without words have no node."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, sets in shingle_sets(batch.column(1), words):
-                sizes = np.array([len(s) for s in sets])
-                full = np.flatnonzero(sizes)
-                keys = np.zeros((len(full), banding.collections), U64)
-                if len(full):
-                    every = np.concatenate(sets)
-                    first = np.concatenate([[0], np.cumsum(sizes[full])[:-1]])
-                    for k in range(n):
-                        least = np.minimum.reduceat((every ^ flips[k]) * factors[k], first)
-                        keys[:, k // banding.rows] = joined(keys[:, k // banding.rows], least)
-                nodes = [set_id(s) if len(s) else None for s in sets]
-                where = np.concatenate([[0], np.cumsum(np.where(sizes > 0, banding.collections, 0))]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, len(sets)), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(where), pa.array(keys.ravel().view(np.int64)))],
-                    ["doc_id", "n_shingles", "node", "collections"])
+            for row, *found in signatures(batch.column(1), words, banding):
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(found[0])), *found], ["doc_id", "n_shingles", "node", "collections"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(
@@ -90,11 +93,16 @@ def tensored_keys(collections: int) -> Column:
         F.sequence(i + 1, F.lit(collections - 1)), lambda j: pair(i, j))))
 
 
-def candidate_groups(sets: DataFrame, keys: Column) -> DataFrame:
-    """(node, root): sets that share a table key, directly or through others, have one root."""
+def key_links(sets: DataFrame, keys: Column) -> DataFrame:
+    """(a, b): every set and the smallest one that shares a table key with it."""
     keyed = sets.select("node", F.explode(keys).alias("key"))
     leader = F.min("node").over(Window.partitionBy("key").orderBy("node").rowsBetween(Window.unboundedPreceding, 0))
-    return components(keyed.select(F.col("node").alias("a"), leader.alias("b")).where("a <> b").distinct())
+    return keyed.select(F.col("node").alias("a"), leader.alias("b")).where("a <> b").distinct()
+
+
+def candidate_groups(sets: DataFrame, keys: Column) -> DataFrame:
+    """(node, root): sets that share a table key, directly or through others, have one root."""
+    return components(key_links(sets, keys))
 
 
 def links_within(left: list[tuple[int, np.ndarray]], right: list[tuple[int, np.ndarray]] | None, percent: int) -> list[tuple[int, int]]:
@@ -104,6 +112,11 @@ def links_within(left: list[tuple[int, np.ndarray]], right: list[tuple[int, np.n
     the sizes differ too much, or the sets' parity bits differ in more places than similar sets could.
     """
     items = left + (right or [])
+    if right is None and len(items) == 2:               # most groups are pairs
+        (a, s), (b, t) = items
+        least, most = sorted((len(s), len(t)))
+        similar = 100 * least >= percent * most and (100 + percent) * len(np.intersect1d(s, t, assume_unique=True)) >= percent * (least + most)
+        return [(a, b)] if similar else []
     sizes = np.array([len(s) for _, s in items], np.int64)
     order = np.argsort(sizes, kind="stable")
     items, sizes, side = [items[i] for i in order], sizes[order], order >= len(left)
@@ -137,34 +150,55 @@ def links_within(left: list[tuple[int, np.ndarray]], right: list[tuple[int, np.n
 
 
 def exact_links(documents: DataFrame, sets: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
-    """(a, b): links between different sets, compared in full, that join all similar ones.
+    """(a, b): links between different sets, compared in full, that join all similar ones."""
+    wanted = in_blocks(sets.join(groups, "node").select("node", "root", "n_shingles", F.col("doc_id").alias("_doc")))
+    return links_between(documents.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("_doc"))), words, percent)
+
+
+def in_blocks(members: DataFrame) -> DataFrame:
+    """The members (node, root, n_shingles, ...) of all groups of two or more, and the block of its group that each is in.
 
     A group of candidates is dealt out to blocks of about ``BLOCK_SHINGLES`` shingles. Each pair of its
     blocks meets in one task, so no group is too large for a task.
     """
-    member = sets.join(groups, "node").select("node", "root", "n_shingles", F.col("doc_id").alias("_doc"))
-    blocks = (member.groupBy("root").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"), F.count("*").alias("n"))
+    blocks = (members.groupBy("root").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"), F.count("*").alias("n"))
               .where("n > 1").drop("n"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    return members.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+
+
+def links_between(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """(a, b): links that join all similar sets of each group, from the texts (node, root, blocks, block, text) of its members.
+
+    Groups are many and mostly small, so a task takes its groups one after another from one sorted stream.
+    """
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
                         lambda k: F.struct(F.least(k, "block").alias("x"), F.greatest(k, "block").alias("y")))
-    wanted = member.join(blocks, "root").withColumn("block", own)
-    texts = documents.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("_doc")))
     dealt = texts.withColumn("pair", F.explode(pairs)).select("root", "pair.x", "pair.y", "block", "node", "text")
 
-    def compare(table: pa.Table) -> pa.Table:
-        sides: dict[int, dict[int, np.ndarray]] = {}
-        for batch in table.to_batches():
-            for row, found in shingle_sets(batch.column("text"), words):
-                for k, s in enumerate(found, row):
-                    node, block = batch.column("node")[k].as_py(), batch.column("block")[k].as_py()
-                    if len(s) and set_id(s) == node:        # another text under a repeated id is not this set
-                        sides.setdefault(block, {})[node] = s
-        x, y = table["x"][0].as_py(), table["y"][0].as_py()
-        found = links_within(list(sides.get(x, {}).items()), None if x == y else list(sides.get(y, {}).items()), percent)
-        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
-
-    return dealt.groupBy("root", "x", "y").applyInArrow(compare, "a long, b long")
+    def links(group: tuple[int, int, int], sides: dict[int, dict[int, np.ndarray]]) -> list[tuple[int, int]]:
+        _, x, y = group
+        return links_within(list(sides.get(x, {}).items()), None if x == y else list(sides.get(y, {}).items()), percent)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, sides = None, {}
+        for batch in batches:
+            found = []
+            keys = list(zip(*(batch.column(c).to_pylist() for c in ("root", "x", "y"))))
+            blocks, nodes = batch.column("block").to_pylist(), batch.column("node").to_pylist()
+            for row, sets in shingle_sets(batch.column("text"), words):
+                for k, s in enumerate(sets, row):
+                    if keys[k] != group:
+                        found += links(group, sides) if group else []
+                        group, sides = keys[k], {}
+                    if len(s) and set_id(s) == nodes[k]:        # another text under a repeated id is not this set
+                        sides.setdefault(blocks[k], {})[nodes[k]] = s
+            yield linked(found)
+        yield linked(links(group, sides) if group else [])
+
+    def linked(found: list[tuple[int, int]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([pair[k] for pair in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    return dealt.repartition("root", "x", "y").sortWithinPartitions("root", "x", "y").mapInArrow(compare, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, banding: Banding = Banding()) -> DataFrame:

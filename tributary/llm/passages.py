@@ -14,19 +14,22 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.window import Window
 
 from tributary.llm.components import components
-from tributary.llm.neardup import Banding, candidate_groups, exact_links, signed
+from tributary.llm.neardup import Banding, in_blocks, key_links, links_between, signatures
 from tributary.llm.storage import stored
 from tributary.llm.substrings import in_order
 from tributary.llm.words import U64, joined, lowered, span_hashes, text_blocks, word_spans
 
 GRAM = 8
+BANDS_AT_ONCE = 8
 MOST = U64(2**64 - 1)
 
 
@@ -89,8 +92,11 @@ def line_starts(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> tu
     return np.searchsorted(starts, at), begin
 
 
-def blocks(texts: DataFrame, min_words: int) -> DataFrame:
-    """(place, start, stop, text) of all paragraphs and pieces; start and stop count the text's words."""
+def blocks(texts: DataFrame, min_words: int, words: int, bands: Banding) -> DataFrame:
+    """(place, start, stop, n_shingles, node, collections) of all paragraphs and pieces; start and stop count the text's words.
+
+    Of equal ones that a task meets together, only the first has collections.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places = batch.column(0).to_numpy()
@@ -105,26 +111,59 @@ def blocks(texts: DataFrame, min_words: int) -> DataFrame:
                     low, high = spans.T
                     text = np.searchsorted(first, low, "right") - 1
                     raw = data.tobytes()
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(places[row + text]), pa.array(low - first[text]), pa.array(high - first[text]),
-                         pa.array([raw[a:b] for a, b in zip(starts[low], ends[high - 1])], pa.binary()).cast(pa.string())],
-                        ["place", "start", "stop", "text"])
+                    found = [pa.array(places[row + text]), pa.array(low - first[text]), pa.array(high - first[text])]
+                    for at, sizes, nodes, collections in signatures(pa.array([raw[a:b] for a, b in zip(starts[low], ends[high - 1])], pa.binary()), words, bands):
+                        again = np.ones(len(nodes), bool)
+                        again[np.unique(nodes.to_numpy(), return_index=True)[1]] = False
+                        yield pa.RecordBatch.from_arrays(
+                            [*(c.slice(at, len(nodes)) for c in found), sizes, nodes, collections.take(pa.array(np.arange(len(nodes)), mask=again))],
+                            ["place", "start", "stop", "n_shingles", "node", "collections"])
+
+    return texts.select("place", "text").mapInArrow(
+        cut, "place long, start long, stop long, n_shingles long, node long, collections array<long>")
+
+
+def cut_out(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``wanted`` passages (place, start, stop, node, root, blocks, block) with their text."""
+    names = ["node", "root", "blocks", "block"]
 
-    return texts.select("place", "text").mapInArrow(cut, "place long, start long, stop long, text string")
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bounds, flat = np.concatenate([[0], np.cumsum(batch.column(1).value_lengths().to_numpy())]), batch.column(1).flatten()
+            for row, data, offsets in text_blocks(batch.column(0)):
+                starts, ends, first = word_spans(data, offsets)
+                mine = flat.slice(bounds[row], bounds[row + len(offsets) - 1] - bounds[row])
+                begin = np.repeat(first[:-1], np.diff(bounds[row: row + len(offsets)]))
+                low, high = (begin + mine.field(c).to_numpy() for c in ("start", "stop"))
+                raw = data.tobytes()
+                passages = pa.array([raw[a:b] for a, b in zip(starts[low], ends[high - 1])], pa.binary()).cast(pa.string())
+                yield pa.RecordBatch.from_arrays([*(mine.field(c) for c in names), passages], [*names, "text"])
+
+    by_text = wanted.groupBy("place").agg(F.collect_list(F.struct("start", "stop", *names)).alias("wanted"))
+    return texts.select("place", "text").join(by_text, "place").select("text", "wanted").mapInArrow(
+        cut, "node long, root long, blocks int, block int, text string")
 
 
 def similar_spans(texts: DataFrame, min_words: int, words: int, percent: int, bands: Banding) -> DataFrame:
-    """Every paragraph or piece that has a similar one elsewhere, as ``repeats`` returns them."""
-    named = blocks(texts, min_words).withColumn("text_id", F.xxhash64("text"))
-    distinct = stored(named.groupBy(F.col("text_id").alias("doc_id")).agg(F.min("text").alias("text")), "distinct-passages", "zstd")
-    sets = stored(signed(distinct, words, bands).groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("collections").alias("collections"),
-        F.collect_list("doc_id").alias("texts")), "passage-sets")
-    keys = F.transform("collections", lambda c, i: F.xxhash64(i, c))
-    groups = stored(candidate_groups(sets, keys), "candidates")
-    roots = components(exact_links(distinct, sets, groups, words, percent))
-    rooted = sets.join(roots, "node", "left").select(F.explode("texts").alias("text_id"), F.coalesce("root", "node").alias("name"))
-    return repeats(stored(named.drop("text").join(rooted, "text_id").select("name", "place", "start", "stop"), "similar"))
+    """Every paragraph or piece that has a similar one elsewhere, as ``repeats`` returns them.
+
+    Minhashes are by far the largest part, so they are dropped once all candidates are known, and a few bands are looked through at a time.
+    """
+    found = blocks(texts, min_words, words, bands).persist(StorageLevel.DISK_ONLY)
+    spans = stored(found.drop("collections"), "passages")
+    sets, links = found.where("collections is not null"), []
+    for k in range(0, bands.collections, BANDS_AT_ONCE):
+        keys = F.transform(F.slice("collections", k + 1, BANDS_AT_ONCE), lambda c, i: F.xxhash64(i + k, c))
+        links.append(stored(key_links(sets, keys), "candidate-links"))
+    found.unpersist(blocking=True)
+    grouped = stored(spans.join(components(reduce(DataFrame.unionByName, links)), "node"), "candidates")
+    # Where all passages of a group overlap in one text, none is elsewhere.
+    apart = grouped.groupBy("root").agg(F.min("place").alias("low"), F.max("place").alias("high"), F.max("start").alias("start"), F.min("stop").alias("stop"))
+    members = (grouped.join(apart.where("low < high or start >= stop").select("root"), "root")
+               .groupBy("node", "root").agg(F.first("n_shingles").alias("n_shingles"), F.min(F.struct("place", "start", "stop")).alias("at"))
+               .select("node", "root", "n_shingles", "at.*"))
+    roots = components(links_between(cut_out(texts, in_blocks(stored(members, "members"))), words, percent))
+    return repeats(stored(spans.join(roots, "node", "left").select(F.coalesce("root", "node").alias("name"), "place", "start", "stop"), "similar"))
 
 
 def repeats(named: DataFrame) -> DataFrame:
@@ -133,7 +172,7 @@ def repeats(named: DataFrame) -> DataFrame:
     Returns place, start, stop, kept_place and shift, which leads from a word to its like in the first span.
     """
     first = named.groupBy("name").agg(F.min(F.struct("place", "start", "stop")).alias("kept"), F.max(F.struct("place", "start")).alias("last"))
-    first = first.where((F.col("last.place") > F.col("kept.place")) | (F.col("last.start") >= F.col("kept.stop")))
+    first = stored(first.where((F.col("last.place") > F.col("kept.place")) | (F.col("last.start") >= F.col("kept.stop"))).select("name", "kept"), "first-places")
     own = (F.col("place") == F.col("kept.place")) & (F.col("start") > F.col("kept.start")) & (F.col("start") < F.col("kept.stop"))
     return named.join(first, "name").where(~own).select(
         "place", "start", "stop", F.col("kept.place").alias("kept_place"), (F.col("kept.start") - F.col("start")).alias("shift"))
@@ -184,7 +223,8 @@ def equal_spans(texts: DataFrame, min_words: int) -> DataFrame:
     wanted = runs.join(shared, "bucket").groupBy("place").agg(F.collect_list(F.struct("low", "high")).alias("runs"))
     found = stored(texts.select("place", "text").join(wanted, "place").select("place", "text", "runs")
                    .mapInArrow(named, "name long, place long, start long"), "equal")
-    return stored(merged(repeats(found.withColumn("stop", F.col("start") + min_words)), ["place", "kept_place", "shift"]), "equal-spans")
+    again = stored(repeats(found.withColumn("stop", F.col("start") + min_words)), "equal-places")
+    return stored(merged(again, ["place", "kept_place", "shift"]), "equal-spans")
 
 
 def merged(spans: DataFrame, group: list[str], rest: tuple[str, ...] = ()) -> DataFrame:
