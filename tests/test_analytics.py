@@ -8,6 +8,7 @@ from pyspark.sql import Observation, functions as F
 from tributary.analytics import (
     approx_domains_per_group, approx_products_per_account, domain_owner_clusters, predict_account_deactivation,
 )
+from tributary.analytics import clusters
 from tributary.sources.tables import Tables
 
 
@@ -55,6 +56,16 @@ def test_clusters_equal_union_find(spark, data_dir):
     assert got == expected
 
 
+def test_only_shared_items_enter_the_rounds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(clusters, "new_run_dir", lambda *_: str(tmp_path))
+    edges = [("a", "x"), ("a", "x"), ("a", "own"), ("c", "x"), ("c", "y"), ("d", "y"), ("e", "alone")]
+    nodes = spark.createDataFrame([(n,) for n in "abcde"], "node_id string")
+    got = clusters.min_label_components(nodes, spark.createDataFrame(edges, "node_id string, item string"))
+    assert sorted(map(tuple, got.collect())) == [("a", "a"), ("b", "b"), ("c", "a"), ("d", "a"), ("e", "e")]
+    assert sorted(map(tuple, spark.read.parquet(f"{tmp_path}/edges").select("node_id", "item").collect())) == [("a", "x"), ("c", "x"), ("c", "y"), ("d", "y")]
+    assert spark.read.parquet(f"{tmp_path}/labels_0").count() == 3
+
+
 def test_distinct_domain_estimates_within_two_percent(spark, data_dir):
     up = Tables(spark, f"{data_dir}/sf0.01")["user_product"]
     got = {r[0]: r[1] for r in approx_domains_per_group(up).collect()}

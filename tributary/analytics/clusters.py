@@ -31,6 +31,9 @@ def min_label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     are always node ids of the same component and only decrease, so the
     smallest id of each component wins and the loop ends once no label moves.
 
+    Items of a single node link nothing, so they and the nodes that have no others stay
+    out of the rounds; such nodes are clusters of their own.
+
     The edge list and each round's labels are written once and read from files,
     which cuts the lineage.
     """
@@ -41,8 +44,10 @@ def min_label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         df.write.parquet(f"{run}/{name}")
         return spark.read.schema(df.schema).parquet(f"{run}/{name}")
 
-    pairs = save(edges.select("node_id", "item").distinct(), "edges")
-    labels = save(nodes.select("node_id").distinct().withColumn("label", F.col("node_id")), "labels_0")
+    everyone = nodes.select("node_id").distinct()
+    shared = edges.groupBy("item").agg(F.min("node_id").alias("low"), F.max("node_id").alias("high")).where("low < high").select("item")
+    pairs = save(edges.select("node_id", "item").join(shared, on="item", how="left_semi").distinct(), "edges")
+    labels = save(everyone.join(pairs, on="node_id", how="left_semi").withColumn("label", F.col("node_id")), "labels_0")
     rounds = 0
     while True:
         rounds += 1
@@ -56,7 +61,7 @@ def min_label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
                   .select("node_id", F.least("label", F.coalesce("jump", "label")).alias("label"), "old"))
         new = save(jumped, f"labels_{rounds}")
         if new.where(F.col("label") < F.col("old")).isEmpty():
-            return new.select("node_id", F.col("label").alias("cluster_id"))
+            return everyone.join(new, on="node_id", how="left").select("node_id", F.coalesce("label", "node_id").alias("cluster_id"))
         labels = new.select("node_id", "label")
 
 
