@@ -36,3 +36,17 @@ def test_versions_follow_the_days_on_which_values_change(spark):
     now = got.where("valid_to is null").select("customer_id", "company")
     assert now.exceptAll(hub.read("hub_customer").select("customer_id", "company")).isEmpty() and now.count() == 4
     assert hub.latest()[0] == 1 + len(DAYS)
+
+
+def test_a_day_writes_only_customers_whose_accounts_change(spark):
+    # Made-up accounts: the second changes on the second day, the first on the first day only.
+    accounts = [("eg101", u, "A", "A", "dl1", None, None, None, company) + (None,) * 11 + (dt.datetime(2025, 6, day, 9),)
+                for u, company, day in (("w1", "one", 10), ("w33", "one", 10), ("w33", "two", 11))]
+    held = [(i, f"w{i}", "eg101", "A", "start") + (None,) * 14 + (dt.datetime(2025, 6, 1),) for i in (1, 33, 65)]
+    hub, run = Hub(spark, new_run_dir(spark, "t_history_hub")), new_run_dir(spark, "t_history")
+    spark.createDataFrame(held, HUB_CUSTOMER).write.parquet(f"{run}/start")
+    hub.publish(0, {"hub_customer": [Part(f"{run}/start")]})
+    replay_days(spark.createDataFrame(accounts, USERFILE), spark.createDataFrame([("eg101", "dl1", 1, "A")], DEALERS),
+                spark.createDataFrame([("eg101", 1, "Retail", "sub", "p", "A")], SUBCHANNELS), hub, DAYS[:2], run)
+    assert [r.customer_id for r in spark.read.parquet(f"{run}/hub_customer/day={DAYS[1]}").collect()] == [33]
+    assert {(r.customer_id, r.company) for r in hub.read("hub_customer").collect()} == {(1, "one"), (33, "two"), (65, "start")}
