@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tributary.operators import Changes
 from tributary.plans.runner import FeedRun, feed_a_steps, steps_named
 from tributary.session import new_run_dir
-from tributary.sources.hub import Hub, HubChanged, Part
+from tributary.sources.hub import Hub, HubChanged, Part, merged_rows
 from tributary.sources.tables import Tables
 
 
@@ -68,3 +69,12 @@ def test_ranges_of_ids_never_overlap(spark, data_dir):
     top = hub.read("hub_domain").agg(F.max("domain_id")).first()[0]
     assert [hub.reserve_ids("hub_domain", n) for n in (5, 0, 2, 1)] == [top, top + 5, top + 5, top + 7]
     assert hub.reserve_ids("hub_server", 3) == 0
+
+
+def test_a_merge_shuffles_rows_by_id_only(spark, data_dir, capsys):
+    held = Tables(spark, f"{data_dir}/sf0.001")["hub_customer"]
+    updates = held.select("customer_id", F.struct(F.lit("new").alias("company")).alias("new"))
+    rows = merged_rows("hub_customer", held, Changes(updates, held.limit(0)))
+    rows.explain()
+    assert "REBALANCE" not in capsys.readouterr().out
+    assert rows.where("company = 'new' and bucket = customer_id % 32").count() == held.count()
