@@ -10,6 +10,7 @@ import pytest
 
 from tributary.analytics import profile
 from tributary.plans import checks, feed_a, feed_b, reports
+from tributary.sources.schemas import HUB_PRODUCT
 from tributary.sources.tables import Tables, empty_table
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct")
@@ -64,3 +65,19 @@ def test_price_report_prunes_columns_and_pushes_filters(spark, data_dir):
     assert "ReadSchema: struct<export_group_id:string,userid:string,acct_status:string,reseller:string,plancode:string>" \
         in userfile_scan
     assert "EqualTo(acct_status,A)" in userfile_scan and "StringStartsWith(userid,w)" in userfile_scan
+
+
+def test_domain_links_leave_out_other_products_before_rows_are_made_distinct(spark, data_dir, capsys):
+    t = Tables(spark, f"{data_dir}/sf0.001")
+    products = spark.createDataFrame([(1, "null", "dnreg", "domain name", "null", "long")], HUB_PRODUCT)
+    feed_a.load_a_cust_prod_domain(t["user_product"], t["hub_customer"], t["hub_domain"], products, empty_table(spark, "hub_cust_prod"),
+                                   empty_table(spark, "hub_cust_prod_domain")).explain()
+    lines = capsys.readouterr().out.splitlines()
+    at = next(i for i, line in enumerate(lines) if "FileScan" in line and "virtkey" in line)
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    above, least = [], depth(lines[at])
+    for line in reversed(lines[:at]):
+        if depth(line) < least:
+            above.append(line)
+            least = depth(line)
+    assert "LeftSemi" in next(line for line in above if "LeftSemi" in line or "HashAggregate" in line)
