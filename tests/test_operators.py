@@ -138,6 +138,22 @@ def test_merge_leaves_conflicts_alone_and_reports_them(spark):
     assert counts == {"updated": 1, "conflicting": 1, "inserted": 1}
 
 
+def test_a_merge_to_apply_reads_each_source_row_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(v):
+        read.add(1)
+        return v
+
+    target = spark.createDataFrame([(1, "k1", "old", dt.datetime(2025, 6, 1))], "id bigint, key string, v string, ins_dt timestamp_ntz")
+    source = spark.createDataFrame([("k1", "new"), ("k2", "ins"), (None, "no key")], "key string, v string").select("key", counted("v").alias("v"))
+    plan = plan_merge(target, source, ["key"], "id", ["v"], lambda: F.col("v") != "old", target_gate_cols=["ins_dt"], write=True)
+    out = apply_merge(target, plan, "id", ["v"], {"ins_dt": ntz(RUN)})
+    assert sorted((r.id, r.key, r.v) for r in out.collect()) == [(1, "k1", "new"), (2, None, "no key"), (3, "k2", "ins")]
+    assert read.value == 3
+
+
 def test_not_in_plans_use_no_nested_loop_or_python(spark):
     probe = spark.range(1000).select((F.col("id") % 50).alias("a"), (F.col("id") % 7).alias("b"))
     target = spark.range(100).select(F.col("id").alias("x"), (F.col("id") % 3).alias("y"))
