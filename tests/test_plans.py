@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -81,3 +82,22 @@ def test_domain_links_leave_out_other_products_before_rows_are_made_distinct(spa
             above.append(line)
             least = depth(line)
     assert "LeftSemi" in next(line for line in above if "LeftSemi" in line or "HashAggregate" in line)
+
+
+@pytest.mark.parametrize("load", ["a_customer_domain", "a_cust_prod_domain", "b_customer_domain", "b_cust_prod_domain"])
+def test_domain_links_are_made_distinct_only_as_ids(spark, data_dir, load):
+    """Rows that name a domain are nearly all different, so making them distinct would shuffle them all once more."""
+    t = Tables(spark, f"{data_dir}/sf0.001")
+    links = {name: empty_table(spark, name) for name in ("hub_cust_prod", "hub_customer_domain", "hub_cust_prod_domain", "hub_product")}
+    hub = t["hub_customer"], t["hub_domain"]
+    found = {
+        "a_customer_domain": lambda: feed_a.load_a_customer_domain(t["user_product"], t["userfile"], *hub, links["hub_customer_domain"]),
+        "a_cust_prod_domain": lambda: feed_a.load_a_cust_prod_domain(
+            t["user_product"], *hub, links["hub_product"], links["hub_cust_prod"], links["hub_cust_prod_domain"]),
+        "b_customer_domain": lambda: feed_b.load_b_customer_domain(t["b_acctprod"], t["b_customer"], *hub, links["hub_customer_domain"]),
+        "b_cust_prod_domain": lambda: feed_b.load_b_cust_prod_domain(
+            t["b_acctprod"], t["b_customer"], *hub, links["hub_product"], links["hub_cust_prod"], links["hub_customer_domain"],
+            links["hub_cust_prod_domain"]),
+    }[load]()
+    distinct = re.findall(r"Deduplicate \[(.*)\]", found._jdf.queryExecution().analyzed().toString())
+    assert distinct and not [keys for keys in distinct if re.search(r"\b(fqdn|name)#", keys)]
