@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -153,6 +154,17 @@ def test_toxicity_is_learnt_and_held_out_rows_are_right(spark):
     assert toxicity.judge_toxicity(documents(spark), labels.limit(0)).first().score == 0.5
 
 
+def test_toxicity_model_takes_little_memory_for_many_texts():
+    text = prose(1, 400)
+    batches = (pa.RecordBatch.from_pydict({"text": [text] * 1500, "toxic": [0] * 1500}) for _ in range(2))
+    tracemalloc.start()
+    try:
+        toxicity.fit(batches, toxicity.Ftrl(passes=0))
+        assert tracemalloc.get_traced_memory()[1] < 110e6
+    finally:
+        tracemalloc.stop()
+
+
 def components_of(rows, words, percent):
     sets = []
     for i, text in rows:

@@ -8,7 +8,7 @@ relates inflected forms.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -71,13 +71,26 @@ def features(data: np.ndarray, offsets: np.ndarray, bits: int) -> tuple[np.ndarr
             np.searchsorted(owner[order], np.arange(len(offsets))))
 
 
-def fit(texts: pa.Array, labels: np.ndarray, p: Ftrl) -> Weights:
-    """Fit on the rows in their order, ``passes`` times."""
-    rows: list[np.ndarray] = []
-    constant = np.array([1 << p.bits])
+def model_rows(texts: pa.Array, bits: int) -> Iterator[np.ndarray]:
+    """The distinct features of each text, and the constant."""
+    constant = np.array([1 << bits])
     for _, data, offsets in text_blocks(texts):
-        found, first = features(data, offsets, p.bits)
-        rows += [np.concatenate([np.unique(found[a:b]), constant]).astype(np.int32) for a, b in zip(first, first[1:])]
+        found, first = features(data, offsets, bits)
+        yield from (np.concatenate([np.unique(found[a:b]), constant]).astype(np.int32) for a, b in zip(first, first[1:]))
+
+
+def fit(batches: Iterable[pa.RecordBatch], p: Ftrl) -> Weights | None:
+    """Fit on the rows (text, toxic) in their order, ``passes`` times; None without rows.
+
+    Only features are kept, so texts are held one batch at a time.
+    """
+    rows: list[np.ndarray] = []
+    labels: list[int] = []
+    for batch in batches:
+        rows += model_rows(batch.column("text"), p.bits)
+        labels += batch.column("toxic").to_pylist()
+    if not rows:
+        return None
     z, n = np.zeros((1 << p.bits) + 1), np.zeros((1 << p.bits) + 1)
 
     def weights(i: np.ndarray | slice) -> np.ndarray:
@@ -112,11 +125,8 @@ def train(documents: DataFrame, labels: DataFrame, params: Ftrl = Ftrl()) -> Wei
             .groupBy("doc_id", "toxic").agg(F.min("text").alias("text")))
 
     def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = list(batches)
-        if sum(len(b) for b in found):
-            table = pa.Table.from_batches(found)
-            texts = pa.concat_arrays([c.cast(pa.large_string()) for c in table["text"].chunks])
-            w = fit(texts, table["toxic"].to_numpy().astype(float), params)
+        w = fit(batches, params)
+        if w:
             yield pa.RecordBatch.from_arrays([pa.array(w.index, pa.int64()), pa.array(w.value, pa.float64())], ["index", "value"])
 
     found = (rows.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id")

@@ -1,6 +1,6 @@
 """Words of Arrow text columns as arrays of 64-bit hashes, for use inside tasks.
 
-Texts are read as UTF-8 bytes, a few megabytes at a time, and whole. A word is a run of
+Texts are read as UTF-8 bytes, half a megabyte at a time, and whole. A word is a run of
 bytes other than space and the ASCII controls 9 to 13.
 """
 
@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19      # a task's arrays take about a hundred times that
 U64 = np.uint64
 BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(BASE, -1, 1 << 64)
