@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from tributary.analytics import jobs
+from tributary.analytics import jobs, matching
+from tributary.analytics.clusters import min_label_components
 from tributary.analytics.matching import match_feed_b_to_hub, take_over_customers
 from tributary.session import new_run_dir
 from tributary.sources.hub import Hub
@@ -66,6 +67,18 @@ def test_parties_of_an_earlier_hub_keep_their_current_id(spark):
     assert sorted(map(tuple, got.collect())) == [(900, 10, True), (901, 10, True), (902, 902, False), (903, 902, False), (904, 904, False)]
 
 
+def test_customers_that_agree_in_all_fields_are_linked_once(spark, monkeypatch):
+    # Made-up customers: company, person, address and id are the same in the feed and in both hubs.
+    given = []
+    monkeypatch.setattr(matching, "min_label_components", lambda nodes, edges: given.append(edges) or min_label_components(nodes, edges))
+    same = ("A", "Acme", "Ann", "Lee", "1 Main St")
+    got = take_over_customers(spark.createDataFrame([(7, "01", "feed_b", *same) + (None,) * 4], HUB_CUSTOMER_PRIOR),
+                              spark.createDataFrame([(5, "01", "feed_b", *same) + (None,) * 12, (6, "w6", "eg101", "A", "Other", "Bo", "Kim", "8 Way") + (None,) * 12], HUB_CUSTOMER),
+                              spark.createDataFrame([("01", "A", "Acme", "Ann Lee", "1 Main St") + (None,) * 9], B_CUSTOMER))
+    assert [tuple(r) for r in got.collect()] == [(7, 5, True)]
+    assert sorted(r.node_id for r in given[0].collect()) == ["b01", "h5", "p7"]
+
+
 def test_taking_over_adds_each_missing_party_once(spark, data_dir):
     folder, place = f"{data_dir}/sf0.001", new_run_dir(spark, "t_take_over")
     before = Tables(spark, folder)["hub_customer"].count()

@@ -48,6 +48,6 @@ def take_over_prior_hub(spark: SparkSession, root: str, hub: str | None = None)
     added = prior.join(id_map.where("not in_hub and prior_id = customer_id"), on="customer_id", how="left_semi")
     new = spark.createDataFrame([], HUB_CUSTOMER).unionByName(added, allowMissingColumns=True)
     new.write.parquet(f"{run}/customers")
-    current.reserve_ids("hub_customer", 0, above=max_id(new, "customer_id"))
+    current.reserve_ids("hub_customer", 0, above=max_id(spark.read.schema(HUB_CUSTOMER).parquet(f"{run}/customers"), "customer_id"))
     current.append("hub_customer", f"{run}/customers")
     return id_map

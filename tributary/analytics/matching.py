@@ -20,6 +20,7 @@ from pyspark.sql.window import Window
 from tributary.analytics.clusters import min_label_components
 from tributary.functions import norm_key
 from tributary.plans.params import DEFAULT
+from tributary.session import written
 
 
 def _norm(c: str | Column) -> Column:
@@ -89,27 +90,32 @@ def take_over_customers(prior: DataFrame, hub_customer: DataFrame, b_customer: D
     """
     def items(fields: DataFrame, node: Column, key: str) -> DataFrame:
         pairs = _keys(fields, key).where(F.col("score") == LEAST_AGREEING)
-        return pairs.select(node.alias("node_id"), F.concat_ws(":", "matched_on", "key").alias("item"))
+        return pairs.select(node.alias("node_id"), digest("matched_on", "key").alias("item"))
 
     def own_id(rows: DataFrame, node: Column, key: str) -> DataFrame:
-        return rows.where(norm_key(key).isNotNull()).select(node.alias("node_id"), F.concat(F.lit("id:"), norm_key(key)).alias("item"))
+        return rows.where(norm_key(key).isNotNull()).select(node.alias("node_id"), digest(F.lit("id"), norm_key(key)).alias("item"))
+
+    def digest(*values: str | Column) -> Column:
+        return F.unhex(F.md5(F.concat_ws(":", *values)))            # far shorter than the values
 
     b_node, feed_b = F.concat(F.lit("b"), "customer"), norm_key("export_group_id") == DEFAULT.feed_b_tag
-    known = items(_feed_b_fields(b_customer), b_node, "customer").unionByName(own_id(b_customer, b_node, "customer")).distinct()
+    known = items(_feed_b_fields(b_customer), b_node, "customer").unionByName(own_id(b_customer, b_node, "customer"))
     hubs = {"h": hub_customer, "p": prior}
     nodes = {k: F.concat(F.lit(k), F.col("customer_id").cast("string")) for k in hubs}
     held = reduce(DataFrame.unionByName, [items(_hub_fields(df, "customer_id"), nodes[k], "customer_id").unionByName(
         own_id(df.where(feed_b), nodes[k], "customer_userid")) for k, df in hubs.items()])
-    held = held.join(known.select("item").distinct(), on="item", how="left_semi").select("node_id", "item")
+    # All that hold an item are linked to its first feed B customer; what no feed B customer holds links nothing.
+    first = known.groupBy("item").agg(F.min("node_id").alias("first"))
+    tied = known.unionByName(held).join(first, on="item").select("node_id", F.coalesce("first", F.hex("item")).alias("item"))
     # A customer that was taken over before has kept its id.
     both = hub_customer.select("customer_id").join(prior.select("customer_id"), on="customer_id").distinct()
-    taken = reduce(DataFrame.unionByName, [both.select(node.alias("node_id"), F.concat(F.lit("taken:"), F.col("customer_id").cast("string")).alias("item"))
-                                           for node in nodes.values()])
-    everyone = reduce(DataFrame.unionByName, [df.select(nodes[k].alias("node_id")) for k, df in hubs.items()] + [known.select("node_id")])
-    party = min_label_components(everyone, known.unionByName(held).unionByName(taken))
+    taken = reduce(DataFrame.unionByName, [both.select(node.alias("node_id"), nodes["h"].alias("item")) for node in nodes.values()])
+    links = written(tied.unionByName(taken).where("node_id is not null").distinct(), "party-links")
     place = F.substring("node_id", 1, 1)
     number = F.when(place != "b", F.expr("substring(node_id, 2)").cast("bigint"))
-    party = party.select("cluster_id", place.alias("place"), number.alias("id")).where("place <> 'b'")
+    party = min_label_components(links, links).select("cluster_id", place.alias("place"), number.alias("id")).where("place <> 'b'")
     ids = party.groupBy("cluster_id").agg(F.min(F.when(F.col("place") == "h", F.col("id"))).alias("current"), F.min("id").alias("any"))
-    return party.where("place = 'p'").join(ids, on="cluster_id").select(
-        F.col("id").alias("prior_id"), F.coalesce("current", "any").alias("customer_id"), F.col("current").isNotNull().alias("in_hub"))
+    linked = party.where("place = 'p'").join(ids, on="cluster_id").select(F.col("id").alias("prior_id"), "current", "any")
+    everyone = prior.select(F.col("customer_id").alias("prior_id")).where("prior_id is not null").distinct()
+    return everyone.join(linked, on="prior_id", how="left").select(
+        "prior_id", F.coalesce("current", "any", "prior_id").alias("customer_id"), F.col("current").isNotNull().alias("in_hub"))
