@@ -95,11 +95,11 @@ def line_starts(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> tu
 def blocks(texts: DataFrame, min_words: int, words: int, bands: Banding) -> DataFrame:
     """(place, start, stop, n_shingles, node, collections) of all paragraphs and pieces; start and stop count the text's words.
 
-    Of equal ones that a task meets together, only the first has collections.
+    Of equal ones in a batch, only the first has collections.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places = batch.column(0).to_numpy()
+            places, met = batch.column(0).to_numpy(), np.zeros(0, np.int64)
             for row, data, offsets in text_blocks(batch.column(1)):
                 starts, ends, first = word_spans(data, offsets)
                 lines, _ = line_starts(data, offsets, starts)
@@ -113,8 +113,11 @@ def blocks(texts: DataFrame, min_words: int, words: int, bands: Banding) -> Data
                     raw = data.tobytes()
                     found = [pa.array(places[row + text]), pa.array(low - first[text]), pa.array(high - first[text])]
                     for at, sizes, nodes, collections in signatures(pa.array([raw[a:b] for a, b in zip(starts[low], ends[high - 1])], pa.binary()), words, bands):
+                        names = nodes.to_numpy()
                         again = np.ones(len(nodes), bool)
-                        again[np.unique(nodes.to_numpy(), return_index=True)[1]] = False
+                        again[np.unique(names, return_index=True)[1]] = False
+                        again |= np.isin(names, met)
+                        met = np.union1d(met, names)
                         yield pa.RecordBatch.from_arrays(
                             [*(c.slice(at, len(nodes)) for c in found), sizes, nodes, collections.take(pa.array(np.arange(len(nodes)), mask=again))],
                             ["place", "start", "stop", "n_shingles", "node", "collections"])
